@@ -12,6 +12,7 @@ statement ships beside it in ``sql/<job>.sql`` and the tests compare the two.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,22 @@ from pyspark.sql import functions as F
 from clipstat.functions import duration_minutes, publish_day, publish_time, wan_label
 from clipstat.operators import distribution, engagement, quality, summary, trend
 from clipstat.operators.upsert import latest_per_key
+from clipstat.plans import loads, report
 from clipstat.plans.analysis import prepare, query_view
-from clipstat.sources.tables import read_categories, read_videos
+from clipstat.session import job_folder
+from clipstat.sources.loader import utc_timestamp
+from clipstat.sources.sink import write_report
+from clipstat.sources.tables import table_path
+from clipstat.streaming import jobs as streams
+from clipstat.streaming.core import stream_folder
+from clipstat.sources import sqldump
+from clipstat.sources.tables import read_categories, read_dump_lines, read_videos
 
 UTC8 = 8
 
+# Load time used for omitted insert_time values by the default-fill check.
+DEFAULT_LOAD_TIME = datetime(2025, 3, 7, tzinfo=timezone.utc)
+
 
 def reference_sql(name: str) -> str | None:
     """The plain-SQL statement of job ``name``, if it has one."""
@@ -236,3 +248,106 @@ def unknown_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(read_videos(spark, folder))
+
+
+# Dump parsing.
+
+
+def sql_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = sqldump.read_sql_dump(read_dump_lines(spark, folder))
+    return rows
+
+
+def sql_dump_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return sqldump.dump_rejects(read_dump_lines(spark, folder))
+
+
+def category_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return sqldump.category_rows(read_dump_lines(spark, folder))
+
+
+def default_fill(spark: SparkSession, folder: str) -> DataFrame:
+    filled = sqldump.filled_video_tuples(
+        read_dump_lines(spark, folder), utc_timestamp(DEFAULT_LOAD_TIME)
+    )
+    return filled.select("file_name", "line_no", "tuple_no", "aid", "insert_time")
+
+
+def dump_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return sqldump.load_audit(read_dump_lines(spark, folder))
+
+
+# Loads and writes.  Outputs live under the session's shared folder.
+
+
+def dump_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_folder(spark, "dump_tables")
+    return loads.dump_to_tables(spark, read_dump_lines(spark, folder), out)
+
+
+def dump_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    source = table_path(folder, "dump_lines")
+    target = stream_folder(spark, "incremental_videos", source)
+    return loads.incremental_dump_load(spark, read_dump_lines(spark, folder), target)
+
+
+def table_load(spark: SparkSession, folder: str) -> DataFrame:
+    location = job_folder(spark, "tables", "weekly_videos")
+    return loads.load_video_table(
+        spark, read_videos(spark, folder), "clipstat_weekly_videos", location
+    )
+
+
+def category_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    location = job_folder(spark, "tables", "video_categories")
+    return loads.load_category_table(
+        spark, read_categories(spark, folder), "clipstat_video_categories", location
+    )
+
+
+def full_report(spark: SparkSession, folder: str) -> DataFrame:
+    return report.run_report(spark, read_videos(spark, folder), job_folder(spark, "report"))
+
+
+def report_sink(spark: SparkSession, folder: str) -> DataFrame:
+    tables = report.build_report(read_videos(spark, folder).select(*report.REPORT_COLUMNS))
+    return write_report(spark, tables, job_folder(spark, "report_files"), "parquet")
+
+
+# Continuous jobs, drained once.
+
+
+def _stream_job(spark: SparkSession, folder: str, table: str, name: str):
+    source = table_path(folder, table)
+    return source, stream_folder(spark, name, source)
+
+
+def stream_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "weekly_videos", "daily_stats")
+    return streams.daily_stats_stream(spark, source, out)
+
+
+def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "weekly_videos", "category_counts")
+    return streams.category_counts_stream(spark, source, out)
+
+
+def stream_creator_totals(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "weekly_videos", "creator_totals")
+    return streams.creator_totals_stream(spark, source, out)
+
+
+def stream_latest_videos(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "weekly_videos", "latest_videos")
+    return streams.latest_videos_stream(spark, source, out)
+
+
+def stream_view_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "weekly_videos", "view_forecast")
+    return streams.view_forecast_stream(spark, source, out)
+
+
+def stream_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "dump_lines", "dump_ingest")
+    rows, _ = streams.dump_ingest_stream(spark, source, out)
+    return rows
