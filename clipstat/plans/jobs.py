@@ -18,8 +18,8 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.functions import duration_minutes, publish_day, publish_time, wan_label
-from clipstat.operators import distribution, engagement, quality, summary, trend
+from clipstat import functions as fn
+from clipstat.operators import approx, distribution, engagement, quality, summary, trend
 from clipstat.operators.upsert import latest_per_key
 from clipstat.plans import loads, report
 from clipstat.plans.analysis import prepare, query_view
@@ -62,27 +62,27 @@ def sql_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     v = read_videos(spark, folder)
-    return v.select("aid", "pubdate", publish_time(F.col("pubdate")).alias("publish_time"))
+    return v.select("aid", "pubdate", fn.publish_time(F.col("pubdate")).alias("publish_time"))
 
 
-def duration_minutes_job(spark: SparkSession, folder: str) -> DataFrame:
+def duration_minutes(spark: SparkSession, folder: str) -> DataFrame:
     v = read_videos(spark, folder)
-    return v.select("aid", "duration", duration_minutes(F.col("duration")).alias("duration_min"))
+    return v.select("aid", "duration", fn.duration_minutes(F.col("duration")).alias("duration_min"))
 
 
-def publish_day_job(spark: SparkSession, folder: str) -> DataFrame:
+def publish_day(spark: SparkSession, folder: str) -> DataFrame:
     v = read_videos(spark, folder)
     return v.select(
         "aid",
         "pubdate",
-        publish_day(F.col("pubdate")).alias("day_utc"),
-        publish_day(F.col("pubdate"), UTC8).alias("day_utc8"),
+        fn.publish_day(F.col("pubdate")).alias("day_utc"),
+        fn.publish_day(F.col("pubdate"), UTC8).alias("day_utc8"),
     )
 
 
-def wan_label_job(spark: SparkSession, folder: str) -> DataFrame:
+def wan_label(spark: SparkSession, folder: str) -> DataFrame:
     v = read_videos(spark, folder)
-    return v.select("aid", "view_count", wan_label(F.col("view_count")).alias("view_label"))
+    return v.select("aid", "view_count", fn.wan_label(F.col("view_count")).alias("view_label"))
 
 
 # Views versus engagement.
@@ -155,6 +155,10 @@ def top_creators_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return summary.top_creators(read_videos(spark, folder), key="owner_mid")
 
 
+def approx_top_creators(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.sketch_top(read_videos(spark, folder))
+
+
 # Distributions.
 
 

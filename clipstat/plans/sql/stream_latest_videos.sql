@@ -2,7 +2,28 @@ SELECT aid, bvid, title, tname, owner_mid, owner_name, pubdate, duration, descri
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY aid
-        ORDER BY insert_time DESC NULLS LAST, view_count DESC NULLS LAST
+        ORDER BY insert_time DESC NULLS LAST, view_count DESC NULLS LAST,
+            bvid DESC NULLS LAST,
+            title DESC NULLS LAST,
+            tname DESC NULLS LAST,
+            owner_mid DESC NULLS LAST,
+            owner_name DESC NULLS LAST,
+            pubdate DESC NULLS LAST,
+            duration DESC NULLS LAST,
+            description DESC NULLS LAST,
+            dynamic DESC NULLS LAST,
+            pic_url DESC NULLS LAST,
+            danmaku_count DESC NULLS LAST,
+            reply_count DESC NULLS LAST,
+            favorite_count DESC NULLS LAST,
+            coin_count DESC NULLS LAST,
+            share_count DESC NULLS LAST,
+            like_count DESC NULLS LAST,
+            cid DESC NULLS LAST,
+            dimension_width DESC NULLS LAST,
+            dimension_height DESC NULLS LAST,
+            short_link DESC NULLS LAST,
+            rcmd_reason DESC NULLS LAST
     ) AS pick
     FROM weekly_videos
 ) AS ranked

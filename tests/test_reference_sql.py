@@ -1,0 +1,30 @@
+"""Every job that has a plain-SQL statement matches it, run by DuckDB.
+
+Both engines read the same Parquet tables: the small scale and the odd copy
+with nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from clipstat.plans import jobs
+from tests.compare import assert_same_rows, duckdb_result
+from tests.conftest import data_dir
+
+NAMES = jobs.reference_sql_names()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, name, folder):
+    path = data_dir(folder)
+    ours = getattr(jobs, name)(spark, path).toPandas()
+    theirs = duckdb_result(path, jobs.reference_sql(name))
+    assert_same_rows(ours, theirs)
+
+
+def test_every_reference_sql_has_a_job():
+    assert NAMES
+    for name in NAMES:
+        assert callable(getattr(jobs, name))
