@@ -72,13 +72,15 @@ def unescape(inner: Column) -> Column:
     neither a backslash nor a quote is returned as it is.
     """
     tokens = F.regexp_extract_all(inner, F.lit(ESCAPE_TOKEN_RE), 0)
-    codes = "".join(ESCAPES)
-    chars = "".join(ESCAPES.values())
+    # translate() drops characters mapped to NUL, so \0 is decoded apart.
+    codes = "".join(c for c in ESCAPES if ESCAPES[c] != "\x00")
+    chars = "".join(ESCAPES[c] for c in codes)
 
     def decode(token: Column) -> Column:
         escaped = F.translate(F.substring(token, 2, 1), codes, chars)
         return (
-            F.when(token.startswith("\\"), escaped)
+            F.when(token == "\\0", F.char(F.lit(0)))
+            .when(token.startswith("\\"), escaped)
             .when(token == "''", F.lit("'"))
             .otherwise(token)
         )
