@@ -10,16 +10,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and written outputs.
 
     Written tables, stream checkpoints and report outputs live under it, so
-    they survive the loss of any executor.  The setting is read from the
-    session; a job refuses to run without it rather than fall back to a
-    machine-local folder.
+    they survive the loss of any executor.  It is the checkpoint folder set
+    on the running context (``SparkContext.setCheckpointDir``), else the one
+    ``spark.checkpoint.dir`` names.  A job refuses to run without either
+    rather than fall back to a machine-local folder.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not folder:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach"

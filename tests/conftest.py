@@ -28,8 +28,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clipstat-ck-"))
+    # A fresh folder for this run's outputs, inside the configured shared
+    # folder when the session names one.
+    shared = session.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        os.makedirs(shared, exist_ok=True)
+    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clipstat-ck-", dir=shared))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
