@@ -137,13 +137,29 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
     )
     complete = tail.rlike(r"^\s*;\s*$")
     all_entries = F.when(complete, entries).otherwise(F.concat(entries, cut))
-    return parsed.select(
+    tuples_df = parsed.select(
         "file_name",
         "line_no",
         "table_name",
         "column_list",
         F.inline(all_entries),
     )
+    return _spread(tuples_df, lines)
+
+
+def _spread(tuples: DataFrame, lines: DataFrame) -> DataFrame:
+    """Spread tuples over the cluster when the lines come in few splits.
+
+    Converting tuples costs far more than finding them.  A large input
+    arrives in many splits and is converted where it is read; a small one
+    (a single Parquet row group, say) would leave all but one core idle, so
+    its tuples are dealt round-robin to every core first.  The check uses
+    the planned number of input splits, so it adds no job.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return tuples
+    return tuples.repartition(cores)
 
 
 def _column_names(column_list: Column, default: list[str]) -> Column:
@@ -209,15 +225,38 @@ def parse_table(
         fields.alias("fields"),
         covered.alias("covered"),
     )
+    # Pick each column's literal once; the conversions below read it by name.
+    picked = staged.select(
+        "file_name",
+        "line_no",
+        "tuple_no",
+        "raw",
+        "listed",
+        "truncated",
+        "covered",
+        F.size("fields").alias("field_count"),
+        *[
+            F.when(
+                F.array_position(F.col("listed"), F.lit(name)) > 0,
+                F.try_element_at(
+                    F.col("fields"), F.array_position(F.col("listed"), F.lit(name)).cast("int")
+                ),
+            ).alias(f"_raw{i}")
+            for i, name in enumerate(names)
+        ],
+        *[
+            F.coalesce(~F.array_contains(F.col("listed"), F.lit(name)), F.lit(False)).alias(f"_unlisted{i}")
+            for i, name in enumerate(names)
+        ],
+    )
     typed_fields = []
     for i, (name, dtype, _) in enumerate(columns):
-        pos = F.array_position(F.col("listed"), F.lit(name)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+        raw = F.col(f"_raw{i}")
         typed_fields.append(_convert(raw, dtype).alias(name))
         typed_fields.append(
-            F.coalesce((pos == 0) | (raw == "NULL"), F.lit(False)).alias(f"_empty{i}")
+            (F.col(f"_unlisted{i}") | F.coalesce(raw == "NULL", F.lit(False))).alias(f"_empty{i}")
         )
-    typed = staged.select(
+    typed = picked.select(
         "file_name",
         "line_no",
         "tuple_no",
@@ -225,7 +264,7 @@ def parse_table(
         "listed",
         "truncated",
         "covered",
-        F.size("fields").alias("field_count"),
+        "field_count",
         F.inline(F.array(F.struct(*typed_fields))),
     )
     all_ok = F.lit(True)

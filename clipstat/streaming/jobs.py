@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from clipstat.functions import publish_day
 from clipstat.operators.trend import forecast, index_series
 from clipstat.operators.upsert import latest_per_key
-from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_SCHEMA
+from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipstat.sources import sqldump
 from clipstat.streaming.core import (
     latest_by_key,
@@ -160,13 +160,17 @@ def dump_ingest_stream(
     stream = stream_files(spark, source, DUMP_LINE_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        videos = sqldump.parse_table(batch, sqldump.VIDEO_TABLE).persist()
         try:
-            rows, _ = sqldump.read_sql_dump(batch)
-            write_batch(rows, f"{folder}/rows", batch_id)
-            write_batch(sqldump.dump_rejects(batch), f"{folder}/rejects", batch_id)
+            write_batch(sqldump.accepted_rows(videos, VIDEO_COLUMNS), f"{folder}/rows", batch_id)
+            rejects = sqldump.rejects_of(videos, sqldump.VIDEO_TABLE).unionByName(
+                sqldump.rejects_of(
+                    sqldump.parse_table(batch, sqldump.CATEGORY_TABLE), sqldump.CATEGORY_TABLE
+                )
+            )
+            write_batch(rejects, f"{folder}/rejects", batch_id)
         finally:
-            batch.unpersist()
+            videos.unpersist()
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle, output_mode="append")
     rows = read_log(spark, f"{folder}/rows", VIDEO_SCHEMA).select(*VIDEO_COLUMN_NAMES)
