@@ -78,11 +78,12 @@ def histogram(
         .groupBy(bin_of.alias("bin"))
         .agg(F.sum("weight").alias("video_count"))
     )
+    # ``counts`` holds at most one row per bin.
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(
         F.broadcast(stats.select("lo", "w"))
     )
     return (
-        frame.join(counts, "bin", "left")
+        frame.join(F.broadcast(counts), "bin", "left")
         .select(
             "bin",
             _edge(F.col("bin")).alias("bin_start"),
@@ -126,7 +127,8 @@ def _grid(spark: SparkSession, stats: DataFrame, points: int) -> DataFrame:
 def _density_frame(grid: DataFrame, sums: DataFrame, bins: int) -> DataFrame:
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     density = F.coalesce(F.col("kernel_sum"), F.lit(0.0)) / norm
-    return grid.join(sums, "grid_index", "left").select(
+    # ``sums`` holds at most one row per grid point.
+    return grid.join(F.broadcast(sums), "grid_index", "left").select(
         "grid_index",
         "x",
         density.alias("density"),
