@@ -13,6 +13,7 @@ be run again:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,17 +51,25 @@ def replace_table(
 
 
 def write_tables(
-    tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
+    tables: dict[str, DataFrame], folder: str, fmt: str = "parquet", parallel: int = 4
 ) -> dict[str, str]:
-    """Write each frame to ``<folder>/<name>/``, replacing what was there."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").format(fmt)
+    """Write each frame to ``<folder>/<name>/``, replacing what was there.
+
+    The writes are independent jobs; up to ``parallel`` of them are
+    submitted at once so small tables do not leave the cluster idle while
+    they wait their turn.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        writer = tables[name].write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", "true")
-        writer.save(path)
-        paths[name] = path
+        writer.save(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
     return paths
 
 

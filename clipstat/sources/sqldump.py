@@ -63,31 +63,35 @@ REASON_BAD_VALUE = "bad_value"
 REASON_TRUNCATED = "truncated"
 
 
-def unescape(inner: Column) -> Column:
-    """Decode the text between a literal's quotes in one pass.
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def unescape_sql(inner: str) -> str:
+    """SQL that decodes the text between a literal's quotes in one pass.
 
     The text is split into backslash pairs, doubled quotes and plain runs,
     each token is mapped, and the tokens are joined again; replacing escapes
-    one after another would corrupt sequences such as ``\\\\n``.  Text with
-    neither a backslash nor a quote is returned as it is.
+    one after another would corrupt sequences such as ``\\\\n``.  Text
+    with neither a backslash nor a quote is returned as it is.  ``inner`` is
+    a SQL expression; quotes and backslashes are written as ``char(39)`` and
+    ``char(92)``.  ``translate`` drops characters mapped to NUL, so ``\\0``
+    is decoded apart.
     """
-    tokens = F.regexp_extract_all(inner, F.lit(ESCAPE_TOKEN_RE), 0)
-    # translate() drops characters mapped to NUL, so \0 is decoded apart.
     codes = "".join(c for c in ESCAPES if ESCAPES[c] != "\x00")
-    chars = "".join(ESCAPES[c] for c in codes)
-
-    def decode(token: Column) -> Column:
-        escaped = F.translate(F.substring(token, 2, 1), codes, chars)
-        return (
-            F.when(token == "\\0", F.char(F.lit(0)))
-            .when(token.startswith("\\"), escaped)
-            .when(token == "''", F.lit("'"))
-            .otherwise(token)
-        )
-
-    decoded = F.array_join(F.transform(tokens, decode), "")
-    plain = ~(inner.contains("\\") | inner.contains("'"))
-    return F.when(plain, inner).otherwise(decoded)
+    chars = ", ".join(f"char({ord(ESCAPES[c])})" for c in codes)
+    backslash, quote = "char(92)", "char(39)"
+    decode = (
+        f"CASE WHEN t = concat({backslash}, '0') THEN char(0) "
+        f"WHEN startswith(t, {backslash}) THEN translate(substring(t, 2, 1), '{codes}', concat({chars})) "
+        f"WHEN t = concat({quote}, {quote}) THEN {quote} ELSE t END"
+    )
+    tokens = f"regexp_extract_all({inner}, {sql_literal(ESCAPE_TOKEN_RE)}, 0)"
+    return (
+        f"CASE WHEN NOT (contains({inner}, {backslash}) OR contains({inner}, {quote})) THEN {inner} "
+        f"ELSE array_join(transform({tokens}, t -> {decode}), '') END"
+    )
 
 
 def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
@@ -162,30 +166,24 @@ def _spread(tuples: DataFrame, lines: DataFrame) -> DataFrame:
     return tuples.repartition(cores)
 
 
-def _column_names(column_list: Column, default: list[str]) -> Column:
-    listed = F.transform(
-        F.split(column_list, ","), lambda c: F.regexp_replace(F.trim(c), "`", "")
-    )
-    return F.when(F.trim(column_list) == "", F.array(*[F.lit(c) for c in default])).otherwise(
-        listed
-    )
+def _convert_sql(i: int, dtype: T.DataType) -> str:
+    """SQL for the typed value of field ``i`` from its decoded text.
 
-
-def _convert(raw: Column, dtype: T.DataType) -> Column:
-    """Typed value of one field's literal text; null when it is NULL or fails."""
-    quoted = raw.startswith("'")
-    is_null = ~quoted & (raw == "NULL")
-    text = F.when(
-        quoted, unescape(raw.substr(F.lit(2), F.length(raw) - 2))
-    ).otherwise(raw)
+    Reads ``_q<i>`` (quoted), ``_null<i>`` (unquoted NULL) and ``_text<i>``
+    (the decoded text); null when the field is NULL or does not convert.
+    """
+    quoted, is_null, text = f"_q{i}", f"_null{i}", f"_text{i}"
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(~is_null & text.rlike(INTEGER_RE), text.try_cast(dtype))
+        return (
+            f"CASE WHEN NOT {is_null} AND {text} RLIKE {sql_literal(INTEGER_RE)} "
+            f"THEN try_cast({text} AS {dtype.simpleString().upper()}) END"
+        )
     if isinstance(dtype, T.TimestampType):
-        return F.when(
-            quoted & text.rlike(DATETIME_RE),
-            F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(DATETIME_FORMAT)),
+        return (
+            f"CASE WHEN {quoted} AND {text} RLIKE {sql_literal(DATETIME_RE)} "
+            f"THEN try_to_timestamp(concat({text}, ' +0000'), {sql_literal(DATETIME_FORMAT)}) END"
         )
-    return F.when(~is_null, text).cast(dtype)
+    return f"CAST(CASE WHEN NOT {is_null} THEN {text} END AS {dtype.simpleString().upper()})"
 
 
 def parse_table(
@@ -205,75 +203,86 @@ def parse_table(
     columns = DUMP_TABLES[table] if columns is None else columns
     names = [n for n, _, _ in columns]
     entries = _line_tuples(lines, [table])
-    matches = F.regexp_extract_all(F.col("body"), F.lit(FIELD_RE), 0)
-    fields = F.transform(
-        matches,
-        lambda m: F.trim(F.when(m.startswith(","), m.substr(F.lit(2), F.length(m))).otherwise(m)),
-    )
-    covered = F.aggregate(matches, F.lit(0), lambda acc, m: acc + F.length(m)) == F.length(
-        F.col("body")
-    )
+    default = ", ".join(sql_literal(n) for n in names)
     staged = entries.select(
         "file_name",
         "line_no",
         "tuple_no",
         "truncated",
-        F.when(F.col("truncated"), F.col("body"))
-        .otherwise(F.concat(F.lit("("), F.col("body"), F.lit(")")))
-        .alias("raw"),
-        _column_names(F.col("column_list"), names).alias("listed"),
-        fields.alias("fields"),
-        covered.alias("covered"),
-    )
-    # Pick each column's literal once; the conversions below read it by name.
-    picked = staged.select(
+        F.expr("CASE WHEN truncated THEN body ELSE concat('(', body, ')') END").alias("raw"),
+        F.expr(
+            f"CASE WHEN trim(column_list) = '' THEN array({default}) "
+            "ELSE transform(split(column_list, ','), c -> replace(trim(c), '`', '')) END"
+        ).alias("listed"),
+        F.expr(f"regexp_extract_all(body, {sql_literal(FIELD_RE)}, 0)").alias("matches"),
+        "body",
+    ).select(
         "file_name",
         "line_no",
         "tuple_no",
+        "truncated",
         "raw",
         "listed",
-        "truncated",
-        "covered",
+        F.expr(
+            "transform(matches, m -> trim(CASE WHEN startswith(m, ',') THEN substr(m, 2) ELSE m END))"
+        ).alias("fields"),
+        F.expr("aggregate(matches, 0, (acc, m) -> acc + length(m)) = length(body)").alias("covered"),
+    )
+    # Each stage reads the previous one's columns by name, so every field is
+    # picked, then decoded, then converted exactly once.  The expressions are
+    # written as SQL text: one call per column keeps plan building cheap.
+    keep = ["file_name", "line_no", "tuple_no", "raw", "listed", "truncated", "covered"]
+    picked = staged.select(
+        *keep,
         F.size("fields").alias("field_count"),
         *[
-            F.when(
-                F.array_position(F.col("listed"), F.lit(name)) > 0,
-                F.try_element_at(
-                    F.col("fields"), F.array_position(F.col("listed"), F.lit(name)).cast("int")
-                ),
+            F.expr(
+                f"CASE WHEN array_position(listed, {sql_literal(name)}) > 0 THEN "
+                f"try_element_at(fields, CAST(array_position(listed, {sql_literal(name)}) AS INT)) END"
             ).alias(f"_raw{i}")
             for i, name in enumerate(names)
         ],
         *[
-            F.coalesce(~F.array_contains(F.col("listed"), F.lit(name)), F.lit(False)).alias(f"_unlisted{i}")
+            F.expr(f"NOT array_contains(listed, {sql_literal(name)})").alias(f"_unlisted{i}")
             for i, name in enumerate(names)
         ],
     )
+    flags = [f"_unlisted{i}" for i in range(len(names))]
+    decoded = picked.select(
+        *keep,
+        "field_count",
+        *flags,
+        *[
+            F.expr(f"coalesce(startswith(_raw{i}, char(39)), false)").alias(f"_q{i}")
+            for i in range(len(names))
+        ],
+        *[
+            F.expr(f"coalesce(_raw{i} = 'NULL', false)").alias(f"_null{i}")
+            for i in range(len(names))
+        ],
+        *[
+            F.expr(
+                f"CASE WHEN startswith(_raw{i}, char(39)) THEN "
+                + unescape_sql(f"substr(_raw{i}, 2, length(_raw{i}) - 2)")
+                + f" ELSE _raw{i} END"
+            ).alias(f"_text{i}")
+            for i in range(len(names))
+        ],
+    )
     typed_fields = []
     for i, (name, dtype, _) in enumerate(columns):
-        raw = F.col(f"_raw{i}")
-        typed_fields.append(_convert(raw, dtype).alias(name))
-        typed_fields.append(
-            (F.col(f"_unlisted{i}") | F.coalesce(raw == "NULL", F.lit(False))).alias(f"_empty{i}")
-        )
-    typed = picked.select(
-        "file_name",
-        "line_no",
-        "tuple_no",
-        "raw",
-        "listed",
-        "truncated",
-        "covered",
+        typed_fields.append(F.expr(_convert_sql(i, dtype)).alias(name))
+        typed_fields.append(F.expr(f"_unlisted{i} OR _null{i}").alias(f"_empty{i}"))
+    typed = decoded.select(
+        *keep,
         "field_count",
         F.inline(F.array(F.struct(*typed_fields))),
     )
-    all_ok = F.lit(True)
-    for i, name in enumerate(names):
-        all_ok = all_ok & (F.col(f"_empty{i}") | F.col(name).isNotNull())
-    reason = (
-        F.when(F.col("truncated"), F.lit(REASON_TRUNCATED))
-        .when(F.col("field_count") != F.size("listed"), F.lit(REASON_FIELD_COUNT))
-        .when(~F.col("covered") | ~all_ok, F.lit(REASON_BAD_VALUE))
+    all_ok = " AND ".join(f"(_empty{i} OR {name} IS NOT NULL)" for i, name in enumerate(names))
+    reason = F.expr(
+        f"CASE WHEN truncated THEN '{REASON_TRUNCATED}' "
+        f"WHEN field_count != size(listed) THEN '{REASON_FIELD_COUNT}' "
+        f"WHEN NOT covered OR NOT ({all_ok}) THEN '{REASON_BAD_VALUE}' END"
     )
     return typed.select(
         "file_name", "line_no", "tuple_no", "raw", "listed", reason.alias("reason"), *names
