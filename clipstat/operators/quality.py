@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clipstat.functions import fold_name
+from clipstat.functions import fold_name, publish_day
 from clipstat.schema import (
     INT_RANGE,
     VIDEO_BYTE_LIMITS,
@@ -164,3 +164,25 @@ def unknown_names(videos: DataFrame, categories: DataFrame, name: str = "tname")
     )
     known = categories.select(name).where(F.col(name).isNotNull()).distinct()
     return used.join(known, name, "left_anti").select(name, "row_count")
+
+
+def weekly_loads(videos: DataFrame) -> DataFrame:
+    """Per load day (UTC date of ``insert_time``): rows, videos, new and reloaded.
+
+    A video is new on the day of its first load and reloaded on any later
+    load; rows without a load time form the null day.  Rows are first
+    counted per (video, day), so the later steps see one row per video and
+    load, and a video loaded many times is combined before the shuffle.
+    """
+    day = publish_day(F.unix_seconds(F.col("insert_time"))).alias("load_day")
+    per_video_day = videos.groupBy("aid", day).agg(F.count(F.lit(1)).alias("rows"))
+    first = per_video_day.groupBy("aid").agg(F.min("load_day").alias("first_day"))
+    marked = per_video_day.join(first, "aid").withColumn(
+        "is_new", F.col("load_day").eqNullSafe(F.col("first_day")).cast("long")
+    )
+    return marked.groupBy("load_day").agg(
+        F.sum("rows").cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("video_count"),
+        F.sum("is_new").cast("bigint").alias("new_videos"),
+        (F.count(F.lit(1)) - F.sum("is_new")).cast("bigint").alias("reloaded_videos"),
+    )

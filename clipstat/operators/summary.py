@@ -115,3 +115,41 @@ def top_creators(df: DataFrame, k: int = 10, key: str = "owner_name") -> DataFra
     order = [F.desc_nulls_last("total_views"), F.asc_nulls_last(key)]
     top = creator_totals(df, key).orderBy(*order).limit(k)
     return top.select(key, "total_views", "video_count", _rank(order).alias("rank"))
+
+
+# Engagement counters compared with views, per category.
+RATE_METRICS = [
+    ("like_rate", "like_count"),
+    ("reply_rate", "reply_count"),
+    ("danmaku_rate", "danmaku_count"),
+    ("share_rate", "share_count"),
+    ("favorite_rate", "favorite_count"),
+    ("coin_rate", "coin_count"),
+]
+
+
+def engagement_rates(df: DataFrame, key: str = "tname") -> DataFrame:
+    """Per category: rows, views, and each counter per view.
+
+    A rate is the sum of the counter over the sum of views, both taken over
+    the rows where the two are known; it is null when those views sum to
+    nothing or to zero.  One aggregation with a partial step.
+    """
+    aggs = [
+        F.count(F.lit(1)).alias("video_count"),
+        F.sum("view_count").cast("bigint").alias("total_views"),
+    ]
+    for rate, col in RATE_METRICS:
+        both = F.col("view_count").isNotNull() & F.col(col).isNotNull()
+        aggs.append(F.sum(F.when(both, F.col(col))).alias(f"_{rate}_n"))
+        aggs.append(F.sum(F.when(both, F.col("view_count"))).alias(f"_{rate}_d"))
+    grouped = df.groupBy(key).agg(*aggs)
+    return grouped.select(
+        key,
+        "video_count",
+        "total_views",
+        *[
+            F.when(F.col(f"_{rate}_d") != 0, F.col(f"_{rate}_n") / F.col(f"_{rate}_d")).alias(rate)
+            for rate, _ in RATE_METRICS
+        ],
+    )

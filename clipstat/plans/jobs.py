@@ -139,6 +139,14 @@ def daily_stats_utc8(spark: SparkSession, folder: str) -> DataFrame:
     return summary.daily_stats(read_videos(spark, folder), UTC8)
 
 
+def category_engagement_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.engagement_rates(read_videos(spark, folder))
+
+
+def weekly_load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weekly_loads(read_videos(spark, folder))
+
+
 def creator_totals(spark: SparkSession, folder: str) -> DataFrame:
     return summary.creator_totals(read_videos(spark, folder))
 

@@ -42,6 +42,9 @@ def dump_to_tables(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
+        # Fill the caches once before the writes run side by side.
+        videos.count()
+        categories.count()
         tables = {
             "weekly_videos": sqldump.accepted_rows(videos, VIDEO_COLUMNS),
             "video_categories": sqldump.accepted_rows(categories, CATEGORY_COLUMNS).distinct(),

@@ -82,8 +82,9 @@ def run_report(
     """Compute and write the report; return ``(table_name, row_count)``.
 
     The source is pruned to the report's columns and persisted once, so the
-    seventeen tables share one read.  An empty source writes every table
-    with no rows, without running the analyses.  Tables go to a fresh run
+    seventeen tables share one read; the cache is filled by one count before
+    the writes start.  An empty source writes every table with no rows,
+    without running the analyses.  Tables go to a fresh run
     folder and the run is published last, by appending one record to
     ``<folder>/_published``: readers of the current run never see a mixture
     of runs, and a run that stops midway leaves the previous one current.
@@ -91,7 +92,9 @@ def run_report(
     pruned = videos.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = build_report(pruned, offset_hours)
-        if not summary.has_rows(pruned):
+        # One pass fills the cache before the tables are written side by
+        # side, and tells whether there is anything to analyse.
+        if pruned.count() == 0:
             tables = _empty_like(spark, tables)
         run = run_id()
         run_folder = f"{folder.rstrip('/')}/runs/{run}"
