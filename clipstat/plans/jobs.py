@@ -38,13 +38,13 @@ UTC8 = 8
 DEFAULT_LOAD_TIME = datetime(2025, 3, 7, tzinfo=timezone.utc)
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """The plain-SQL statement of job ``name``, if it has one."""
     path = resources.files("clipstat.plans").joinpath("sql", f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     folder = resources.files("clipstat.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 

@@ -12,19 +12,19 @@ from clipstat.plans import jobs
 from tests.compare import assert_same_rows, duckdb_result
 from tests.conftest import data_dir
 
-NAMES = jobs.reference_sql_names()
+NAMES = jobs.sql_statement_names()
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql_statement(spark, name, folder):
     path = data_dir(folder)
     ours = getattr(jobs, name)(spark, path).toPandas()
-    theirs = duckdb_result(path, jobs.reference_sql(name))
+    theirs = duckdb_result(path, jobs.sql_statement(name))
     assert_same_rows(ours, theirs)
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_sql_statement_has_a_job():
     assert NAMES
     for name in NAMES:
         assert callable(getattr(jobs, name))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from clipstat.schema import CATEGORY_COLUMNS, VIDEO_COLUMNS
 from clipstat.sources import sqldump
 from clipstat.sources.tables import read_dump_lines
-from tests import dump_reference
+from tests import dump_by_hand
 from tests.conftest import data_dir
 
 LINE_SCHEMA = "line_id long, file_name string, line_no int, line string"
@@ -100,18 +100,18 @@ def test_timestamps_are_utc_whatever_the_session_zone(spark):
     assert got == {1: 1710037800, 4: None}
 
 
-def _reference(folder, spark):
+def _by_hand(folder, spark):
     lines = [(r["file_name"], r["line_no"], r["line"]) for r in read_dump_lines(spark, folder).collect()]
     kinds = {T.LongType(): "bigint", T.IntegerType(): "int", T.TimestampType(): "timestamp", T.StringType(): "text"}
     video = [(n, kinds[t]) for n, t, _ in VIDEO_COLUMNS]
     cats = [(n, kinds[t]) for n, t, _ in CATEGORY_COLUMNS]
-    return dump_reference.parse_lines(lines, "weekly_videos", video), dump_reference.parse_lines(lines, "video_categories", cats)
+    return dump_by_hand.parse_lines(lines, "weekly_videos", video), dump_by_hand.parse_lines(lines, "video_categories", cats)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_matches_independent_parser(spark, folder):
     path = data_dir(folder)
-    (rows, rejects), (cat_rows, cat_rejects) = _reference(path, spark)
+    (rows, rejects), (cat_rows, cat_rejects) = _by_hand(path, spark)
     lines = read_dump_lines(spark, path)
     parsed = sqldump.parse_table(lines, "weekly_videos")
     ours = parsed.where("reason IS NULL").select(
