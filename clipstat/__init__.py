@@ -11,4 +11,4 @@ functions, so Catalyst prunes columns, pushes filters to the scan and plans
 partial aggregation before each shuffle.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

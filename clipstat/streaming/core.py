@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipstat import __version__
 from clipstat.session import job_folder
 
 BATCH_COLUMN = "batch_id"
@@ -45,10 +46,11 @@ def stream_files(
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint place of ``job`` reading ``source``.
 
-    Keyed by the source path, so running the job again on the same source
-    resumes its checkpoint, while another source gets its own state.
+    Keyed by the source path and the library version, so running the job
+    again on the same source resumes its checkpoint, while another source,
+    or a release whose outputs may differ, starts its own state.
     """
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(f"{__version__}|{source}".encode("utf-8")).hexdigest()[:16]
     return job_folder(spark, "streams", job, key)
 
 

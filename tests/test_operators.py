@@ -7,10 +7,14 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clipstat.functions import one_decimal, publish_day, wan_label
 from clipstat.operators import distribution, engagement, quality, summary, trend
+from clipstat.sources.tables import read_videos
+from tests.conftest import data_dir
 from tests.fixtures import edge_videos, video_frame
 
 
@@ -257,3 +261,43 @@ def test_exact_duplicates_need_every_column(spark):
     )
     got = sorted((r["aid"], r["copies"]) for r in quality.exact_duplicates(v).collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_trend_fit_matches_mllib_normal_equations(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    series = trend.daily_series(read_videos(spark, data_dir("sf0.001")))
+    features = VectorAssembler(inputCols=["f1", "f2"], outputCol="features").transform(
+        trend.poly_features(series).join(series.select("pubdate_day", "view_count"), "pubdate_day")
+    )
+    lr = LinearRegression(featuresCol="features", labelCol="view_count", solver="normal", regParam=0.0)
+    fit = lr.fit(features)
+    ours = trend.fit_trend(series).first()
+    assert math.isclose(ours["b0"], fit.intercept, rel_tol=1e-6)
+    assert math.isclose(ours["b1"], fit.coefficients[0], rel_tol=1e-6)
+    assert math.isclose(ours["b2"], fit.coefficients[1], rel_tol=1e-6)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=100000), min_size=1, max_size=60))
+def test_histogram_property(spark, durations):
+    v = video_frame(spark, ["aid", "duration"], [(i, d) for i, d in enumerate(durations)])
+    got = [c for _, c in rows(distribution.histogram(v), "bin", "video_count")]
+    minutes = np.array(durations) / 60
+    if minutes.min() == minutes.max():
+        expected, _ = np.histogram(minutes, bins=20, range=(minutes.min() - 0.5, minutes.max() + 0.5))
+    else:
+        expected, _ = np.histogram(minutes, bins=20)
+    assert got == list(expected) and sum(got) == len(durations)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    v = read_videos(spark, data_dir("odd"))
+    for build in (summary.category_share, summary.daily_stats, distribution.histogram):
+        one = sorted(map(tuple, build(v.coalesce(1)).collect()), key=repr)
+        many = sorted(map(tuple, build(v.repartition(13)).collect()), key=repr)
+        assert len(one) == len(many)
+        for a, b in zip(one, many):
+            for x, y in zip(a, b):
+                assert x == y or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-12))

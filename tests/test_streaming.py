@@ -85,3 +85,23 @@ def test_merging_loads_one_at_a_time_equals_one_merge(spark):
         current = merge_load(current, load)
     current = merge_load(current, videos.where(week == weeks[-1]))
     assert_same_rows(current.toPandas(), latest_per_key(videos).toPandas())
+
+
+def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, scratch):
+    videos = read_videos(spark, data_dir("odd"))
+    paths = _shards(videos, os.path.join(scratch, "shards"), 3)
+    source = os.path.join(scratch, "source")
+    out = os.path.join(scratch, "out")
+    _feed(spark, paths, source)
+    streams.category_counts_stream(spark, source, out, max_files=1)
+    # Simulate a stop after the last batch's output was written but before
+    # the stream recorded it as done: that batch runs again on restart.
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    final = streams.category_counts_stream(spark, source, out, max_files=1)
+    expected = summary.category_counts(videos).drop("rank")
+    assert_same_rows(final.toPandas(), expected.select(*final.columns).toPandas())
