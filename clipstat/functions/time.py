@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
+# Largest epoch second a timestamp can hold (microseconds in a signed long).
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+
 
 def publish_time(epoch_seconds: Column) -> Column:
     """The instant ``epoch_seconds`` after 1970-01-01 00:00:00 UTC.
@@ -14,9 +17,11 @@ def publish_time(epoch_seconds: Column) -> Column:
     ``timestamp_seconds`` builds the instant directly, so the session time
     zone plays no part and no wall-clock hour is lost or repeated (unlike
     ``from_unixtime(...).cast("timestamp")``, which formats in the session
-    zone and parses back).
+    zone and parses back).  Seconds beyond what a timestamp can hold give
+    null instead of failing the job.
     """
-    return F.timestamp_seconds(epoch_seconds)
+    fits = F.abs(epoch_seconds) <= F.lit(MAX_EPOCH_SECONDS)
+    return F.when(fits, F.timestamp_seconds(epoch_seconds))
 
 
 def publish_day(epoch_seconds: Column, offset_hours: int = 0) -> Column:
@@ -25,9 +30,11 @@ def publish_day(epoch_seconds: Column, offset_hours: int = 0) -> Column:
     Pure integer arithmetic: shift by the offset, floor-divide by the day
     length (``pmod`` keeps negative epochs on the right day) and turn the
     day number into a date.  No time-zone rules are consulted, so the result
-    is the same in every session.
+    is the same in every session.  Seconds beyond what a timestamp can hold
+    give null, like ``publish_time``.
     """
-    shifted = epoch_seconds + F.lit(offset_hours * 3600)
+    fits = F.abs(epoch_seconds) <= F.lit(MAX_EPOCH_SECONDS)
+    shifted = F.when(fits, epoch_seconds) + F.lit(offset_hours * 3600)
     whole_days = (shifted - F.pmod(shifted, F.lit(SECONDS_PER_DAY))) / F.lit(
         SECONDS_PER_DAY
     )

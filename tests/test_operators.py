@@ -301,3 +301,15 @@ def test_results_do_not_depend_on_partitioning(spark):
         for a, b in zip(one, many):
             for x, y in zip(a, b):
                 assert x == y or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-12))
+
+
+def test_time_conversions_of_extreme_epochs(spark):
+    from clipstat.functions import publish_time
+
+    big = 2**62
+    df = spark.createDataFrame([(0,), (-(10**10),), (10**11,), (big,), (None,)], "p long")
+    got = df.select(
+        F.unix_seconds(publish_time(F.col("p"))).alias("s"), publish_day(F.col("p")).alias("d")
+    ).collect()
+    assert [r["s"] for r in got] == [0, -(10**10), 10**11, None, None]
+    assert got[0]["d"] == dt.date(1970, 1, 1) and got[3]["d"] is None
