@@ -80,6 +80,54 @@ def latest_by_key(log: DataFrame, keys: list[str], upto: int | None = None) -> D
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+class KeyedLog:
+    """A per-batch log of keyed rows with periodic snapshots.
+
+    ``append`` writes a batch's rows under its batch id; every
+    ``compact_every`` batches the current table is also written as a
+    snapshot under that id.  ``current`` reads the latest snapshot plus the
+    batches after it, so reading stays proportional to the table and the
+    recent batches, not to the whole history.  ``reduce`` turns logged rows
+    (with their ``batch_id``) into the current table; it must give the same
+    result for a snapshot plus later batches as for all batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType,
+        reduce: Callable[[DataFrame], DataFrame],
+        compact_every: int = 20,
+    ) -> None:
+        self.spark = spark
+        self.batches = f"{folder}/batches"
+        self.snapshots = f"{folder}/snapshots"
+        self.schema = schema
+        self.reduce = reduce
+        self.compact_every = compact_every
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.batches, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            write_batch(self.current(upto=batch_id, before_snapshot=batch_id), self.snapshots, batch_id)
+
+    def current(self, upto: int | None = None, before_snapshot: int | None = None) -> DataFrame:
+        """The table as of batch ``upto`` (all batches when None)."""
+        snaps = read_log(self.spark, self.snapshots, self.schema)
+        limit = upto if before_snapshot is None else before_snapshot - 1
+        if limit is not None:
+            snaps = snaps.where(F.col(BATCH_COLUMN) <= limit)
+        last = snaps.agg(F.max(BATCH_COLUMN)).first()[0]
+        tail = read_log(self.spark, self.batches, self.schema)
+        if upto is not None:
+            tail = tail.where(F.col(BATCH_COLUMN) <= upto)
+        if last is None:
+            return self.reduce(tail)
+        base = snaps.where(F.col(BATCH_COLUMN) == last)
+        return self.reduce(base.unionByName(tail.where(F.col(BATCH_COLUMN) > last)))
+
+
 def run_until_caught_up(
     stream: DataFrame,
     checkpoint: str,

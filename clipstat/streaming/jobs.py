@@ -20,6 +20,7 @@ from clipstat.operators.upsert import latest_per_key
 from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipstat.sources import sqldump
 from clipstat.streaming.core import (
+    KeyedLog,
     latest_by_key,
     read_log,
     run_until_caught_up,
@@ -44,13 +45,13 @@ def _running_totals(
     folder: str,
 ) -> DataFrame:
     """Keep an aggregated stream's groups in an update log; return the current table."""
-    schema = stream.schema
+    log = KeyedLog(spark, f"{folder}/totals", stream.schema, lambda rows: latest_by_key(rows, keys))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/totals", batch_id)
+        log.append(batch, batch_id)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle)
-    return latest_by_key(read_log(spark, f"{folder}/totals", schema), keys)
+    return log.current()
 
 
 def _daily_aggregate(videos: DataFrame, offset_hours: int = 0) -> DataFrame:
@@ -100,13 +101,18 @@ def latest_videos_stream(spark: SparkSession, source: str, folder: str, max_file
     one and a replayed batch changes nothing.
     """
     stream = stream_files(spark, source, VIDEO_SCHEMA, max_files)
+    log = KeyedLog(
+        spark,
+        f"{folder}/rows",
+        VIDEO_SCHEMA,
+        lambda rows: latest_per_key(rows.select(*VIDEO_COLUMN_NAMES)),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch.select(*VIDEO_COLUMN_NAMES)), f"{folder}/rows", batch_id)
+        log.append(latest_per_key(batch.select(*VIDEO_COLUMN_NAMES)), batch_id)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle, output_mode="append")
-    log = read_log(spark, f"{folder}/rows", VIDEO_SCHEMA).select(*VIDEO_COLUMN_NAMES)
-    return latest_per_key(log)
+    return log.current()
 
 
 def view_forecast_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:
@@ -117,10 +123,13 @@ def view_forecast_stream(spark: SparkSession, source: str, folder: str, max_file
     logged under the batch id.  The latest logged forecast is returned.
     """
     stream = _daily_aggregate(stream_files(spark, source, VIDEO_SCHEMA, max_files))
+    log = KeyedLog(
+        spark, f"{folder}/daily", DAILY_SCHEMA, lambda rows: latest_by_key(rows, ["pubdate_day"])
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/daily", batch_id)
-        daily = latest_by_key(read_log(spark, f"{folder}/daily", DAILY_SCHEMA), ["pubdate_day"], batch_id)
+        log.append(batch, batch_id)
+        daily = log.current(upto=batch_id)
         write_batch(forecast(index_series(daily)), f"{folder}/forecast", batch_id)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle)

@@ -105,3 +105,29 @@ def test_batch_replayed_after_a_crash_is_not_counted_twice(spark, scratch):
     final = streams.category_counts_stream(spark, source, out, max_files=1)
     expected = summary.category_counts(videos).drop("rank")
     assert_same_rows(final.toPandas(), expected.select(*final.columns).toPandas())
+
+
+def test_keyed_log_snapshots_do_not_change_the_table(spark, scratch):
+    from clipstat.streaming.core import KeyedLog, latest_by_key
+
+    videos = read_videos(spark, data_dir("odd"))
+    pieces = videos.randomSplit([1.0] * 5, 11)
+    schema = summary.creator_totals(videos).schema
+    def reduce(rows):
+        return latest_by_key(rows, ["owner_name"])
+
+    compacted = KeyedLog(spark, os.path.join(scratch, "a"), schema, reduce, compact_every=2)
+    plain = KeyedLog(spark, os.path.join(scratch, "b"), schema, reduce, compact_every=0)
+    seen = None
+    for batch_id, piece in enumerate(pieces):
+        seen = piece if seen is None else seen.unionByName(piece)
+        totals = summary.creator_totals(seen)
+        compacted.append(totals, batch_id)
+        plain.append(totals, batch_id)
+    assert os.path.isdir(os.path.join(scratch, "a", "snapshots", "batch_id=4"))
+    expected = summary.creator_totals(videos).toPandas()
+    assert_same_rows(compacted.current().toPandas(), expected)
+    assert_same_rows(plain.current().toPandas(), expected)
+    assert_same_rows(
+        compacted.current(upto=3).toPandas(), plain.current(upto=3).toPandas()
+    )
