@@ -313,3 +313,28 @@ def test_time_conversions_of_extreme_epochs(spark):
     ).collect()
     assert [r["s"] for r in got] == [0, -(10**10), 10**11, None, None]
     assert got[0]["d"] == dt.date(1970, 1, 1) and got[3]["d"] is None
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_sketch_top_equals_exact_ranking(spark, folder):
+    from clipstat.operators import approx
+
+    v = read_videos(spark, data_dir(folder))
+    exact = [(r["owner_name"], r["total_views"], r["rank"]) for r in summary.top_creators(v).orderBy("rank").collect()]
+    got = [tuple(r) for r in approx.sketch_top(v).orderBy("rank").collect()]
+    assert got == exact
+    # A narrow sketch collides a lot; the result must stay exact.
+    narrow = [tuple(r) for r in approx.sketch_top(v, width=16, depth=2).orderBy("rank").collect()]
+    assert narrow == exact
+
+
+def test_sketch_top_with_few_names_and_null_totals(spark):
+    from clipstat.operators import approx
+
+    v = video_frame(
+        spark,
+        ["aid", "owner_name", "view_count"],
+        [(1, "a", 5), (2, None, 7), (3, "b", None), (4, "a", 1)],
+    )
+    got = [tuple(r) for r in approx.sketch_top(v).orderBy("rank").collect()]
+    assert got == [(None, 7, 1), ("a", 6, 2), ("b", None, 3)]
