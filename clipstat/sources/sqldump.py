@@ -47,9 +47,9 @@ QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 TUPLE_BODY = r"(?:" + QUOTED + r"|[^'()]++)*+"
 HEADER_RE = r"(?s)^INSERT INTO `([^`]+)`\s*+(?:\(([^)]*+)\)\s*+)?VALUES\s*+"
 TUPLE_RE = r"(?s)\G(?:^|,)\((" + TUPLE_BODY + r")\)"
-TUPLE_PREFIX_RE = r"(?s)^(?:\(" + TUPLE_BODY + r"\)(?:,\(" + TUPLE_BODY + r"\))*+)?"
 FIELD_RE = r"(?s)\G(?:^|,)\s*+(?:" + QUOTED + r"|[^,']*+)\s*+"
 ESCAPE_TOKEN_RE = r"(?s)\\.|''|[^\\']++"
+STATEMENT_END_RE = r"^\s*;\s*$"
 INTEGER_RE = r"^-?[0-9]+$"
 DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
@@ -121,27 +121,39 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
             F.col("text").substr(F.length("header") + 1, F.length("text")).alias("rest"),
         )
     )
-    tuples = F.regexp_extract_all(F.col("rest"), F.lit(TUPLE_RE), 1)
-    consumed = F.length(F.regexp_extract(F.col("rest"), TUPLE_PREFIX_RE, 0))
-    tail = F.col("rest").substr(consumed + 1, F.length("rest"))
-    entries = F.transform(
-        tuples,
-        lambda body, i: F.struct(
-            (i + 1).cast("int").alias("tuple_no"),
-            body.alias("body"),
-            F.lit(False).alias("truncated"),
-        ),
+    # The tuples are matched once; as each starts where the previous ended,
+    # their lengths give the text they cover and hence the tail after them.
+    found = parsed.select(
+        "file_name",
+        "line_no",
+        "table_name",
+        "column_list",
+        "rest",
+        F.expr(f"regexp_extract_all(rest, {sql_literal(TUPLE_RE)}, 1)").alias("tuples"),
+    ).select(
+        "file_name",
+        "line_no",
+        "table_name",
+        "column_list",
+        "tuples",
+        F.expr(
+            "substr(rest, aggregate(tuples, 0, (acc, b) -> acc + length(b) + 2)"
+            " + greatest(size(tuples) - 1, 0) + 1)"
+        ).alias("tail"),
     )
-    cut = F.array(
-        F.struct(
-            (F.size(tuples) + 1).cast("int").alias("tuple_no"),
-            tail.alias("body"),
-            F.lit(True).alias("truncated"),
-        )
+    entries = (
+        "transform(tuples, (body, i) -> named_struct("
+        "'tuple_no', CAST(i + 1 AS INT), 'body', body, 'truncated', false))"
+    )
+    cut = (
+        "array(named_struct('tuple_no', CAST(size(tuples) + 1 AS INT), "
+        "'body', tail, 'truncated', true))"
+    )
+    all_entries = F.expr(
+        f"CASE WHEN tail RLIKE {sql_literal(STATEMENT_END_RE)} THEN {entries} "
+        f"ELSE concat({entries}, {cut}) END"
     )
-    complete = tail.rlike(r"^\s*;\s*$")
-    all_entries = F.when(complete, entries).otherwise(F.concat(entries, cut))
-    tuples_df = parsed.select(
+    tuples_df = found.select(
         "file_name",
         "line_no",
         "table_name",
