@@ -3,7 +3,6 @@ against an independent parser, and a render-then-parse round trip."""
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 import pytest
