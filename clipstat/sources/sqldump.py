@@ -102,7 +102,7 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
         wanted = wanted | p
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     parsed = (
-        lines.where(wanted)
+        _spread(lines.where(wanted), lines)
         .select("file_name", "line_no", text.alias("text"))
         .select(
             "file_name",
@@ -160,22 +160,22 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
         "column_list",
         F.inline(all_entries),
     )
-    return _spread(tuples_df, lines)
+    return tuples_df
 
 
-def _spread(tuples: DataFrame, lines: DataFrame) -> DataFrame:
-    """Spread tuples over the cluster when the lines come in few splits.
+def _spread(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Spread INSERT lines over the cluster when they come in few splits.
 
-    Converting tuples costs far more than finding them.  A large input
-    arrives in many splits and is converted where it is read; a small one
-    (a single Parquet row group, say) would leave all but one core idle, so
-    its tuples are dealt round-robin to every core first.  The check uses
-    the planned number of input splits, so it adds no job.
+    Parsing costs far more than reading.  A large input arrives in many
+    splits and is parsed where it is read; a small one (a single Parquet
+    row group, say) would leave all but one core idle, so its INSERT lines
+    are dealt round-robin to every core first.  The check uses the planned
+    number of input splits, so it adds no job.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
-        return tuples
-    return tuples.repartition(cores)
+        return wanted
+    return wanted.repartition(cores)
 
 
 def _convert_sql(i: int, dtype: T.DataType) -> str:
