@@ -2,9 +2,10 @@
 
 A dump holds one multi-row ``INSERT INTO `table` [(`col`, ...)] VALUES
 (...),(...);`` statement per line (newlines inside strings are escaped), so
-every line can be parsed on its own: the work is a per-row projection that
-Spark spreads over all tasks, with no shuffle and nothing on the driver.
-Dump text is never executed.
+every line can be parsed on its own: the work is a per-row projection done
+where the lines are read, with nothing on the driver (lines are only dealt
+out to idle cores when the input has fewer splits than cores).  Dump text is
+never executed.
 
 Parsing uses Java regular expressions with possessive quantifiers, so long
 string values are matched run by run without backtracking:
