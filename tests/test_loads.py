@@ -100,3 +100,16 @@ def test_report_sink_formats(spark, scratch):
     for fmt in ("parquet", "csv", "json"):
         got = {r["table_name"]: r["row_count"] for r in write_report(spark, tables, os.path.join(scratch, fmt), fmt).collect()}
         assert got == expected
+
+
+def test_report_after_a_stopped_run_is_whole(spark, scratch):
+    videos = read_videos(spark, data_dir("sf0.001"))
+    first = counts(report.run_report(spark, videos, scratch))
+    # A run that stopped midway: some tables written, nothing published.
+    report.build_report(videos)["category_counts"].limit(1).write.parquet(
+        os.path.join(scratch, "runs", "stopped", "category_counts")
+    )
+    assert report.read_report_table(spark, scratch, "category_counts").count() == first["category_counts"]
+    second = counts(report.run_report(spark, videos, scratch))
+    assert first == second
+    assert report.current_run(spark, scratch) != "stopped"

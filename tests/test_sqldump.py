@@ -3,6 +3,7 @@ against an independent parser, and a render-then-parse round trip."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -156,3 +157,47 @@ def test_render_then_parse_round_trip(spark):
     got = sorted((tuple(r) for r in sqldump.accepted_rows(parsed, SMALL).collect()), key=repr)
     assert got == sorted(rows, key=repr)
     assert parsed.where("reason IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_load_audit_matches_independent_parser(spark, folder):
+    path = data_dir(folder)
+    (rows, rejects), (cat_rows, cat_rejects) = _by_hand(path, spark)
+    lines = read_dump_lines(spark, path)
+    audit = {r["file_name"]: tuple(r)[1:] for r in sqldump.load_audit(lines).collect()}
+    expected = {}
+    for f, n in lines.groupBy("file_name").count().collect():
+        all_rejects = [r for r in rejects + cat_rejects if r[1] == f]
+        expected[f] = (
+            n,
+            sum(1 for r in rows if r[0] == f),
+            sum(1 for r in cat_rows if r[0] == f),
+            len(all_rejects),
+            any(r[4] == "truncated" for r in all_rejects),
+        )
+    assert audit == expected
+
+
+def test_default_fill_only_fills_omitted_load_times(spark):
+    from clipstat.sources.loader import utc_timestamp
+
+    # Made-up lines: one INSERT without insert_time in its column list, one
+    # with an explicit NULL and one with a value.
+    cols = "(`aid`,`title`)"
+    full_null = ",".join(["1"] + ["NULL"] * 23)
+    full_value = ",".join(["2"] + ["NULL"] * 22 + ["'2024-01-05 10:00:00'"])
+    lines = lines_frame(
+        spark,
+        [
+            f"INSERT INTO `weekly_videos` {cols} VALUES (3,'a');",
+            f"INSERT INTO `weekly_videos` VALUES ({full_null}),({full_value});",
+        ],
+    )
+    moment = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)
+    got = {
+        r["aid"]: r["t"]
+        for r in sqldump.filled_video_tuples(lines, utc_timestamp(moment))
+        .select("aid", F.unix_seconds("insert_time").alias("t"))
+        .collect()
+    }
+    assert got == {3: int(moment.timestamp()), 1: None, 2: 1704448800}
