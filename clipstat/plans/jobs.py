@@ -363,3 +363,9 @@ def stream_dump_ingest(spark: SparkSession, folder: str) -> DataFrame:
     source, out = _stream_job(spark, folder, "dump_lines", "dump_ingest")
     rows, _ = streams.dump_ingest_stream(spark, source, out)
     return rows
+
+
+def stream_dump_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    source, out = _stream_job(spark, folder, "dump_lines", "dump_ingest")
+    _, rejects = streams.dump_ingest_stream(spark, source, out)
+    return rejects
