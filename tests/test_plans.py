@@ -52,3 +52,12 @@ def test_broadcasts_are_bounded_rows(spark):
     # Only the one-row statistics and the 200-point grid are broadcast.
     assert "BroadcastNestedLoopJoin" in text
     assert "SortMergeJoin" not in text
+
+
+def test_duplicates_compare_whole_rows_only_after_a_narrow_pass(spark):
+    from clipstat.operators import quality
+
+    v = read_videos(spark, data_dir("sf0.001"))
+    text = plan(quality.exact_duplicates(v))
+    assert "LeftSemi" in text
+    assert "xxhash64" in text
