@@ -338,3 +338,13 @@ def test_sketch_top_with_few_names_and_null_totals(spark):
     )
     got = [tuple(r) for r in approx.sketch_top(v).orderBy("rank").collect()]
     assert got == [(None, 7, 1), ("a", 6, 2), ("b", None, 3)]
+
+
+def test_video_name_collisions_count_rows(spark):
+    v = video_frame(
+        spark,
+        ["aid", "tname"],
+        [(1, "Anime Talk"), (2, "anime talk"), (3, "Animé Talk"), (4, "Anime Talk"), (5, "Anime Talk "), (6, None), (7, "Tech"), (8, "Ｔｅｃｈ")],
+    )
+    got = {r["name"]: (tuple(r["names"]), r["row_count"]) for r in quality.colliding_video_names(v).collect()}
+    assert got == {"Anime Talk": (("Anime Talk", "Animé Talk", "anime talk"), 4)}
