@@ -13,14 +13,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written outputs.
 
     Written tables, stream checkpoints and report outputs live under it, so
-    they survive the loss of any executor.  It is the checkpoint folder set
-    on the running context (``SparkContext.setCheckpointDir``), else the one
-    ``spark.checkpoint.dir`` names.  A job refuses to run without either
-    rather than fall back to a machine-local folder.
+    they survive the loss of any executor and the end of the session.  It is
+    the folder that ``spark.checkpoint.dir`` names, the same one in every
+    session; only where that is unset, the one set on the running context
+    (``SparkContext.setCheckpointDir``), which is new for each context.  A job
+    refuses to run without either rather than fall back to a machine-local
+    folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach"
