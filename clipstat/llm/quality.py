@@ -38,13 +38,8 @@ def _counts(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _distinct(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Number of distinct hashes among each text's own."""
-    texts = len(first) - 1
-    bits = np.uint64(max(1, texts.bit_length()))
-    owner = np.repeat(np.arange(texts, dtype=np.uint64), np.diff(first))
-    keys = np.sort((owner << (np.uint64(64) - bits)) | (hashes >> bits))
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return np.bincount((keys[new] >> (np.uint64(64) - bits)).astype(np.int64), minlength=texts)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    return np.diff(tb.distinct(hashes, owner, len(first) - 1)[1])
 
 
 _BYTES = np.arange(256)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import decontamination, languages, mixing, quality, sharding
+from clipstat.llm import decontamination, embeddings, languages, mixing, near_duplicates, quality, sharding
 from clipstat.llm.rows import fold, row_key
 from clipstat.llm.workspace import Workspace
 
@@ -48,6 +48,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return embeddings.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.groups(_table(spark, folder, "documents")).drop("_row")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat ten words in a row of a benchmark item."""
     documents = _table(spark, folder, "documents")

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_TEXTS = 1 << 15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -47,6 +48,7 @@ def slices(
         first = 0
         while first < batch.num_rows:
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+            last = min(last, first + SLICE_TEXTS)
             part = offsets[first : last + 1]
             yield batch.slice(first, last - first), data[part[0] : part[-1]], part - part[0]
             first = last
@@ -123,6 +125,19 @@ def runs_of(values: np.ndarray, length: int, seed: int = 0x2545F4914F6CDD1D) ->
     return mix(total)
 
 
+def distinct(hashes: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text, sorted, and where each text's begin.
+
+    ``owner`` is the text of each hash.  The upper 48 bits of a hash tell it
+    from the others of its text.
+    """
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    if len(keys):
+        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+    first = np.searchsorted(keys, np.arange(texts + 1, dtype=np.uint64) << np.uint64(48))
+    return keys & np.uint64((1 << 48) - 1), first
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenated integer ranges ``starts[i] .. starts[i] + lengths[i] - 1``."""
     total = int(lengths.sum())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import decontamination, languages, mixing, sharding
+from clipstat.llm import decontamination, languages, mixing, near_duplicates, sharding
 from clipstat.llm.rows import keep_by_key
 from clipstat.llm.workspace import Workspace
 
@@ -25,6 +25,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return keep_by_key(docs, "doc_id", "text", rejected, "left_anti")
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document of each group of near copies."""
+    space = Workspace(spark, "one-of-each")
+    found = near_duplicates.groups(docs)
+    dropped = space.save(found.where(~F.col("kept")).select("_row").distinct())
+    return keep_by_key(docs, "doc_id", "text", dropped, "left_anti")
+
+
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat ten words in a row of a benchmark item."""
     space = Workspace(spark, "uncontaminated")
@@ -48,6 +56,7 @@ def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 STAGES = [
     ("language", known_language),
+    ("near-duplicates", one_of_each_group),
     ("decontamination", uncontaminated),
     ("mixing", mixed_sources),
     ("sharding", shuffled_shards),
