@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipstat.llm import decontamination, embeddings, languages, mixing, near_duplicates, quality, sharding
+from clipstat.llm import (
+    decontamination, embeddings, language_model, languages, mixing, near_duplicates, quality, sharding,
+)
 from clipstat.llm.rows import fold, row_key
 from clipstat.llm.workspace import Workspace
 
@@ -72,6 +74,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under models of four fifths of the documents."""
+    held_out = fold("doc_id", 5) == 1
+    found = language_model.scores(_table(spark, folder, "documents"), "doc_id", "text", ~held_out)
+    return found.withColumn("held_out", held_out)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a document is of good quality, learnt from two thirds of the labels.
 
