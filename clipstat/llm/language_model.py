@@ -19,8 +19,8 @@ from clipstat.llm import textbytes as tb
 from clipstat.llm.byte_model import ORDER, ContextTrie, framed, grams
 from clipstat.llm.workspace import Workspace
 
-CONTEXTS = 1 << 17  # kept for each context length
-COMMON_WORDS = 1 << 17
+CONTEXTS = 1 << 16  # kept for each context length
+COMMON_WORDS = 1 << 16
 _PIECE = 8 << 20  # bytes counted at once
 _models: dict[str, ContextTrie] = {}
 
@@ -63,6 +63,12 @@ def _most_frequent(counts: DataFrame, total: str, most: int) -> Column:
     return step >= F.lit(least)
 
 
+def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a table of bounded size, the counts in four bytes each."""
+    table = rows.select("key", F.least("n", F.lit((1 << 31) - 1)).cast("int").alias("n")).toArrow()
+    return table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+
+
 def _kept_grams(space: Workspace, longest: DataFrame, contexts: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Counts of the grams after the most frequent contexts, from length 0 to ``ORDER``."""
     found, own = [], longest
@@ -72,8 +78,7 @@ def _kept_grams(space: Workspace, longest: DataFrame, contexts: int) -> list[tup
         context = F.shiftright("key", 8)
         totals = space.save(own.groupBy(context.alias("context")).agg(F.sum("n").alias("total")))
         frequent = totals.where(_most_frequent(totals, "total", contexts))
-        rows = own.join(frequent, context == F.col("context")).select("key", "n").toPandas()
-        found.append((rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
+        found.append(_columns(own.join(frequent, context == F.col("context")).select("key", "n")))
     return found[::-1]
 
 
@@ -99,9 +104,9 @@ def scores(
     row = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = row[0] + texts, row[1] + (texts > 0)
 
-    common = known.where(_most_frequent(known, "n", common_words)).toPandas().sort_values("key")
+    word_keys, word_counts = _columns(known.where(_most_frequent(known, "n", common_words)).orderBy("key"))
     grams_kept = _kept_grams(space, counts.where("not word").select("key", "n"), contexts)
-    shared = spark.sparkContext.broadcast((grams_kept, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    shared = spark.sparkContext.broadcast((grams_kept, word_keys.view(np.int64), word_counts))
     name = space.folder
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
