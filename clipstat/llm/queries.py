@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.llm import (
-    decontamination, embeddings, language_model, languages, mixing, near_duplicates, quality, repeated_strings, sharding,
+    decontamination, embeddings, language_model, languages, mixing, near_duplicates, quality,
+    repeated_passages, repeated_strings, sharding,
 )
 from clipstat.llm.rows import fold, row_key
 from clipstat.llm.workspace import Workspace
@@ -56,6 +57,12 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return embeddings.linked_vectors(_table(spark, folder, "embeddings"))

@@ -100,15 +100,16 @@ def _power_table(base: int, size: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans, equal for equal bytes wherever they stand.
+    """64-bit hashes of any spans, equal for equal units wherever they stand.
 
-    Works from running sums of position-weighted byte codes, so a span costs
-    two look-ups whatever its length.
+    Takes bytes, or other units as 64-bit hashes.  Works from running sums of
+    position-weighted codes, so a span costs two look-ups whatever its length.
     """
 
     def __init__(self, data: np.ndarray) -> None:
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * _power_table(_BASE, len(data))[: len(data)], out=self._sums[1:])
+        np.cumsum(codes * _power_table(_BASE, len(data))[: len(data)], out=self._sums[1:])
         self._back = _power_table(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

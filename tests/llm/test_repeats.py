@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipstat.llm import repeated_strings
+from clipstat.llm import repeated_passages, repeated_strings
+from clipstat.llm.fm_index import FMIndex
 from tests.llm.made import SCHEMA, invented
 
 
@@ -48,3 +51,43 @@ def test_kept_bytes_match_a_plain_search(spark, length):
 
 def test_no_documents_have_no_repeats(spark):
     assert repeated_strings.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("shard", [20_000, 5])
+def test_kept_words_match_a_plain_search(spark, monkeypatch, shard):
+    monkeypatch.setattr(repeated_passages, "SHARD", shard)
+    rows = invented(41, 200, words=60)
+    draw = random.Random(5)
+    passage = draw.choices(["u", "v", "w", "uv", "vw"], k=25)
+    for i in range(1, 90, 3):
+        rows[i] = (i, " ".join([*draw.choices("pqrs", k=draw.randint(0, 30)), *passage[draw.randint(0, 9) :], str(i)]), *rows[i][2:])
+    rows += [(None, rows[1][1], None, None, 0), (901, "la " * 40, None, None, 0), (902, "la " * 14, None, None, 0), (902, "la " * 14, None, None, 0)]
+    draw.shuffle(rows)
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for _, t, *_ in rows]
+    lowest = {}
+    for (i, *_), words in zip(rows, texts, strict=True):
+        for at in range(len(words) - 12):
+            key = tuple(words[at : at + 13])
+            lowest[key] = min(lowest.get(key, 1e9), 1e9 if i is None else i)
+    expected = Counter()
+    for (i, *_), words in zip(rows, texts, strict=True):
+        gone = [False] * len(words)
+        for at in range(len(words) - 12):
+            if lowest[tuple(words[at : at + 13])] < (1e9 if i is None else i):
+                gone[at : at + 13] = [True] * 13
+        expected[i, len(words), sum(gone), " ".join(w for w, g in zip(words, gone, strict=True) if not g)] += 1
+    frame = spark.createDataFrame(rows, SCHEMA).withColumn("rank", F.lit(1))
+    found = repeated_passages.without_repeats(frame).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in found) == expected
+    assert sum(r.n_removed > 0 for r in found) > 30
+    assert repeated_passages.without_repeats(frame.limit(0)).count() == 0
+
+
+def test_index_finds_every_match():
+    draw = np.random.default_rng(6)
+    symbols = np.append(draw.integers(0, 5, 400), 0)
+    index = FMIndex(symbols)
+    patterns = draw.integers(1, 5, (60, 3))
+    for pattern, low, high in zip(patterns, *index.search(patterns), strict=True):
+        expected = [i for i in range(399) if (symbols[i : i + 3] == pattern).all()]
+        assert sorted(index.order[low:high]) == expected
