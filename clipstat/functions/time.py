@@ -10,6 +10,10 @@ SECONDS_PER_DAY = 86400
 # Largest epoch second a timestamp can hold (microseconds in a signed long).
 MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
+# Seconds up to the last day a date can hold (days in a signed int), less the
+# two days that a time-zone offset could add.
+MAX_DAY_SECONDS = (2**31 - 3) * SECONDS_PER_DAY
+
 
 def publish_time(epoch_seconds: Column) -> Column:
     """The instant ``epoch_seconds`` after 1970-01-01 00:00:00 UTC.
@@ -30,10 +34,10 @@ def publish_day(epoch_seconds: Column, offset_hours: int = 0) -> Column:
     Pure integer arithmetic: shift by the offset, floor-divide by the day
     length (``pmod`` keeps negative epochs on the right day) and turn the
     day number into a date.  No time-zone rules are consulted, so the result
-    is the same in every session.  Seconds beyond what a timestamp can hold
-    give null, like ``publish_time``.
+    is the same in every session.  Every day that a date can hold is covered,
+    also those beyond the range of timestamps.
     """
-    fits = F.abs(epoch_seconds) <= F.lit(MAX_EPOCH_SECONDS)
+    fits = epoch_seconds.between(-MAX_DAY_SECONDS, MAX_DAY_SECONDS)
     shifted = F.when(fits, epoch_seconds) + F.lit(offset_hours * 3600)
     whole_days = (shifted - F.pmod(shifted, F.lit(SECONDS_PER_DAY))) / F.lit(
         SECONDS_PER_DAY

@@ -8,10 +8,10 @@ and task; with very many creators that is most of the table.  Here:
    its size is fixed by ``depth x width`` (2 MiB by default), whatever the
    data, so it is broadcast safely.  A name's
    sketch estimate (the minimum over its cells) is never below its true
-   total, since views are not negative.
-2. The ``probe`` names with the largest estimates get exact totals; the
-   ``k``-th largest of those totals is a lower bound of the true ``k``-th
-   largest total.
+   total, since negative views count as zero in the sketch.
+2. The names in the ``probe`` largest cells of the first row get exact
+   totals; the ``k``-th largest of those totals is a lower bound of the true
+   ``k``-th largest total.  With fewer totals there is no bound.
 3. Only rows of names whose estimate reaches that bound are aggregated
    exactly.  Every name of the true top ``k`` passes, so the result is the
    exact top ``k``, and the shuffle carries only candidate rows.
@@ -46,7 +46,7 @@ def sketch_top(
     """``(key, approx_total_views, rank)`` of the ``k`` names with most views."""
     probe = 2 * k if probe is None else probe
     rows = df.select(F.col(key).alias("name"), F.col(value).cast("bigint").alias("value"))
-    weight = F.coalesce(F.col("value"), F.lit(0))
+    weight = F.greatest(F.coalesce(F.col("value"), F.lit(0)), F.lit(0))
     cells = F.array(*[F.struct(F.lit(r).alias("row"), _cell(F.col("name"), r, width).alias("cell")) for r in range(depth)])
     sketch = (
         rows.select(weight.alias("w"), F.inline(cells))
@@ -67,23 +67,15 @@ def sketch_top(
             F.collect_list(F.struct("slot", F.coalesce("total", F.lit(0)).alias("total")))
         ).alias("_cells")
     ).select(F.transform("_cells", lambda c: c["total"]).alias("_sketch"))
-    estimated = rows.crossJoin(F.broadcast(dense)).select(
-        "name", "value", F.least(*estimate_parts).alias("estimate")
+    largest = F.expr(f"sort_array(slice(_sketch, 1, {width}), false)[{min(probe, width) - 1}]")
+    estimated = rows.crossJoin(F.broadcast(dense.withColumn("_probe", largest))).select(
+        "name", "value", F.least(*estimate_parts).alias("estimate"), (estimate_parts[0] >= F.col("_probe")).alias("probed")
     )
-    # Exact totals of the names with the largest estimates give the bound.
-    names = estimated.groupBy("name").agg(F.max("estimate").alias("estimate"))
-    probed = names.orderBy(F.desc("estimate"), F.asc_nulls_last("name")).limit(probe)
-    probed_totals = (
-        estimated.join(F.broadcast(probed.select("name")), estimated["name"].eqNullSafe(probed["name"]), "left_semi")
-        .groupBy("name")
-        .agg(F.sum("value").alias("total"))
-    )
-    bound = probed_totals.agg(
-        F.when(F.count(F.lit(1)) >= k, F.element_at(F.sort_array(F.collect_list(F.coalesce("total", F.lit(-1))), False), k))
-        .otherwise(F.lit(-1))
-        .alias("bound")
-    )
-    candidates = estimated.crossJoin(F.broadcast(bound)).where(F.col("estimate") >= F.col("bound"))
+    # Exact totals of the names in the largest cells give the bound.
+    probed_totals = estimated.where("probed").groupBy("name").agg(F.sum("value").alias("total")).where("total is not null")
+    best = probed_totals.orderBy(F.desc("total")).limit(k)
+    bound = best.agg(F.when(F.count(F.lit(1)) >= k, F.min("total")).alias("bound"))
+    candidates = estimated.crossJoin(F.broadcast(bound)).where("bound is null or estimate >= bound")
     totals = candidates.groupBy("name").agg(F.sum("value").cast("bigint").alias("approx_total_views"))
     order = [F.desc_nulls_last("approx_total_views"), F.asc_nulls_last("name")]
     top = totals.orderBy(*order).limit(k)

@@ -138,31 +138,15 @@ def exact_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Rows loaded more than once with identical values, with their copies.
 
     Two rows are the same when every column is equal, a null equal to a
-    null, text compared exactly.  Shuffling whole rows (long descriptions
-    included) to compare them is the expensive part, so it is done for
-    candidates only:
-
-    1. rows are counted per ``(aid, insert_time, two 64-bit row hashes)``,
-       which shuffles a few narrow columns;
-    2. rows whose key occurs more than once are kept with a semi join
-       (adaptive execution broadcasts the candidate keys when they are few);
-    3. the candidates are grouped on every column, which decides exactly.
-
-    Hash collisions can only add candidates, never lose a duplicate.
+    null, text compared exactly.  Whole rows (long descriptions included)
+    stay where they are read: one scan counts the rows per video, load time
+    and 256-bit digest of all columns, written so that no two different rows
+    read the same.  Copies combine before the shuffle, however many there are.
     """
     columns = VIDEO_COLUMN_NAMES if columns is None else columns
-    cols = [F.col(c) for c in columns]
-    keys = ["aid", "insert_time", "_h1", "_h2"]
-    hashed = df.select(*columns, F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2"))
-    candidates = (
-        hashed.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*keys)
-    )
-    repeated = hashed.join(candidates, [hashed[k].eqNullSafe(candidates[k]) for k in keys], "left_semi")
+    row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     return (
-        repeated.groupBy(*columns)
+        df.groupBy("aid", "insert_time", F.sha2(row, 256).alias("_digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("aid", "insert_time", "copies")

@@ -26,7 +26,8 @@ from clipstat.plans.analysis import prepare, query_view
 from clipstat.session import job_folder
 from clipstat.sources.loader import utc_timestamp
 from clipstat.sources.sink import write_report
-from clipstat.sources.tables import table_path
+from clipstat.schema import VIDEO_SCHEMA
+from clipstat.sources.tables import conform, read_stored_videos, table_path
 from clipstat.streaming import jobs as streams
 from clipstat.streaming.core import stream_folder
 from clipstat.sources import sqldump
@@ -239,15 +240,15 @@ def video_tname_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.schema_violations(read_videos(spark, folder))
+    return quality.schema_violations(read_stored_videos(spark, folder))
 
 
 def schema_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.schema_valid_rows(read_videos(spark, folder))
+    return conform(quality.schema_valid_rows(read_stored_videos(spark, folder)), VIDEO_SCHEMA)
 
 
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.violation_counts(read_videos(spark, folder))
+    return quality.violation_counts(read_stored_videos(spark, folder))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,7 +81,8 @@ def read_back_counts(
     for name, path in paths.items():
         reader = spark.read.format(fmt)
         if fmt == "csv":
-            reader = reader.option("header", "true")
+            # A quoted value may hold line breaks.
+            reader = reader.option("header", "true").option("multiLine", "true")
         if schemas and name in schemas:
             reader = reader.schema(schemas[name])
         counted = reader.load(path).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -46,13 +46,14 @@ DUMP_TABLES: dict[str, list[tuple[str, T.DataType, str]]] = {
 
 QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 TUPLE_BODY = r"(?:" + QUOTED + r"|[^'()]++)*+"
+TARGET_RE = r"^INSERT INTO `([^`]+)`"
 HEADER_RE = r"(?s)^INSERT INTO `([^`]+)`\s*+(?:\(([^)]*+)\)\s*+)?VALUES\s*+"
-TUPLE_RE = r"(?s)\G(?:^|,)\((" + TUPLE_BODY + r")\)"
+TUPLE_RE = r"(?s)\G(?:^|\s*+,)\s*+\(" + TUPLE_BODY + r"\)"
 FIELD_RE = r"(?s)\G(?:^|,)\s*+(?:" + QUOTED + r"|[^,']*+)\s*+"
 ESCAPE_TOKEN_RE = r"(?s)\\.|''|[^\\']++"
 STATEMENT_END_RE = r"^\s*;\s*$"
-INTEGER_RE = r"^-?[0-9]+$"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_RE = r"^-?[0-9]+\z"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss Z"
 
 # Characters that a backslash escape stands for; any other escaped
@@ -103,17 +104,18 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
         wanted = wanted | p
     text = F.regexp_replace(F.col("line"), r"\r$", "")
     parsed = (
-        _spread(lines.where(wanted), lines)
+        _spread(lines.where(wanted))
         .select("file_name", "line_no", text.alias("text"))
         .select(
             "file_name",
             "line_no",
             "text",
             F.regexp_extract("text", HEADER_RE, 0).alias("header"),
-            F.regexp_extract("text", HEADER_RE, 1).alias("table_name"),
+            F.regexp_extract("text", TARGET_RE, 1).alias("table_name"),
             F.regexp_extract("text", HEADER_RE, 2).alias("column_list"),
         )
-        .where((F.col("header") != "") & F.col("table_name").isin(tables))
+        # A line cut off before VALUES has no header; all of it is the tail.
+        .where(F.col("table_name").isin(tables))
         .select(
             "file_name",
             "line_no",
@@ -122,15 +124,16 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
             F.col("text").substr(F.length("header") + 1, F.length("text")).alias("rest"),
         )
     )
-    # The tuples are matched once; as each starts where the previous ended,
-    # their lengths give the text they cover and hence the tail after them.
+    # The tuples are matched once, with the comma and white space before each;
+    # as each match starts where the previous one ended, their lengths give the
+    # text they cover and hence the tail after them.
     found = parsed.select(
         "file_name",
         "line_no",
         "table_name",
         "column_list",
         "rest",
-        F.expr(f"regexp_extract_all(rest, {sql_literal(TUPLE_RE)}, 1)").alias("tuples"),
+        F.expr(f"regexp_extract_all(rest, {sql_literal(TUPLE_RE)}, 0)").alias("tuples"),
     ).select(
         "file_name",
         "line_no",
@@ -138,13 +141,13 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
         "column_list",
         "tuples",
         F.expr(
-            "substr(rest, aggregate(tuples, 0, (acc, b) -> acc + length(b) + 2)"
-            " + greatest(size(tuples) - 1, 0) + 1)"
+            "substr(rest, aggregate(tuples, 0, (acc, b) -> acc + length(b)) + 1)"
         ).alias("tail"),
     )
     entries = (
         "transform(tuples, (body, i) -> named_struct("
-        "'tuple_no', CAST(i + 1 AS INT), 'body', body, 'truncated', false))"
+        "'tuple_no', CAST(i + 1 AS INT), 'body', "
+        "substr(body, instr(body, '(') + 1, length(body) - instr(body, '(') - 1), 'truncated', false))"
     )
     cut = (
         "array(named_struct('tuple_no', CAST(size(tuples) + 1 AS INT), "
@@ -164,19 +167,13 @@ def _line_tuples(lines: DataFrame, tables: list[str]) -> DataFrame:
     return tuples_df
 
 
-def _spread(wanted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Spread INSERT lines over the cluster when they come in few splits.
+def _spread(wanted: DataFrame) -> DataFrame:
+    """Deal INSERT lines evenly over the session's shuffle partitions.
 
-    Parsing costs far more than reading.  A large input arrives in many
-    splits and is parsed where it is read; a small one (a single Parquet
-    row group, say) would leave all but one core idle, so its INSERT lines
-    are dealt round-robin to every core first.  The check uses the planned
-    number of input splits, so it adds no job.
+    Parsing costs far more than reading and moving a line, and dumps often
+    come in few splits or with all INSERT lines together.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return wanted
-    return wanted.repartition(cores)
+    return wanted.repartition(int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _convert_sql(i: int, dtype: T.DataType) -> str:

@@ -18,14 +18,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the declared types.
 
     A cast is only added where the stored type differs, so a matching file
-    keeps a plain column reference and its pruning and pushdown.
+    keeps a plain column reference and its pruning and pushdown.  A missing
+    column is an error: nulls in its place would pass for data.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
+    missing = [name for name in schema.fieldNames() if name not in stored]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
     cols = []
     for field in schema.fields:
-        if field.name not in stored:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif stored[field.name] != field.dataType:
+        if stored[field.name] != field.dataType:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.col(field.name))
@@ -37,6 +39,12 @@ def read_videos(spark: SparkSession, folder: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(folder, "weekly_videos")), VIDEO_SCHEMA)
 
 
+def read_stored_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``weekly_videos`` table in the types of its files, for checks before any cast."""
+    stored = spark.read.parquet(table_path(folder, "weekly_videos"))
+    return stored.select(*VIDEO_SCHEMA.fieldNames())
+
+
 def read_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ``video_categories`` catalogue of a folder."""
     return conform(

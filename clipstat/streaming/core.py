@@ -13,14 +13,13 @@ current value.
 from __future__ import annotations
 
 import hashlib
-import os
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clipstat import __version__
 from clipstat.session import job_folder
 
 BATCH_COLUMN = "batch_id"
@@ -32,13 +31,16 @@ def stream_files(
     """A stream of the Parquet files at ``path`` (a folder, or one file).
 
     A single file is streamed through its folder with a name filter, since
-    file streams watch folders.
+    file streams watch folders.  The store that holds the path says which of
+    the two it is.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(place).isFile():
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -46,11 +48,11 @@ def stream_files(
 def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     """Output and checkpoint place of ``job`` reading ``source``.
 
-    Keyed by the source path and the library version, so running the job
-    again on the same source resumes its checkpoint, while another source,
-    or a release whose outputs may differ, starts its own state.
+    Keyed by the source path alone, so running the job again on the same
+    source, in a later session or with a later release, resumes its
+    checkpoint, while another source has its own state.
     """
-    key = hashlib.sha1(f"{__version__}|{source}".encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return job_folder(spark, "streams", job, key)
 
 

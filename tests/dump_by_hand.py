@@ -123,6 +123,8 @@ def parse_lines(lines, table: str, columns: list[tuple[str, str]]):
     for file_name, line_no, line in lines:
         text = line[:-1] if line.endswith("\r") else line
         m = HEADER.match(text)
+        if not m and text.startswith(f"INSERT INTO `{table}`"):  # cut off before VALUES
+            rejects.append((table, file_name, line_no, 1, "truncated"))
         if not m or m.group(1) != table or not text.startswith(f"INSERT INTO `{table}`"):
             continue
         listed = names if not (m.group(2) or "").strip() else [c.strip().strip("`") for c in m.group(2).split(",")]

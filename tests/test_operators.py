@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clipstat.functions import one_decimal, publish_day, wan_label
 from clipstat.operators import distribution, engagement, quality, summary, trend
+from clipstat.operators.approx import sketch_top
+from clipstat.plans import jobs
 from clipstat.sources.tables import read_videos
 from tests.conftest import data_dir
 from tests.fixtures import edge_videos, video_frame
@@ -348,3 +350,35 @@ def test_video_name_collisions_count_rows(spark):
     )
     got = {r["name"]: (tuple(r["names"]), r["row_count"]) for r in quality.colliding_video_names(v).collect()}
     assert got == {"Anime Talk": (("Anime Talk", "Animé Talk", "anime talk"), 4)}
+
+
+def test_publish_day_of_far_years(spark):
+    days = spark.createDataFrame([(10**13,), (-(10**13),), (10**15,)], "s long").select(publish_day(F.col("s")).cast("string").alias("d"))
+    assert [r.d for r in days.collect()] == ["+318857-05-20", "-314918-08-13", None]
+
+
+def test_out_of_range_integers_are_reported_before_any_cast(spark, scratch):
+    stored = edge_videos(spark).withColumn("like_count", F.when(F.col("aid") == 1, 3_000_000_000).otherwise(1).cast("long"))
+    stored.write.parquet(f"{scratch}/weekly_videos.parquet")
+    broken = stored.where("aid = 1").count()
+    assert broken > 0
+    counts = {r.reason: r.row_count for r in jobs.violation_counts(spark, scratch).collect()}
+    assert counts["like_count_out_of_range"] == broken
+    valid = jobs.schema_valid_rows(spark, scratch)
+    assert dict(valid.dtypes)["like_count"] == "int"
+    assert valid.where("aid = 1").count() == 0
+    assert valid.count() + jobs.schema_violations(spark, scratch).count() == stored.count()
+
+
+def test_a_missing_column_is_an_error(spark, scratch):
+    edge_videos(spark).drop("view_count").write.parquet(f"{scratch}/weekly_videos.parquet")
+    with pytest.raises(ValueError, match="view_count"):
+        read_videos(spark, scratch)
+
+
+def test_sketch_top_keeps_names_with_negative_totals(spark):
+    df = spark.createDataFrame([("a", 7), ("b", -5), ("b", -1), ("c", None)], "owner_name string, view_count long")
+    found = [tuple(r) for r in sketch_top(df).collect()]
+    assert found == [("a", 7, 1), ("b", -6, 2), ("c", None, 3)]
+    many = spark.createDataFrame([(f"n{i}", i - 20) for i in range(40)], "owner_name string, view_count long")
+    assert [r.owner_name for r in sketch_top(many, k=30, width=16).collect()] == [f"n{i}" for i in range(39, 9, -1)]

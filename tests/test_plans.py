@@ -54,10 +54,10 @@ def test_broadcasts_are_bounded_rows(spark):
     assert "SortMergeJoin" not in text
 
 
-def test_duplicates_compare_whole_rows_only_after_a_narrow_pass(spark):
+def test_duplicates_take_one_narrow_shuffle_and_no_join(spark):
     from clipstat.operators import quality
 
     v = read_videos(spark, data_dir("sf0.001"))
     text = plan(quality.exact_duplicates(v))
-    assert "LeftSemi" in text
-    assert "xxhash64" in text
+    assert "Join" not in text
+    assert text.count("Exchange hashpartitioning") == 1 and "sha2" in text

@@ -201,3 +201,19 @@ def test_default_fill_only_fills_omitted_load_times(spark):
         .collect()
     }
     assert got == {3: int(moment.timestamp()), 1: None, 2: 1704448800}
+
+
+def test_lines_cut_before_values_white_space_and_trailing_newlines(spark):
+    # Made-up damaged and hand-edited dump lines.
+    lines = lines_frame(spark, [
+        "INSERT INTO `t` (id, a",
+        "INSERT INTO `t` VALUES (1,'a','b','c') , ( 2,'d','e','f'),",
+        "INSERT INTO `t` VALUES ('12\\n','a','b','c');",
+        "INSERT INTO `t` VALUES (3,'g','h','i'), (4,'j','k','l') ;",
+    ])
+    parsed = sqldump.parse_table(lines, "t", SMALL)
+    found = {(r.line_no, r.tuple_no): (r.reason, r.id) for r in parsed.collect()}
+    assert found[1, 1][0] == "truncated"
+    assert found[2, 1] == (None, 1) and found[2, 2] == (None, 2) and found[2, 3][0] == "truncated"
+    assert found[3, 1][0] == "bad_value"
+    assert found[4, 1] == (None, 3) and found[4, 2] == (None, 4) and len(found) == 7
