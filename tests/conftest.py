@@ -26,14 +26,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Written state outlives a session, so every run takes a fresh folder.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clipstat-ck-"))
     )
     session = builder.getOrCreate()
-    # A fresh folder for this run's outputs, inside the configured shared
-    # folder when the session names one.
-    shared = session.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        os.makedirs(shared, exist_ok=True)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clipstat-ck-", dir=shared))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
