@@ -127,7 +127,8 @@ def mixed_pieces(
         .withColumn("low", F.expr(f"greatest(start, block * {block})"))
         .withColumn("high", F.expr(f"least(start + size, (block + 1) * {block})"))
     )
-    drawn = pieces.join(draw_slots(plan, block, shards, seed), ["id", "block"], "left")
+    slots = space.save(draw_slots(plan, block, shards, seed))  # written, so that the join knows their size
+    drawn = pieces.join(slots, ["id", "block"], "left")
     taken = F.expr(f"if(used is null, 0L, greatest(0L, least(high, block * {block} + used) - low))")
     return drawn.select(
         *(F.col(f"c_{i}").alias(c) for i, c in enumerate(carry)), "size", "source_size", "target",
