@@ -28,6 +28,7 @@ EVIDENCE = 200  # triples after which more text adds no more certainty
 PRIOR_WEIGHT = 20.0  # documents of the wider group that a host's own are weighed against
 CONFIDENCE = 0.5
 
+_LETTER = r"[A-Za-z\x{80}-\x{10FFFF}]"
 _LETTERS = np.full(256, 32, np.uint32)
 for _code in [*range(ord("a"), ord("z") + 1), *range(128, 256)]:
     _LETTERS[_code] = _code
@@ -126,7 +127,8 @@ def identify(
     ("en-GB" counts as "en", others as undeclared).  ``host`` may be null; its
     suffix is what follows the last dot.  A document is accepted when its best
     language isn't ``UNKNOWN`` and reaches ``confidence``; null texts and
-    texts without letters are never accepted.  One row per input row; repeated
+    texts without letters are never accepted.  Where there are too few letters
+    to weigh, the declared language and the host decide.  One row per input row; repeated
     rows get equal results.
     """
     space = Workspace(documents.sparkSession, "languages")
@@ -136,7 +138,8 @@ def identify(
     source = documents.select(
         F.col(number).alias("number"), row_key(number, text).alias("_row"), F.col(declared).alias("declared"),
         F.when(tag.isin(*languages), tag).otherwise("").alias("tag"), F.col(host).alias("host"),
-        F.regexp_extract(F.coalesce(F.col(host), F.lit("")), r"\.([^.]+)$", 1).alias("suffix"), F.col(text).alias("text"),
+        F.regexp_extract(F.coalesce(F.col(host), F.lit("")), r"\.([^.]+)$", 1).alias("suffix"),
+        (~F.coalesce(F.col(text).rlike(_LETTER), F.lit(False))).alias("blank"), F.col(text).alias("text"),
     )
     weighed = space.save(_with_likelihoods(source, "text", model))
     logs = [F.col("letters")[i] for i in range(len(classes))]
@@ -173,7 +176,7 @@ def identify(
     fused = weighed.join(priors, weighed.host.eqNullSafe(priors.of)).withColumn("told", tags[F.col("tag")])
     total = [F.col("letters")[i] + F.col("prior")[i] + F.col("told")[i] for i in range(len(classes))]
     best = F.array_max(F.array(*(F.struct(s.alias("p"), F.lit(c).alias("c")) for s, c in zip(_shares(total), classes, strict=True))))
-    fused = fused.withColumn("best", best).withColumn("blank", F.col("letters")[0] == 0)
+    fused = fused.withColumn("best", best)
     language = F.when(F.col("blank"), UNKNOWN).otherwise(F.col("best.c"))
     return fused.select(
         F.col("number").alias(number), "_row", "declared", "host", language.alias("language"),

@@ -139,11 +139,11 @@ def test_declared_language_and_host_decide_short_texts(spark):
     # Invented pages: long ones teach the letters, the word "info" fits either language.
     rows = [(i, f"{words[t]} " * 9, t, f"{t}.example.{t}") for i, t in enumerate(["en", "de"] * 40)]
     rows += [(100, "info", "de", "de.example.de"), (101, "info", "en", "en.example.en"), (102, "info", None, "new.example.de")]
-    rows += [(103, None, None, None), (104, "12 %%", "en", "en.example.en"), (105, words["de"] * 3, "en", "en.example.en")]
+    rows += [(103, None, None, None), (104, "12 %%", "en", "en.example.en"), (105, words["de"] * 3, "en", "en.example.en"), (106, "A.", "en", "en.example.en")]
     pages = spark.createDataFrame(rows, "doc_id long, text string, lang string, host string").withColumn("tag", F.lit(1))
     found = {r.doc_id: r for r in languages.identify(pages, "doc_id", "text", "lang", "host", ("de", "en")).collect()}
     assert len(found) == len(rows)
-    assert [found[i].language for i in (100, 101, 102, 105)] == ["de", "en", "de", "de"]
+    assert [found[i].language for i in (100, 101, 102, 105, 106)] == ["de", "en", "de", "de", "en"]
     assert not found[103].accepted and not found[104].accepted
 
 
