@@ -52,3 +52,32 @@ def engagement_points(df: DataFrame, metrics=ENGAGEMENT_METRICS) -> DataFrame:
             F.log10("value").alias("log_value"),
         )
     )
+
+
+def engagement_correlation(df: DataFrame) -> DataFrame:
+    """How closely and steeply each kind of engagement follows views.
+
+    For the points of each metric, over all videos (scope ``all``) and per
+    category (scope ``category``, the null name included): Pearson's
+    coefficient and the least-squares line of ``log_value`` on ``log_views``.
+    Null where they are undefined: without spread in the views, or for the
+    coefficient in the values.
+    """
+    spread_x = F.min("log_views") < F.max("log_views")
+    spread_y = F.min("log_value") < F.max("log_value")
+    overall = F.grouping("tname") == 1
+    line = (F.col("log_value"), F.col("log_views"))
+    # Divided here, as corr() fails on a group without spread.
+    spread = F.stddev_pop("log_views") * F.stddev_pop("log_value")
+    return (
+        engagement_points(df)
+        .groupingSets([["metric", "tname"], ["metric"]], "metric", "tname")
+        .agg(
+            F.when(overall, "all").otherwise("category").alias("scope"),
+            F.count(F.lit(1)).alias("point_count"),
+            F.when(spread_x & spread_y, F.covar_pop(*line) / spread).alias("correlation"),
+            F.when(spread_x & ~spread_y, 0.0).when(spread_x, F.regr_slope(*line)).alias("slope"),
+            F.when(spread_x & ~spread_y, F.min("log_value")).when(spread_x, F.regr_intercept(*line)).alias("intercept"),
+        )
+        .select("metric", "scope", "tname", "point_count", "correlation", "slope", "intercept")
+    )

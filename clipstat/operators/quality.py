@@ -35,6 +35,25 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def key_breaks(df: DataFrame, key: str, table: str) -> DataFrame:
+    """Ids that break a table's primary key: repeated ones and the null id.
+
+    Per id, the rows that hold it and how many of them differ in any column
+    (nulls equal, text exact); one distinct row means mere repeats.  Rows are
+    compared by a 256-bit digest, so whole rows stay where they are.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    digest = F.sha2(F.to_json(F.struct(*df.columns), options), 256)
+    return (
+        df.groupBy(F.col(key).cast("bigint").alias("id"), digest.alias("_digest"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("id")
+        .agg(F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where("row_count > 1 OR id IS NULL")
+        .select(F.lit(table).alias("table_name"), "id", "row_count", "distinct_rows")
+    )
+
+
 def _collision_classes(counted: DataFrame, name: str, extra: list[Column]) -> DataFrame:
     """Group distinct names by their folded form; keep classes of 2+ names."""
     folded = counted.withColumn("_folded", fold_name(F.col(name)))

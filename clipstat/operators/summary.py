@@ -81,14 +81,14 @@ def category_summary(df: DataFrame, key: str = "tname") -> DataFrame:
     )
 
 
-def daily_stats(df: DataFrame, offset_hours: int = 0) -> DataFrame:
+def daily_stats(df: DataFrame, zone: int | str = 0) -> DataFrame:
     """Per publish day: summed views and likes, and the number of rows.
 
-    Days are calendar dates at a fixed UTC offset.  A null publish time is
+    Days are calendar dates in ``zone`` (see ``publish_day``).  A null publish time is
     its own (null) day; sums are null when every value is null.  Views are
     the lifetime views of the videos published that day.
     """
-    day = publish_day(F.col("pubdate"), offset_hours).alias("pubdate_day")
+    day = publish_day(F.col("pubdate"), zone).alias("pubdate_day")
     return df.groupBy(day).agg(
         F.sum("view_count").cast("bigint").alias("view_count"),
         F.sum("like_count").cast("bigint").alias("like_count"),

@@ -49,9 +49,9 @@ def index_series(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(df: DataFrame, offset_hours: int = 0) -> DataFrame:
+def daily_series(df: DataFrame, zone: int | str = 0) -> DataFrame:
     """The positional daily series of a video table."""
-    return index_series(daily_stats(df, offset_hours))
+    return index_series(daily_stats(df, zone))
 
 
 def poly_features(series: DataFrame) -> DataFrame:
@@ -178,3 +178,44 @@ def forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
         predicted.alias("predicted_views"),
         wan_label(predicted).alias("predicted_views_label"),
     )
+
+
+def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The forecasts that past days would have given, beside the real views.
+
+    Every day from the third on is taken as the last one known: the quadratic
+    is fitted to the days up to it and extended by 1 to ``horizon`` days.  One
+    row per forecast day that the series holds, matched by date.  The fits
+    come from running sums of ``y``, ``x*y`` and ``x*x*y``, which are exact
+    decimals, so there is one pass over the days instead of a fit for each.
+    """
+    so_far = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    x, y = F.col("x").cast("decimal(9,0)"), F.col("view_count").cast("decimal(20,0)")
+    sums = series.select(
+        "pubdate_day",
+        "x",
+        F.sum(y).over(so_far).alias("s0"),
+        F.sum(x * y).over(so_far).alias("s1"),
+        F.sum(x * x * y).over(so_far).alias("s2"),
+    ).where("x >= 2")
+    # Sums of y times the centred first and second polynomial, over 0..x.
+    last = F.col("x").cast("decimal(9,0)")
+    first = (2 * F.col("s1") - last * F.col("s0")).cast("double") / 2
+    second = (6 * F.col("s2") - 6 * last * F.col("s1") + last * (last - 1) * F.col("s0")).cast("double") / 6
+    n = F.col("x").cast("double") + 1
+    u = (n - 1) / 2 + F.col("step")
+    predicted = (
+        F.col("s0").cast("double") / n
+        + first / (n * (n * n - 1) / 12) * u
+        + second / (n * (n * n - 1) * (n * n - 4) / 180) * (u * u - (n * n - 1) / 12)
+    )
+    forecasts = sums.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        F.col("pubdate_day").alias("last_day"),
+        "step",
+        F.date_add("pubdate_day", F.col("step")).alias("forecast_date"),
+        predicted.alias("predicted_views"),
+    )
+    real = series.select(F.col("pubdate_day").alias("forecast_date"), F.col("view_count").alias("actual_views"))
+    return forecasts.join(real, "forecast_date").select(
+        "last_day", "step", "forecast_date", "predicted_views", "actual_views"
+    )

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from clipstat import functions as fn
 from clipstat.operators import approx, distribution, engagement, quality, summary, trend
+from clipstat.operators.catalogue import catalogue_figures
+from clipstat.operators.growth import gains_between_loads
 from clipstat.operators.upsert import latest_per_key
-from clipstat.plans import loads, report
+from clipstat.plans import loads, report, weekly
 from clipstat.plans.analysis import prepare, query_view
 from clipstat.session import job_folder
 from clipstat.sources.loader import utc_timestamp
-from clipstat.sources.sink import write_report
 from clipstat.schema import VIDEO_SCHEMA
 from clipstat.sources.tables import conform, read_stored_videos, table_path
 from clipstat.streaming import jobs as streams
@@ -305,26 +306,78 @@ def dump_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_load(spark: SparkSession, folder: str) -> DataFrame:
-    location = job_folder(spark, "tables", "weekly_videos")
-    return loads.load_video_table(
-        spark, read_videos(spark, folder), "clipstat_weekly_videos", location
-    )
+    root = job_folder(spark, "databases")
+    return loads.load_video_table(spark, read_videos(spark, folder), "clipstat.weekly_videos", root)
 
 
 def category_table_load(spark: SparkSession, folder: str) -> DataFrame:
-    location = job_folder(spark, "tables", "video_categories")
+    root = job_folder(spark, "databases")
     return loads.load_category_table(
-        spark, read_categories(spark, folder), "clipstat_video_categories", location
+        spark, read_categories(spark, folder), "clipstat.video_categories", root
     )
 
 
+def dump_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_folder(spark, "dump_keys")
+    loads.dump_to_tables(spark, read_dump_lines(spark, folder), out, DEFAULT_LOAD_TIME)
+    return spark.read.parquet(f"{out}/{loads.KEY_VIOLATIONS}")
+
+
+def weekly_dump_merge(spark: SparkSession, folder: str) -> DataFrame:
+    target = stream_folder(spark, "weekly_merge", table_path(folder, "weekly_dumps"))
+    lines = read_dump_lines(spark, folder, "weekly_dumps")
+    return weekly.load_weekly_dumps(spark, lines, target, DEFAULT_LOAD_TIME)
+
+
+def dump_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = stream_folder(spark, "dump_report", table_path(folder, "weekly_dumps"))
+    lines = read_dump_lines(spark, folder, "weekly_dumps")
+    return weekly.report_on_dumps(spark, lines, out, DEFAULT_LOAD_TIME)
+
+
 def full_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.run_report(spark, read_videos(spark, folder), job_folder(spark, "report"))
 
 
+def full_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_folder(spark, "report_tables")
+    report.run_report(spark, read_videos(spark, folder), out)
+    return report.read_report(spark, out)
+
+
+def full_report_options(
+    spark: SparkSession,
+    folder: str,
+    time_zone: str = "Australia/Adelaide",
+    drop_null_keys: bool = True,
+) -> DataFrame:
+    out = job_folder(spark, "report_options")
+    videos, names = read_videos(spark, folder), report.GROUPED_TABLES
+    report.run_report(spark, videos, out, time_zone, drop_null_keys, names)
+    return report.read_report(spark, out, names, report.GROUPED_COLUMNS)
+
+
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
-    tables = report.build_report(read_videos(spark, folder).select(*report.REPORT_COLUMNS))
-    return write_report(spark, tables, job_folder(spark, "report_files"), "parquet")
+    return report.export_report(spark, read_videos(spark, folder), job_folder(spark, "report_files"))
+
+
+# Trends behind the charts.
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return trend.backtest(trend.daily_series(read_videos(spark, folder)))
+
+
+def video_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return gains_between_loads(read_videos(spark, folder))
+
+
+def engagement_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.engagement_correlation(read_videos(spark, folder))
+
+
+def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue_figures(read_videos(spark, folder), read_categories(spark, folder))
 
 
 # Continuous jobs, drained once.

@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipstat.operators import quality
 from clipstat.schema import CATEGORY_COLUMNS, VIDEO_COLUMN_NAMES, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipstat.sources import sqldump
 from clipstat.sources.loader import (
@@ -20,6 +21,8 @@ from clipstat.sources.loader import (
     write_tables,
 )
 
+KEY_VIOLATIONS = "key_violations"
+
 
 def dump_to_tables(
     spark: SparkSession, lines: DataFrame, folder: str, load_time: datetime | None = None
@@ -29,7 +32,8 @@ def dump_to_tables(
     Video rows are the accepted tuples with omitted ``insert_time`` set to
     the load time; categories are the distinct accepted pairs; rejects list
     every refused tuple of both tables.  Rows with a repeated ``aid`` are
-    all written.  Each table's folder under ``folder`` is replaced, so a
+    all written, and ``key_violations``, written beside the tables, reports
+    them (see ``quality.key_breaks``).  Each table's folder under ``folder`` is replaced, so a
     second run, or one after a stop, leaves the same tables.  The parsed
     tuples are persisted so the text is parsed once for the three writes.
     Returns ``(table_name, row_count)`` read back from the written folders.
@@ -52,34 +56,34 @@ def dump_to_tables(
                 sqldump.rejects_of(categories, sqldump.CATEGORY_TABLE)
             ),
         }
-        paths = write_tables(tables, folder)
+        breaks = quality.key_breaks(tables["weekly_videos"], "aid", "weekly_videos").unionByName(
+            quality.key_breaks(tables["video_categories"], "tid", "video_categories")
+        )
+        paths = write_tables(tables | {KEY_VIOLATIONS: breaks}, folder)
     finally:
         videos.unpersist()
         categories.unpersist()
-    return read_back_counts(spark, paths)
+    return read_back_counts(spark, {name: paths[name] for name in tables})
 
 
 def incremental_dump_load(
-    spark: SparkSession,
-    lines: DataFrame,
-    target: str,
-    load_time: datetime | None = None,
-    files_per_commit: int = 1,
+    spark: SparkSession, lines: DataFrame, target: str, load_time: datetime | None = None
 ) -> DataFrame:
-    """Append dump files to a video table one file at a time.
+    """Append the dump files that a video table lacks, each whole or not at all.
 
-    Files already recorded in the target's ledger are skipped; each new
-    file's accepted tuples are written under a fresh load id and then
-    recorded, so any sequence of runs, stopped anywhere and restarted, ends
-    with each file loaded exactly once.  Returns, per ``file_name`` of
-    ``lines``, ``video_rows``: the target's rows from that file.
+    Files recorded in the target's ledger are skipped; the accepted tuples of
+    all others are written in one job and then recorded, so any sequence of
+    runs, stopped anywhere and restarted, ends with each file loaded exactly
+    once.  Returns, per ``file_name`` of ``lines``, ``video_rows``: the
+    target's rows from that file.
     """
     moment = utc_timestamp(load_time)
-    files = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
-    rows = sqldump.filled_video_tuples(lines, moment).select(
-        *VIDEO_COLUMN_NAMES, F.col("file_name").alias(SOURCE_COLUMN)
-    )
-    load_files(spark, rows, files, target, files_per_commit)
+
+    def rows(pending: DataFrame) -> DataFrame:
+        found = sqldump.filled_video_tuples(pending, moment)
+        return found.select(*VIDEO_COLUMN_NAMES, F.col("file_name").alias(SOURCE_COLUMN))
+
+    load_files(spark, lines.withColumn(SOURCE_COLUMN, F.col("file_name")), target, rows)
     return loaded_file_counts(spark, lines, target)
 
 
@@ -101,15 +105,14 @@ def incremental_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def load_video_table(
-    spark: SparkSession, videos: DataFrame, name: str, location: str | None = None
+    spark: SparkSession, videos: DataFrame, name: str, root: str | None = None
 ) -> DataFrame:
     """Replace table ``name`` with the video rows; returns it read back."""
-    return replace_table(spark, videos, name, VIDEO_COLUMNS, location)
+    return replace_table(spark, videos, name, VIDEO_COLUMNS, root)
 
 
 def load_category_table(
-    spark: SparkSession, categories: DataFrame, name: str, location: str | None = None
+    spark: SparkSession, categories: DataFrame, name: str, root: str | None = None
 ) -> DataFrame:
     """Replace table ``name`` with the category rows; returns it read back."""
-    return replace_table(spark, categories, name, CATEGORY_COLUMNS, location)
-
+    return replace_table(spark, categories, name, CATEGORY_COLUMNS, root)

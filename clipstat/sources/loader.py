@@ -5,14 +5,15 @@ be run again:
 
 * ``replace_table`` and ``write_tables`` overwrite the target, so a second
   run leaves exactly one copy of the input;
-* ``load_files`` appends each source file's rows under a fresh load id and
-  then records the file in a ledger.  Readers only see loads the ledger
+* ``load_files`` appends the rows of new source files under a fresh load id
+  and then records the files in a ledger.  Readers only see loads the ledger
   names, so a file is in the table whole or not at all, and a restarted run
   skips files already recorded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -30,21 +31,28 @@ def replace_table(
     df: DataFrame,
     name: str,
     columns: list[tuple[str, T.DataType, str]],
-    location: str | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    """Replace the contents of table ``name`` with ``df``.
-
-    The table is created with the declared column types and comments if the
-    catalog does not hold it: managed by default, or over ``location``
-    (which lets a session without a persistent metastore take over the
-    table's folder from an earlier session).  Its rows are then replaced
-    with ``INSERT OVERWRITE``, so a second run, or one after a stop, leaves
-    the input rows once.  Returns the table read back.
+    """Replace the contents of the managed table ``name`` with ``df``.
+
+    A missing table is created with the declared types and comments; an
+    existing one gets today's comments, and must have the declared columns.
+    ``INSERT OVERWRITE`` then replaces its rows, so a second run, or one after
+    a stop, leaves the input rows once.  A missing database is created in a
+    fresh folder under ``root``: a catalog that ends with its session can't
+    take over the folders an earlier session left.  Returns the table read back.
     """
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet{where}")
+        place = f" LOCATION '{root.rstrip('/')}/{run_id()}'" if root else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`{place}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet")
+    held = spark.table(name).schema
+    if [(f.name, f.dataType) for f in held] != [(n, t) for n, t, _ in columns]:
+        raise ValueError(f"table {name} has other columns than declared; drop it first")
+    for field, (column, _, comment) in zip(held, columns):
+        if field.metadata.get("comment", "") != (comment or ""):
+            text = comment.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column}` COMMENT '{text}'")
     schema = T.StructType([T.StructField(n, t, True) for n, t, _ in columns])
     conform(df, schema).write.insertInto(name, overwrite=True)
     return spark.table(name)
@@ -144,31 +152,24 @@ def committed_rows(spark: SparkSession, target: str, schema: T.StructType) -> Da
 
 
 def load_files(
-    spark: SparkSession,
-    rows_by_file: DataFrame,
-    files: list[str],
-    target: str,
-    files_per_commit: int = 1,
-) -> list[str]:
-    """Append each pending file's rows to ``target`` as one unit.
-
-    ``rows_by_file`` holds the rows to load with a ``source_file`` column.
-    Files named in the ledger are skipped.  Each group of
-    ``files_per_commit`` files is written under a new load id and then
-    recorded in the ledger; the ledger entry is the commit.  Returns the
-    files loaded by this call.
+    spark: SparkSession, source: DataFrame, target: str, rows_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the rows of every file of ``source`` that ``target`` lacks.
+
+    ``source`` names each record's file in ``source_file``; ``rows_of`` turns
+    the records of the pending files into rows, ``source_file`` among them.
+    One job writes the rows of all pending files under a new load id; one
+    ledger append then names the files, which is the commit.  The list of
+    pending files is written first, so both steps see the same files.
     """
-    done = {r[SOURCE_COLUMN] for r in loaded_files(spark, target).select(SOURCE_COLUMN).collect()}
-    pending = sorted(f for f in files if f not in done)
-    loaded = []
-    for start in range(0, len(pending), max(1, files_per_commit)):
-        group = pending[start : start + max(1, files_per_commit)]
-        load = run_id()
-        part = rows_by_file.where(F.col(SOURCE_COLUMN).isin(group))
-        part.write.mode("overwrite").parquet(f"{target}/{DATA}/{LOAD_COLUMN}={load}")
-        entries = spark.createDataFrame(
-            [(f, load) for f in group], f"{SOURCE_COLUMN} string, {LOAD_COLUMN} string"
-        )
-        entries.coalesce(1).write.mode("append").json(f"{target}/{LEDGER}")
-        loaded.extend(group)
-    return loaded
+    load = run_id()
+    names = source.select(SOURCE_COLUMN).distinct()
+    listed = f"{target}/pending/{LOAD_COLUMN}={load}"
+    names.join(loaded_files(spark, target), SOURCE_COLUMN, "left_anti").write.parquet(listed)
+    pending = spark.read.schema(f"{SOURCE_COLUMN} string").parquet(listed)
+    if pending.isEmpty():
+        return
+    rows = rows_of(source.join(pending, SOURCE_COLUMN, "left_semi"))
+    rows.write.parquet(f"{target}/{DATA}/{LOAD_COLUMN}={load}")
+    entries = pending.select(SOURCE_COLUMN, F.lit(load).alias(LOAD_COLUMN))
+    entries.coalesce(1).write.mode("append").json(f"{target}/{LEDGER}")

@@ -52,8 +52,8 @@ def read_categories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``dump_lines`` table: one row per text line of a dump file."""
-    return spark.read.parquet(table_path(folder, "dump_lines")).select(
+def read_dump_lines(spark: SparkSession, folder: str, table: str = "dump_lines") -> DataFrame:
+    """A table with one row per text line of a dump file."""
+    return spark.read.parquet(table_path(folder, table)).select(
         "line_id", "file_name", "line_no", "line"
     )

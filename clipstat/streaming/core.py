@@ -1,10 +1,9 @@
 """Building blocks of the continuous jobs.
 
 Sources are file streams (new Parquet files in a folder).  Results are kept
-as an append-only log of per-batch outputs, ``<folder>/batch_id=<n>/``:
-each micro-batch overwrites its own folder, so a batch replayed after a
-restart from the checkpoint replaces its earlier attempt instead of adding
-to it.  The current table is read from the log by keeping, per key, the row
+as a log of per-batch outputs, ``<folder>/slot=<n>/``: each micro-batch
+overwrites its own folder, so a batch replayed after a restart from the
+checkpoint replaces its earlier attempt instead of adding to it.  The current table is read from the log by keeping, per key, the row
 of the latest batch (merge on read); since every logged row of an
 aggregation holds the group's full running value, the latest one is the
 current value.
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from clipstat.session import job_folder
 
 BATCH_COLUMN = "batch_id"
+SLOT_COLUMN = "slot"
 
 
 def stream_files(
@@ -56,20 +56,32 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
     return job_folder(spark, "streams", job, key)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, slots: int | None = None) -> None:
+    """Write one micro-batch's output to its own folder, replacing a replay.
+
+    With ``slots``, batches take turns in that many folders, so a batch also
+    replaces the one ``slots`` batches before it.
+    """
+    slot = batch_id % slots if slots else batch_id
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").parquet(f"{folder}/{SLOT_COLUMN}={slot}")
 
 
-def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Every logged row with its ``batch_id``; empty before the first batch."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+def read_log(
+    spark: SparkSession, folder: str, schema: T.StructType, slot: int | None = None
+) -> DataFrame:
+    """Every logged row (of one slot) with its ``batch_id``; empty before the first batch."""
+    kept = T.StructType([f for f in schema.fields] + [T.StructField(BATCH_COLUMN, T.LongType())])
+    full = T.StructType(kept.fields + [T.StructField(SLOT_COLUMN, T.LongType())])
     try:
-        return spark.read.schema(full).parquet(folder)
+        log = spark.read.schema(full).parquet(folder)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], kept)
         raise
+    if slot is not None:
+        log = log.where(F.col(SLOT_COLUMN) == slot)
+    return log.drop(SLOT_COLUMN)
 
 
 def latest_by_key(log: DataFrame, keys: list[str], upto: int | None = None) -> DataFrame:
@@ -85,13 +97,14 @@ def latest_by_key(log: DataFrame, keys: list[str], upto: int | None = None) -> D
 class KeyedLog:
     """A per-batch log of keyed rows with periodic snapshots.
 
-    ``append`` writes a batch's rows under its batch id; every
-    ``compact_every`` batches the current table is also written as a
-    snapshot under that id.  ``current`` reads the latest snapshot plus the
-    batches after it, so reading stays proportional to the table and the
-    recent batches, not to the whole history.  ``reduce`` turns logged rows
-    (with their ``batch_id``) into the current table; it must give the same
-    result for a snapshot plus later batches as for all batches.
+    ``append`` writes a batch's rows; every ``compact_every`` batches the
+    current table is also written, as a snapshot.  ``current`` reads the
+    latest snapshot plus the batches after it.  Two snapshots and the batches
+    since the older one are kept, which later ones replace, so storage and
+    reading stay proportional to the table and the recent batches.
+    ``reduce`` turns logged rows (with their ``batch_id``) into the current
+    table; it must give the same result for a snapshot plus later batches as
+    for all batches.  With ``compact_every`` 0 every batch is kept.
     """
 
     def __init__(
@@ -110,24 +123,37 @@ class KeyedLog:
         self.compact_every = compact_every
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_batch(rows, self.batches, batch_id)
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            write_batch(self.current(upto=batch_id, before_snapshot=batch_id), self.snapshots, batch_id)
-
-    def current(self, upto: int | None = None, before_snapshot: int | None = None) -> DataFrame:
+        every = self.compact_every
+        write_batch(rows, self.batches, batch_id, 2 * every)
+        if every and batch_id > 0 and batch_id % every == 0:
+            # The snapshot before this one is in the other slot, so that none is read while replaced.
+            table = self._table(batch_id - every, batch_id)
+            number = batch_id // every % 2
+            table.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+                f"{self.snapshots}/{SLOT_COLUMN}={number}"
+            )
+
+    def current(self, upto: int | None = None) -> DataFrame:
         """The table as of batch ``upto`` (all batches when None)."""
+        if not self.compact_every:
+            return self._table(0, upto)
         snaps = read_log(self.spark, self.snapshots, self.schema)
-        limit = upto if before_snapshot is None else before_snapshot - 1
-        if limit is not None:
-            snaps = snaps.where(F.col(BATCH_COLUMN) <= limit)
-        last = snaps.agg(F.max(BATCH_COLUMN)).first()[0]
-        tail = read_log(self.spark, self.batches, self.schema)
         if upto is not None:
-            tail = tail.where(F.col(BATCH_COLUMN) <= upto)
-        if last is None:
-            return self.reduce(tail)
-        base = snaps.where(F.col(BATCH_COLUMN) == last)
-        return self.reduce(base.unionByName(tail.where(F.col(BATCH_COLUMN) > last)))
+            snaps = snaps.where(F.col(BATCH_COLUMN) <= upto)
+        return self._table(snaps.agg(F.max(BATCH_COLUMN)).first()[0] or 0, upto)
+
+    def _table(self, snapshot: int, upto: int | None) -> DataFrame:
+        """The snapshot of batch ``snapshot`` (0: none) with the batches after it."""
+        rows = read_log(self.spark, self.batches, self.schema)
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) <= upto)
+        if snapshot:
+            slot = snapshot // self.compact_every % 2
+            base = read_log(self.spark, self.snapshots, self.schema, slot)
+            rows = base.where(F.col(BATCH_COLUMN) == snapshot).unionByName(
+                rows.where(F.col(BATCH_COLUMN) > snapshot)
+            )
+        return self.reduce(rows)
 
 
 def run_until_caught_up(

@@ -54,8 +54,8 @@ def _running_totals(
     return log.current()
 
 
-def _daily_aggregate(videos: DataFrame, offset_hours: int = 0) -> DataFrame:
-    day = publish_day(F.col("pubdate"), offset_hours).alias("pubdate_day")
+def _daily_aggregate(videos: DataFrame, zone: int | str = 0) -> DataFrame:
+    day = publish_day(F.col("pubdate"), zone).alias("pubdate_day")
     return videos.groupBy(day).agg(
         F.sum("view_count").cast("bigint").alias("view_count"),
         F.sum("like_count").cast("bigint").alias("like_count"),
@@ -130,7 +130,7 @@ def view_forecast_stream(spark: SparkSession, source: str, folder: str, max_file
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
         daily = log.current(upto=batch_id)
-        write_batch(forecast(index_series(daily)), f"{folder}/forecast", batch_id)
+        write_batch(forecast(index_series(daily)), f"{folder}/forecast", batch_id, slots=2)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle)
     schema = T.StructType(

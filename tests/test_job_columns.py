@@ -15,7 +15,18 @@ VIDEO_ROW = (
     "short_link string, rcmd_reason string, insert_time timestamp"
 )
 
+REPORT_ROW = "table_name string, tname string, owner_name string, pubdate_day date, forecast_date date, video_count bigint, rank int, share_pct double, share_label string, avg_view_count double, total_views bigint, view_count bigint, like_count bigint, reply_count int, danmaku_count int, share_count int, aid bigint, metric string, log_views double, log_value double, bin int, bin_start double, bin_end double, grid_index int, x double, density double, scaled_count double, actual_views bigint, fitted_views double, n bigint, r2 double, predicted_views double, predicted_views_label string"
+
 COLUMNS = {
+    "catalogue_report": "tid int, tname string, video_count bigint, total_views bigint, avg_view_count double",
+    "dump_key_violations": "table_name string, id bigint, row_count bigint, distinct_rows bigint",
+    "dump_to_report": REPORT_ROW,
+    "engagement_correlation": "metric string, scope string, tname string, point_count bigint, correlation double, slope double, intercept double",
+    "forecast_backtest": "last_day date, step int, forecast_date date, predicted_views double, actual_views bigint",
+    "full_report_options": "table_name string, tname string, owner_name string, pubdate_day date, forecast_date date, x int, video_count bigint, rank int, share_pct double, share_label string, avg_view_count double, total_views bigint, view_count bigint, like_count bigint, actual_views bigint, fitted_views double, n bigint, r2 double, predicted_views double, predicted_views_label string",
+    "full_report_tables": REPORT_ROW,
+    "video_growth": "aid bigint, load_day date, previous_day date, views_gained bigint, likes_gained bigint, replies_gained bigint, danmaku_gained bigint, shares_gained bigint",
+    "weekly_dump_merge": VIDEO_ROW + ", file_name string",
     "analysis_scan": "aid bigint, title string, tname string, owner_name string, pubdate timestamp, duration int, view_count bigint, danmaku_count int, reply_count int, favorite_count int, coin_count int, share_count int, like_count int, duration_min double",
     "approx_duration_kde": "grid_index int, x double, density double, scaled_count double",
     "approx_top_creators": "owner_name string, approx_total_views bigint, rank int",

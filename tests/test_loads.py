@@ -65,15 +65,16 @@ def test_incremental_load_restarts_without_loss_or_copies(spark, scratch):
 
 def test_table_load_is_repeatable(spark, scratch):
     videos = read_videos(spark, data_dir("odd"))
-    location = os.path.join(scratch, "videos")
     for _ in range(2):
-        loaded = loads.load_video_table(spark, videos, "test_videos", location)
+        loaded = loads.load_video_table(spark, videos, "clipstat_test.videos", scratch)
         assert loaded.count() == videos.count()
     assert loaded.exceptAll(videos).count() == 0 and videos.exceptAll(loaded).count() == 0
-    comments = {f.name: f.metadata.get("comment") for f in spark.table("test_videos").schema.fields}
+    details = {r["col_name"]: r["data_type"] for r in spark.sql("DESCRIBE EXTENDED clipstat_test.videos").collect()}
+    assert details["Type"] == "MANAGED"
+    comments = {f.name: f.metadata.get("comment") for f in spark.table("clipstat_test.videos").schema.fields}
     assert comments["aid"] == "video id"
     cats = read_categories(spark, data_dir("odd"))
-    loaded = loads.load_category_table(spark, cats, "test_categories", os.path.join(scratch, "cats"))
+    loaded = loads.load_category_table(spark, cats, "clipstat_test.categories", scratch)
     assert sorted(loaded.collect()) == sorted(cats.collect())
 
 

@@ -124,7 +124,7 @@ def test_keyed_log_snapshots_do_not_change_the_table(spark, scratch):
         totals = summary.creator_totals(seen)
         compacted.append(totals, batch_id)
         plain.append(totals, batch_id)
-    assert os.path.isdir(os.path.join(scratch, "a", "snapshots", "batch_id=4"))
+    assert os.path.isdir(os.path.join(scratch, "a", "snapshots", "slot=0"))
     expected = summary.creator_totals(videos).toPandas()
     assert_same_rows(compacted.current().toPandas(), expected)
     assert_same_rows(plain.current().toPandas(), expected)
