@@ -3,8 +3,9 @@
 Suffixes compare by their first ``LENGTH`` bytes.  Sampled splitters
 range-partition them by leading token, each partition is sorted, and equal
 neighbours repeat each other, across partition borders too.  Only suffixes
-that can repeat are sorted (see ``repeats``); a token is a fingerprint of half
-a string, 64 bits for the first and 32 for the second.
+that can repeat are sorted (see ``repeats``).  The leading token is a 32-bit
+fingerprint of a string's first half, the second one a 64-bit fingerprint of
+the whole string, so strings that share a half are still told apart by 64 bits.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _contexts(length: int):
 
 
 def _suffixes(length: int):
-    """Leading tokens of the suffixes of every open context."""
+    """Tokens of the suffixes of every open context."""
 
     def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in tb.slices(batches, "text"):
@@ -58,9 +59,9 @@ def _suffixes(length: int):
             size = packed & ((1 << 32) - 1)
             at = tb.ranges((packed >> 32) + offsets[owner], size)
             owner = np.repeat(owner, size)
-            half = at + length // 2
+            lead = (hashed(at, at + length // 2) >> np.uint64(32)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashed(at, half).view(np.int64)), pa.array((hashed(half, at + length) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                [pa.array(lead.view(np.int32)), pa.array(hashed(at, at + length).view(np.int64)),
                  pa.array(batch.column("row").to_numpy()[owner]), pa.array((at - offsets[owner]).astype(np.int32))],
                 names=["t1", "t2", "row", "at"],
             )
@@ -125,11 +126,11 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     space.drop(table)
     listed = found.where("open").groupBy("row").agg(F.collect_list(span("first", "last - first + 1")).alias("spans"))
     suffixes = source.join(listed, "row").select("row", "text", "spans")
-    suffixes = space.save(suffixes.mapInArrow(_suffixes(length), "t1 long, t2 int, row long, at int"))
+    suffixes = space.save(suffixes.mapInArrow(_suffixes(length), "t1 int, t2 long, row long, at int"))
     order = ["t1", "t2", "row", "at"]
     ranked = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     equal = space.save(
-        ranked.mapInArrow(_equal_neighbours, "t1 long, t2 int, row long, at int, equal boolean, edge int")
+        ranked.mapInArrow(_equal_neighbours, "t1 int, t2 long, row long, at int, equal boolean, edge int")
     )
     space.drop(suffixes)
     borders = _across_borders(equal.where("edge > 0").collect())  # two rows for each partition

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clipstat.llm import repeated_passages, repeated_strings
 from clipstat.llm.fm_index import FMIndex
+from clipstat.llm.textbytes import SpanHasher
 from tests.llm.made import SCHEMA, invented
 
 
@@ -49,6 +50,22 @@ def test_kept_bytes_match_a_plain_search(spark, length):
     )
 
 
+def test_strings_that_share_only_their_first_half_stay(spark):
+    # Invented bytes: two different endings whose hashes agree in the upper 32 bits.
+    endings = np.random.default_rng(8).integers(97, 123, (400_000, 100), dtype=np.uint8)
+    begins = np.arange(0, 10_000_000, 100)
+    hashes = np.concatenate([SpanHasher(part.ravel())(begins, begins + 100) for part in np.split(endings, 4)]) >> np.uint64(32)
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order][1:] == hashes[order][:-1])[0]
+    one, two = (endings[i].tobytes().decode() for i in order[same : same + 2])
+    assert one != two
+    draw = random.Random(9)
+    heads = ["".join(draw.choices("abcdefgh", k=100)) for _ in range(40)]
+    rows = [(i, head + end) for i, (head, end) in enumerate((h, e) for h in heads for e in (one, two))]
+    found = repeated_strings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 80 and not any(r.n_removed for r in found)
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_strings.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
