@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.llm.grouped import group_starts, whole_groups
@@ -31,6 +31,12 @@ def _units(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     return table / np.linalg.norm(table, axis=1, keepdims=True)
 
 
+def _is_pivot(vector: str, of: str) -> Column:
+    """Draws about one pivot for each ``CELL`` of a label's ``of`` vectors, ``PIVOTS`` at most."""
+    wanted = F.least(F.lit(PIVOTS), F.ceil(F.col(of) / CELL))
+    return F.pmod(F.xxhash64(vector), F.lit(1 << 40)) / F.lit(float(1 << 40)) < wanted / F.col(of)
+
+
 def linked_vectors(
     vectors: DataFrame, number: str = "vec_id", embedding: str = "embedding", label: str = "label",
     threshold: float = THRESHOLD,
@@ -60,8 +66,7 @@ def linked_vectors(
         .agg(F.count("*").alias("n"), F.min("number").alias("number"), F.any_value("x").alias("x"))
     )
     share = points.groupBy("kind").agg(F.count("*").alias("of"))
-    wanted = F.least(F.lit(PIVOTS), F.ceil(F.col("of") / CELL))
-    drawn = points.join(share, "kind").where(F.pmod(F.xxhash64("v"), F.lit(1 << 40)) * F.col("of") < wanted * (1 << 40))
+    drawn = points.join(share, "kind").where(_is_pivot("v", "of"))
     pivots: dict[int, np.ndarray] = {}
     for row in drawn.select("kind", "x").collect():  # about PIVOTS for each label at most
         unit = np.array(row["x"], float)[None]

@@ -89,6 +89,13 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert embeddings.linked_vectors(frame.limit(0)).count() == 0
 
 
+def test_few_pivots_are_drawn_from_a_very_large_label(spark):
+    vectors = spark.range(200_000).withColumn("of", F.lit(1 << 31))
+    assert vectors.where(embeddings._is_pivot("id", "of")).count() <= 2
+    cells = spark.range(200_000).withColumn("of", F.lit(200_000))
+    assert 20 < cells.where(embeddings._is_pivot("id", "of")).count() < 90  # 49 on average
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(500).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     apart = spark.createDataFrame([(1000, 1001), (1001, 1002), (2000, 2000)], "a long, b long")
