@@ -64,8 +64,8 @@ def _most_frequent(counts: DataFrame, total: str, most: int) -> Column:
 
 
 def _columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of a table of bounded size, the counts in four bytes each."""
-    table = rows.select("key", F.least("n", F.lit((1 << 31) - 1)).cast("int").alias("n")).toArrow()
+    """Keys and counts of a table of bounded size."""
+    table = rows.select("key", "n").toArrow()
     return table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
 
 

@@ -41,6 +41,11 @@ def test_scores_match_plain_counts_and_contexts_help_on_held_out_text(spark, com
     assert sum(r.score for r in found if held[r.doc_id]) > 0.8 * alone  # contexts save a fifth over letters alone
 
 
+def test_counts_of_very_frequent_words_stay_exact(spark):
+    keys, counts = language_model._columns(spark.createDataFrame([(7, 6_400_000_000)], "key long, n long"))
+    assert keys.tolist() == [7] and counts.tolist() == [6_400_000_000]
+
+
 def test_no_documents_give_no_scores(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert language_model.scores(empty, "doc_id", "text", F.lit(True)).count() == 0
