@@ -1,19 +1,20 @@
 """Near-duplicate documents: a multi-index Hamming join over b-bit MinHash signatures.
 
-A signature holds ``POSITIONS`` minima of 16 bits.  Two documents within
-``DISTANCE`` differing positions have, by the pigeonhole principle, one of the
-``CHUNKS`` chunks with at most one difference; listing each chunk once per
-position left out therefore brings every such pair together under a common
-key.  Documents that signatures connect are then compared on their full
-shingle sets, so a link depends on the sets alone.
-
-Two sets at the threshold differ in 15 of 100 positions on average; more than
-23 of 64 happen about once in 100,000 such pairs.
+A signature holds ``POSITIONS`` minima of 16 bits.  Two documents within a
+distance of differing positions have, by the pigeonhole principle, one of the
+chunks with at most one difference if there are more than half as many chunks;
+listing each chunk once per position left out therefore brings every such pair
+together under a common key.  Documents that signatures connect are then
+compared on their full shingle sets, so a link depends on the sets alone.
+
+The distance follows from the similarity asked for: at most one in 100,000
+pairs of sets at the threshold differs in more positions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,7 @@ from clipstat.llm.workspace import Workspace
 
 SHINGLE = 5
 POSITIONS = 64
-DISTANCE = 23
-CHUNKS = 12
+MISSED = 1e-5  # share of pairs at the threshold that signatures may miss
 BLOCK = 2048  # documents of a group that a task compares with as many others
 
 _draw = np.random.default_rng(5)
@@ -37,7 +37,12 @@ _FLIPS = _draw.integers(0, 1 << 32, POSITIONS, dtype=np.uint32)
 _FACTORS = _draw.integers(0, 1 << 32, POSITIONS, dtype=np.uint32) | np.uint32(1)
 _WEIGHTS = _draw.integers(1, 1 << 63, POSITIONS, dtype=np.uint64) | np.uint64(1)
 _SEEDS = _draw.integers(1, 1 << 63, POSITIONS, dtype=np.uint64)
-_CHUNK_OF = np.arange(POSITIONS) % CHUNKS
+
+
+def reach(share: float) -> int:
+    """Positions in which the signatures of two sets with similarity ``share`` may differ."""
+    chances = [comb(POSITIONS, k) * (1 - share) ** k * share ** (POSITIONS - k) for k in range(POSITIONS + 1)]
+    return next(d for d in range(POSITIONS + 1) if sum(chances[d + 1 :]) <= MISSED)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +77,18 @@ def signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return found
 
 
-def _keys(signs: np.ndarray) -> np.ndarray:
+def _keys(signs: np.ndarray, distance: int) -> np.ndarray:
     """One key per position: the rest of its chunk."""
+    chunks = distance // 2 + 1
+    chunk_of = np.arange(POSITIONS) % chunks
     parts = signs * _WEIGHTS
-    whole = np.zeros((len(signs), CHUNKS), np.uint64)
+    whole = np.zeros((len(signs), chunks), np.uint64)
     for i in range(POSITIONS):
-        whole[:, _CHUNK_OF[i]] += parts[:, i]
-    return tb.mix(whole[:, _CHUNK_OF] - parts + _SEEDS)
+        whole[:, chunk_of[i]] += parts[:, i]
+    return tb.mix(whole[:, chunk_of] - parts + _SEEDS)
 
 
-def _signed(documents: DataFrame) -> DataFrame:
+def _signed(documents: DataFrame, distance: int) -> DataFrame:
     """For each document its number of shingles, the digest of its set, signature and keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +105,7 @@ def _signed(documents: DataFrame) -> DataFrame:
             empty = pa.array(count == 0)
             lengths = np.concatenate(([0], np.cumsum(count > 0)))
             keys = pa.ListArray.from_arrays(
-                (lengths * POSITIONS).astype(np.int32), _keys(signs).ravel().view(np.int64) if len(full) else np.zeros(0, np.int64)
+                (lengths * POSITIONS).astype(np.int32), _keys(signs, distance).ravel().view(np.int64) if len(full) else np.zeros(0, np.int64)
             )
             blob = pa.Array.from_buffers(
                 pa.binary(), len(count), [None, pa.py_buffer((lengths * POSITIONS * 2).astype(np.int32)), pa.py_buffer(signs.tobytes())]
@@ -136,24 +143,28 @@ def _apart(signs: np.ndarray, one: np.ndarray, others: np.ndarray) -> np.ndarray
     return (signs[one] != signs[others]).sum(-1)
 
 
-def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sets that a chain of signatures within the distance connects, group by group."""
-    for table in whole_groups(batches, "task", least=4096):
-        task, v = table.column("task").to_numpy(), table.column("v").to_numpy()
-        signs = np.frombuffer(b"".join(table.column("sign").to_pylist()), np.uint16).reshape(-1, POSITIONS)
-        root, at, step = np.arange(len(v)), np.arange(len(v)), 1
-        while len(at):
-            at = at[at + step < len(v)]
-            at = at[task[at] == task[at + step]]
-            new = at[root[at] != root[at + step]]
-            new = new[_apart(signs, new, new + step) <= DISTANCE]
-            root = join_roots(root, new, new + step)
-            step += 1
-        moved = np.flatnonzero(v != v[root])
-        yield pa.RecordBatch.from_arrays([pa.array(v[moved]), pa.array(v[root[moved]])], names=["a", "b"])
-
-
-def _confirm(share: float) -> object:
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "task", least=4096):
+            task, v = table.column("task").to_numpy(), table.column("v").to_numpy()
+            signs = np.frombuffer(b"".join(table.column("sign").to_pylist()), np.uint16).reshape(-1, POSITIONS)
+            root, at, step = np.arange(len(v)), np.arange(len(v)), 1
+            while len(at):
+                at = at[at + step < len(v)]
+                at = at[task[at] == task[at + step]]
+                new = at[root[at] != root[at + step]]
+                new = new[_apart(signs, new, new + step) <= distance]
+                root = join_roots(root, new, new + step)
+                step += 1
+            moved = np.flatnonzero(v != v[root])
+            yield pa.RecordBatch.from_arrays([pa.array(v[moved]), pa.array(v[root[moved]])], names=["a", "b"])
+
+    return connect
+
+
+def _confirm(share: float, distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links of documents whose full sets reach the similarity, as one tree per component of a task."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +188,7 @@ def _confirm(share: float) -> object:
                     others = others[root[others] != root[one]]
                     small, large = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
                     others = others[small >= share * large - 1e-9]
-                    others = others[_apart(signs, one, others) <= DISTANCE]
+                    others = others[_apart(signs, one, others) <= distance]
                     if not len(others):
                         continue
                     own = codes[begins[one] : begins[one] + sizes[one]]
@@ -204,8 +215,9 @@ def groups(documents: DataFrame, number: str = "doc_id", text: str = "text", sha
     Documents with equal sets are compared once.
     """
     space = Workspace(documents.sparkSession, "near-duplicates")
+    distance = reach(share)
     source = documents.select(F.col(number).alias("number"), row_key(number, text).alias("row"), F.col(text).alias("text"))
-    signed = space.save(_signed(source))
+    signed = space.save(_signed(source, distance))
     listed = signed.select("v", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.min("v").alias("low"), F.max("v").alias("high")).where("low != high")
     shared = space.save(shared.select("key"))
@@ -213,11 +225,11 @@ def groups(documents: DataFrame, number: str = "doc_id", text: str = "text", sha
     faces = signed.join(members.select("v").distinct(), "v", "left_semi")
     faces = space.save(faces.groupBy("v").agg(F.min(F.struct("row", "sign")).alias("face")).select("v", "face.*"))
     tasks = _in_blocks(members, "key", space).join(faces.select("v", "sign"), "v").select("task", "v", "sign")
-    near = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_connect, "a long, b long")
+    near = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_connect(distance), "a long, b long")
     rough = components(space, near)
     chosen = space.save(_in_blocks(rough.select(F.col("node").alias("v"), "root"), "root", space).join(faces, "v"))
     texts = source.select("row", "text").join(chosen, "row").select("task", "v", "sign", "text")
-    links = texts.repartition("task").sortWithinPartitions("task").mapInArrow(_confirm(share), "a long, b long")
+    links = texts.repartition("task").sortWithinPartitions("task").mapInArrow(_confirm(share, distance), "a long, b long")
     roots = components(space, links)
     ids = signed.select("number", "row", "n", "v").join(roots.withColumnRenamed("node", "v"), "v", "left")
     ids = space.save(ids.withColumn("root", F.coalesce("root", "v")))

@@ -15,6 +15,7 @@ from clipstat.llm.rows import keep_by_key
 from clipstat.llm.workspace import Workspace
 
 SHARDS = 24
+NEAR = 0.8  # similarity from which documents are near copies
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
     space = Workspace(spark, "one-of-each")
-    found = near_duplicates.groups(docs)
+    found = near_duplicates.groups(docs, share=NEAR)
     dropped = space.save(found.where(~F.col("kept")).select("_row").distinct())
     return keep_by_key(docs, "doc_id", "text", dropped, "left_anti")
 
