@@ -1,21 +1,24 @@
 """Prediction by partial matching over bytes.
 
-The model is a trie of byte contexts.  A context predicts the bytes that
-followed it by their counts and leaves an escape share, as large as the number
-of different bytes it has seen, to the next shorter context, from which the
-bytes already considered are excluded.  The trie is flattened into one row of
-log probabilities per context, so that scoring a byte is two look-ups.
+A context predicts the bytes that followed it by their counts and leaves an
+escape share, as large as the number of different bytes it has seen, to the
+next shorter context, from which the bytes already considered are excluded.
+Counts and probabilities of all contexts are tables, so the model grows with
+the text it learns from; ``CommonGrams`` looks up the frequent ones in memory.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clipstat.llm.workspace import Workspace
 
 ORDER = 5
-_SLOTS = 19  # bits of the look-up table's size
-_ROWS = 4096  # contexts that are worked out at once
+_SLOTS = 21  # bits of the look-up table's size
 
 
 def framed(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
@@ -43,84 +46,62 @@ def grams(frame: np.ndarray, moved: np.ndarray, order: int = ORDER) -> np.ndarra
     return codes[inside]
 
 
-@dataclass
-class ContextTrie:
-    """Log10 probabilities of every byte after each kept context, by order."""
-
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
-
-    @classmethod
-    def build(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrie:
-        """From the (gram, count) arrays of orders 0 upwards.
-
-        A context whose shorter form is missing leans on the longest one kept;
-        without any count all bytes are equally likely.
-        """
-        keys, logs = [np.zeros(1, np.uint64)], [np.full((1, 256), -np.log10(256), np.float16)]
-        for order, (codes, n) in enumerate(counts):
-            own, row = np.unique(codes >> np.uint64(8), return_inverse=True)
-            if not len(own):
-                continue
-            by_row = np.argsort(row, kind="stable")
-            begins = np.searchsorted(row[by_row], np.arange(len(own) + 1))
-            table = np.empty((len(own), 256), np.float16)
-            for low in range(0, len(own), _ROWS):
-                high = min(low + _ROWS, len(own))
-                part = by_row[begins[low] : begins[high]]
-                seen = np.zeros((high - low, 256))
-                np.add.at(seen, (row[part] - low, (codes[part] & np.uint64(255)).astype(np.int64)), n[part])
-                table[low:high] = np.log10(cls._blend(seen, cls._shorter(keys, logs, own[low:high], order)))
-            if order == 0:
-                keys, logs = [], []
-            keys.append(own)
-            logs.append(table)
-        return cls(keys, logs)
-
-    @staticmethod
-    def _shorter(keys: list[np.ndarray], logs: list[np.ndarray], contexts: np.ndarray, order: int) -> np.ndarray:
-        """What the longest kept shorter context predicts, as probabilities."""
-        found = np.repeat(10.0 ** logs[0].astype(float), len(contexts), 0)
-        for level in range(1, min(order, len(keys))):
-            short = contexts & np.uint64((1 << 8 * level) - 1)
-            at = np.minimum(np.searchsorted(keys[level], short), len(keys[level]) - 1)
-            hit = keys[level][at] == short
-            found[hit] = 10.0 ** logs[level][at[hit]].astype(float)
-        return found
+def log_probabilities(space: Workspace, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """``key``, ``n`` and ``score`` (log10 probability of the last byte) of every gram.
 
-    @staticmethod
-    def _blend(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Counts where there are any, the shorter context's view of all other bytes elsewhere."""
-        new = seen == 0
-        kinds, total = (~new).sum(1, keepdims=True), seen.sum(1, keepdims=True)
-        escape = np.where(new.any(1, keepdims=True), kinds, 0)
-        spare = np.maximum((shorter * new).sum(1, keepdims=True), 1e-7)
-        return np.maximum(np.where(new, shorter * escape / spare, seen) / (total + escape), 1e-30)
-
-    def __post_init__(self) -> None:
-        self._slots = []
-        for keys in self.keys:
-            slots = np.zeros(1 << _SLOTS, np.int32)
-            slots[self._slot(keys)] = np.arange(len(keys))
-            self._slots.append(slots)
+    ``counts`` has each gram to score once, with ``n``, how often it was
+    learnt, 0 included.  A context that was never learnt leans on the next
+    shorter one; without any count all bytes are equally likely.
+    """
+    levels = [counts]
+    for length in range(order, 0, -1):
+        shorter = F.col("key").bitwiseAND((1 << 8 * length) - 1)
+        levels.append(space.save(levels[-1].groupBy(shorter.alias("key")).agg(F.sum("n").alias("n"))))
+    found = None
+    for length, own in enumerate(reversed(levels)):
+        if found is None:
+            joined = own.withColumns({"n_below": F.lit(1), "total_below": F.lit(256), "score_below": F.lit(-math.log10(256))})
+        else:
+            below = found.select(F.col("key").alias("short"), *(F.col(c).alias(f"{c}_below") for c in ("n", "total", "score")))
+            joined = own.join(below, F.col("key").bitwiseAND((1 << 8 * length) - 1) == F.col("short"))
+        context = Window.partitionBy(F.shiftright("key", 8))  # at most 256 rows
+        learnt = F.col("n") > 0
+        found = (
+            joined.withColumn("kinds", F.count_if(learnt).over(context))
+            .withColumn("seen", F.sum("n").over(context))
+            .withColumn("taken", F.sum(F.when(learnt, F.col("n_below")).otherwise(0)).over(context))
+            .withColumn("escape", F.when(F.col("kinds") < 256, F.col("kinds")).otherwise(0))
+            .withColumn("total", F.col("seen") + F.col("escape"))
+        )
+        spare = (F.col("total_below") - F.col("taken")) / F.col("total_below")
+        score = (
+            F.when(learnt, F.log10(F.col("n") / F.col("total")))
+            .when(F.col("seen") == 0, F.col("score_below"))
+            .otherwise(F.col("score_below") + F.log10(F.col("escape") / F.col("total") / spare))
+        )
+        found = found.select("key", "n", "total", score.alias("score"))
+    return space.save(found.select("key", "n", "score"))
+
+
+class CommonGrams:
+    """Scores of the frequent grams, for look-ups of many grams at once."""
+
+    def __init__(self, keys: np.ndarray, scores: np.ndarray) -> None:
+        """From sorted keys and their scores."""
+        self._keys, self._scores = keys, scores
+        self._slots = np.zeros(1 << _SLOTS, np.int32)
+        self._slots[self._slot(keys)] = np.arange(len(keys))
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
 
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte in its longest kept context."""
-        found = np.empty(len(codes), np.float32)
-        symbol = (codes & np.uint64(255)).astype(np.int64)
-        rest = np.arange(len(codes))
-        for order in range(len(self.keys) - 1, -1, -1):
-            context = (codes[rest] >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-            row = self._slots[order][self._slot(context)]
-            missed = np.flatnonzero(self.keys[order][row] != context)
-            if len(missed):
-                place = np.searchsorted(self.keys[order], context[missed])
-                row[missed] = np.minimum(place, len(self.keys[order]) - 1)
-            hit = self.keys[order][row] == context
-            found[rest[hit]] = self.logs[order][row[hit], symbol[rest[hit]]]
-            rest = rest[~hit]
-        return found
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each gram, 0 where it isn't a frequent one, and which ones aren't."""
+        if not len(self._keys):
+            return np.zeros(len(codes)), np.ones(len(codes), bool)
+        row = self._slots[self._slot(codes)]
+        missed = np.flatnonzero(self._keys[row] != codes)
+        row[missed] = np.minimum(np.searchsorted(self._keys, codes[missed]), len(self._keys) - 1)
+        rare = self._keys[row] != codes
+        return np.where(rare, 0, self._scores[row]), rare

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clipstat.llm import byte_model, language_model
+from clipstat.llm.workspace import Workspace
 from tests.llm.made import SCHEMA, invented
 
 
@@ -56,12 +57,26 @@ def test_nothing_learnt_makes_all_bytes_alike(spark):
     assert found.score == pytest.approx(-4 * math.log10(256), abs=0.01) and found.n_known == 0 and found.train_tokens == 0
 
 
-def test_probabilities_after_each_context_add_up_to_one():
+def test_probabilities_after_each_context_add_up_to_one(spark):
     data = np.frombuffer(b"abracadabraabracadabra", np.uint8)
     grams = byte_model.grams(*byte_model.framed(data, np.array([0, 11, 11, 22])))
     assert len(grams) == len(data) + 3
-    counts = [np.unique(grams & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(byte_model.ORDER + 1)]
-    model = byte_model.ContextTrie.build(counts)
-    for table in model.logs:
-        assert np.allclose((10.0 ** table.astype(float)).sum(1), 1, atol=0.01)
-    assert model.score(grams[:1])[0] > math.log10(1 / 3)
+    learnt = Counter(grams.tolist())
+    contexts = {g >> 8 for g in learnt} | {int.from_bytes(b"xyzra"), int.from_bytes(b"vwxyz")}
+    rows = [(c << 8 | b, learnt[c << 8 | b]) for c in contexts for b in range(256)]
+    found = byte_model.log_probabilities(Workspace(spark, "test"), spark.createDataFrame(rows, "key long, n long")).collect()
+    sums = Counter()
+    for r in found:
+        sums[r.key >> 8] += 10**r.score
+    assert set(sums) == contexts and all(total == pytest.approx(1, abs=1e-9) for total in sums.values())
+    assert {r.key: r.score for r in found}[int(grams[0])] > math.log10(1 / 3)
+
+
+def test_every_context_counts_however_few_grams_are_kept_in_memory(spark):
+    draw = np.random.default_rng(12)
+    texts = ["".join(map(chr, draw.integers(97, 123, 3000))) for _ in range(60)]  # about 180,000 contexts, each seen once
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = [language_model.scores(frame, "doc_id", "text", F.lit(True), **most).collect() for most in ({}, {"common_grams": 0}, {"common_grams": 500})]
+    scores = [{r.doc_id: r.score for r in rows} for rows in found]
+    assert scores[0] == pytest.approx(scores[1]) and scores[0] == pytest.approx(scores[2])
+    assert min(scores[0].values()) > -3001 * 0.4  # a context seen once gives its byte half
