@@ -27,11 +27,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, one with the lowest id.
+
+    Rows are told apart by their place in a written copy, so repeated rows and
+    rows that share an id, or have none, count one by one.
+    """
     space = Workspace(spark, "one-of-each")
-    found = near_duplicates.groups(docs, share=NEAR)
-    dropped = space.save(found.where(~F.col("kept")).select("_row").distinct())
-    return keep_by_key(docs, "doc_id", "text", dropped, "left_anti")
+    placed = space.save(docs.withColumn("_place", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_place")
+    found = near_duplicates.groups(placed.select(order.alias("order"), "text"), "order", share=NEAR)
+    dropped = space.save(found.where(~F.col("kept")).select("order._place"))
+    return placed.join(dropped, "_place", "left_anti").select(*docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
