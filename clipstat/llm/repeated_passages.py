@@ -3,7 +3,9 @@
 Passages that can repeat are dealt to shards by the run of words that anchors
 them (see ``repeats``), so equal ones meet in one shard.  Each shard builds a
 compressed FM-index and looks every passage up by backward search; the
-matches' lowest document id decides.
+matches' lowest document id decides.  An anchor with more passages than a shard
+takes has no shard: the lowest id of each of its strings is an aggregate, which
+stays small however often one string occurs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from clipstat.llm.workspace import Workspace
 
 LENGTH = 13
 GRAM = 5
-SHARD = 20_000  # contexts that a shard indexes
+SHARD = 20_000  # contexts that a shard indexes, about
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LAST = (1 << 63) - 1
 
@@ -54,34 +56,48 @@ def _contexts(length: int):
     return find
 
 
+def _listed(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Text, anchor, first start and number of starts of the contexts in ``open``."""
+    places = batch.column("open")
+    g, spans = (c.to_numpy() for c in places.flatten().flatten())
+    owner = np.repeat(np.arange(batch.num_rows), np.asarray(places.value_lengths()))
+    return owner, g, spans >> 32, spans & ((1 << 32) - 1)
+
+
 def _passages(length: int, shards: int):
-    """The words of every open context, for each shard that answers for strings of it.
+    """The words of every open context, for the shard of its anchor."""
+
+    def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in tb.slices(batches, "text"):
+            words, bounds = _hashed_words(data, offsets)
+            owner, g, first, size = _listed(batch)
+            size = size + length - 1
+            own = words[tb.ranges(first + bounds[owner], size)].view(np.int64)
+            ends = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(g % shards), *(pa.array(batch.column(c).to_numpy()[owner]) for c in ("rank", "row")),
+                 pa.array(first.astype(np.int32)), pa.ListArray.from_arrays(ends, own)],
+                names=["shard", "rank", "row", "first", "words"],
+            )
+
+    return list_
 
-    An anchor with too many contexts for one shard has ``parts``: a string then
-    belongs to the part that its own hash names.
-    """
+
+def _strings(length: int):
+    """The hash of every string of the open contexts."""
 
     def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in tb.slices(batches, "text"):
             words, bounds = _hashed_words(data, offsets)
-            strings = tb.runs_of(words, length)
-            rank, row = batch.column("rank").to_numpy(), batch.column("row").to_numpy()
-            found = []
-            for i, places in enumerate(batch.column("open").to_pylist()):
-                for p in places:
-                    first, size = bounds[i] + (p["span"] >> 32), p["span"] & ((1 << 32) - 1)
-                    own = words[first : first + size + length - 1].view(np.int64)
-                    if p["parts"] == 1:
-                        found.append((p["g"] % shards, rank[i], row[i], p["span"] >> 32, 1, 0, own))
-                        continue
-                    for part in np.unique(strings[first : first + size] % np.uint64(p["parts"])):
-                        shard = shards + (hash((p["g"], int(part))) & (1 << 61) - 1)
-                        found.append((shard, rank[i], row[i], p["span"] >> 32, p["parts"], int(part), own))
-            names = ["shard", "rank", "row", "first", "parts", "part", "words"]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            if found:
-                columns = [pa.array(v, t) for v, t in zip(zip(*found, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+            owner, g, first, size = _listed(batch)
+            at, context = tb.ranges(first, size), np.repeat(np.arange(len(size)), size)
+            owner = owner[context]
+            hashes = tb.runs_of(words, length)[at + bounds[owner]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(g[context]), pa.array(hashes.view(np.int64)),
+                 *(pa.array(batch.column(c).to_numpy()[owner]) for c in ("rank", "row")), pa.array(at.astype(np.int32))],
+                names=["g", "string", "rank", "row", "at"],
+            )
 
     return list_
 
@@ -103,11 +119,6 @@ def _look_up(length: int):
                 index = FMIndex(symbols)
                 count = size - length + 1
                 at, owner = tb.ranges(begins, count), np.repeat(np.arange(len(size)), count)
-                parts, part = (shard.column(c).to_numpy()[owner] for c in ("parts", "part"))
-                if (parts > 1).any():
-                    strings = tb.runs_of(words.view(np.uint64), length)[at - owner]
-                    own = np.flatnonzero(strings % parts.astype(np.uint64) == part.astype(np.uint64))
-                    at, owner = at[own], owner[own]
                 rank = shard.column("rank").to_numpy()
                 ranks = rank[np.searchsorted(begins, index.order, "right") - 1]
                 first, end = index.search(symbols[at[:, None] + np.arange(length)])
@@ -145,15 +156,24 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     open_ = found.where("open")
     shards = int(open_.count() // SHARD) + 1
     heavy = open_.groupBy("g").agg(F.count("*").alias("of")).where(F.col("of") > SHARD)
-    heavy = space.save(heavy.select("g", F.ceil(F.col("of") / SHARD).alias("parts")))
-    place = F.struct("g", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"), span("first", "last - first + 1").alias("span"))
-    listed = open_.join(heavy, "g", "left").groupBy("row").agg(F.collect_set(place).alias("open"))
-    passages = source.join(listed, "row").select("rank", "row", "text", "open").mapInArrow(
-        _passages(length, shards), "shard long, rank long, row long, first int, parts long, part long, words array<long>"
+    heavy = space.save(heavy.select("g"))
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        place = F.struct("g", span("first", "last - first + 1").alias("span"))
+        listed = chosen.groupBy("row").agg(F.collect_set(place).alias("open"))
+        return source.join(listed, "row").select("rank", "row", "text", "open")
+
+    strings = with_texts(open_.join(heavy, "g", "left_semi"))
+    strings = space.save(strings.mapInArrow(_strings(length), "g long, string long, rank long, row long, at int"))
+    lowest = strings.groupBy("g", "string").agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+    lowest = space.save(lowest.where("lowest < highest").drop("highest"))
+    frequent = space.save(strings.join(lowest, ["g", "string"]).where("rank > lowest").select("row", "at"))
+    passages = with_texts(open_.join(heavy, "g", "left_anti")).mapInArrow(
+        _passages(length, shards), "shard long, rank long, row long, first int, words array<long>"
     )
     later = space.save(passages.repartition("shard").sortWithinPartitions("shard").mapInArrow(_look_up(length), "row long, at int"))
     spans = found.where("settled").select("row", span("first", f"last - first + {length}").alias("span"))
-    spans = spans.union(later.select("row", span("at", str(length)).alias("span")))
+    spans = spans.union(later.union(frequent).select("row", span("at", str(length)).alias("span")))
 
     def describe(data: bytes, own: np.ndarray) -> tuple:
         words = _WORD.findall(data)

@@ -100,6 +100,29 @@ def test_kept_words_match_a_plain_search(spark, monkeypatch, shard):
     assert repeated_passages.without_repeats(frame.limit(0)).count() == 0
 
 
+def test_a_very_frequent_passage_fills_no_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD", 5)
+    look_up = repeated_passages._look_up
+
+    def bounded(length):
+        search = look_up(length)
+
+        def checked(batches):
+            batches = list(batches)
+            sizes = Counter(s for b in batches for s in b.column("shard").to_pylist())
+            if max(sizes.values(), default=0) > 20:
+                raise ValueError("too many contexts in one shard")
+            yield from search(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(repeated_passages, "_look_up", bounded)
+    passage = [f"p{k}" for k in range(13)]
+    rows = [(i, " ".join([*(f"a{i}x{k}" for k in range(20)), *passage, *(f"b{i}x{k}" for k in range(20))])) for i in range(80)]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 13 if i else 0 for i in range(80)}
+
+
 def test_index_finds_every_match():
     draw = np.random.default_rng(6)
     symbols = np.append(draw.integers(0, 5, 400), 0)
