@@ -43,10 +43,11 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 1, 2, 3 takes."""
-    pieces = mixing.mixed_pieces(_table(spark, folder, "documents"), "doc_id", "text", "source", ["doc_id"])
+    pieces = mixing.mixed_pieces(_table(spark, folder, "documents"), "doc_id", "text", "source", ["doc_id", "text"])
     return (
-        pieces.groupBy("id", "part", "place", "doc_id", "size", "source_size", "target")
-        .agg(F.sum("taken").alias("taken"))
+        pieces.withColumn("piece", mixing.piece_text("text"))
+        .groupBy("id", "part", "place", "doc_id", "size", "source_size", "target")
+        .agg(F.sum(mixing.word_count("piece")).alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken")
     )
 
@@ -111,11 +112,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The output shard of every document and its place in the shuffled shard."""
     text = F.coalesce("text", F.lit(""))
-    records = _table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    placed = sharding.shuffled_shards(records, "doc_id", "size", SHARDS)
+    size = (F.octet_length(text) + 8).cast("long").alias("size")
+    placed = sharding.shuffled_shards(_table(spark, folder, "documents").select("doc_id", "text", size), "doc_id", "size", SHARDS)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )

@@ -80,6 +80,14 @@ def test_mix_takes_target_words_and_at_most_three_passes(spark, folder):
     assert {s: taken[s] for s in order} == pytest.approx(target, abs=1)
 
 
+def test_shards_and_mix_describe_the_texts_they_put_out(spark, folder, monkeypatch):
+    place, deal = folder(invented(8, 30)), queries.sharding.shuffled_shards
+    monkeypatch.setattr(queries.sharding, "shuffled_shards", lambda *a: deal(*a).withColumn("text", F.lit("xy")))
+    assert {(r.size, r.text_crc32) for r in queries.document_shards(spark, place).collect()} == {(10, zlib.crc32(b"xy"))}
+    monkeypatch.setattr(mixing, "piece_text", lambda text: F.lit(""))
+    assert {r.taken for r in queries.source_mix(spark, place).collect()} == {0}
+
+
 def test_mixed_pieces_give_back_the_words_they_name(spark):
     rows = [(i, t, None, "a", 0) for i, t, *_ in invented(3, 80)]
     pieces = mixing.mixed_pieces(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source", ["doc_id", "text"], block=32)
