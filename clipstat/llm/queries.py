@@ -6,12 +6,14 @@ companions, works on every row, and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.llm import (
-    decontamination, embeddings, language_model, languages, mixing, near_duplicates, quality,
-    repeated_passages, repeated_strings, sharding,
+    decontamination, divergence, embeddings, language_model, languages, mixing, near_duplicates, quality,
+    repeated_passages, repeated_strings, sharding, token_alignment, url_rules,
 )
 from clipstat.llm.rows import fold, row_key
 from clipstat.llm.workspace import Workspace
@@ -118,3 +120,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         sharding.shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each apart."""
+    return divergence.audit(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by rules for hosts and paths."""
+    rules = spark.sql(
+        "select * from values ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'), "
+        "('com', '/fr/', 'allow'), ('com', '/de/', 'block') as rules(host, path, verdict)"
+    )
+    return url_rules.verdicts(_table(spark, folder, "pages"), rules)
+
+
+def token_groups(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Aligned tokens of every document under two tokenizers.
+
+    Their files are in the folder ``tokenizers``, by default the one that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
+    return token_alignment.alignment(_table(spark, folder, "documents"), *files)
