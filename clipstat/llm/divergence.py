@@ -25,6 +25,7 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 _SCALE = 1_000_000_000
 _HELD = 1 << 18  # counts that a task holds before it passes them on
+_ROWS = 256  # documents counted between two looks at that
 _PIECE = 1 << 22  # bytes of a text whose words are listed at once
 _BLOCK = 1 << 16  # postings in a block of the index
 _MOST = 1 << 20  # postings in a block, and cells of its accumulators, at most
@@ -56,7 +57,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-    for batch in batches:
+    for batch in (b.slice(i, _ROWS) for b in batches for i in range(0, len(b), _ROWS)):
         texts = batch.column("text").cast(pa.binary())
         for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts, strict=True):
             seen: set[bytes] = set()

@@ -63,8 +63,8 @@ class _ByteLevel:
         self.bytes = {i: t for t, i in ranks.items()}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self._encoding.encode_ordinary(t) for t in texts]
+    def encode(self, text: str) -> list[int]:
+        return self._encoding.encode_ordinary(text)
 
 
 class _Pieces:
@@ -80,108 +80,143 @@ class _Pieces:
             for i, p in enumerate(pieces)
         }
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+    def encode(self, text: str) -> list[int]:
+        return self._model.encode(text)
 
 
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Index after each group in both lists of token ends, which rise and end alike."""
     cuts: list[tuple[int, int]] = []
-    i = j = 0
-
-    def alike(width: int) -> int:
-        """Length of the next stretch of ``width`` ends if both lists have the same, else 0."""
-        stretch = a[i:i + width]
-        return len(stretch) if stretch == b[j:j + width] else 0
-
-    while i < len(a):
+    i, shift, size = 0, 0, len(a)
+    while i < size:
         begin, width = i, 1
-        while step := alike(width):
-            i, j, width = i + step, j + step, 2 * width
+        while i < size and a[i:i + width] == b[i + shift:i + shift + width]:
+            i, width = i + width, 2 * width
         while width := width // 2:  # the first difference lies within the last width
-            step = alike(width)
-            i, j = i + step, j + step
-        cuts += zip(range(begin + 1, i + 1), range(begin + 1 + j - i, j + 1), strict=True)
-        if i < len(a):  # an irregular group
-            while a[i] != b[j]:
-                if a[i] < b[j]:
+            if i < size and a[i:i + width] == b[i + shift:i + shift + width]:
+                i += width
+        i = min(i, size)
+        cuts += zip(range(begin + 1, i + 1), range(begin + 1 + shift, i + 1 + shift), strict=True)
+        if i < size:  # an irregular group
+            j = i + shift
+            end_a, end_b = a[i], b[j]
+            while end_a != end_b:
+                if end_a < end_b:
                     i += 1
+                    end_a = a[i]
                 else:
                     j += 1
-            i, j = i + 1, j + 1
-            cuts.append((i, j))
+                    end_b = b[j]
+            i += 1
+            shift = j + 1 - i
+            cuts.append((i, j + 1))
     return cuts
 
 
+class _Text:
+    """What is known of a text so far."""
+
+    def __init__(self) -> None:
+        self.digest, self.sizes, self.linked, self.changed = hashlib.sha256(), np.zeros(3, np.int64), [], False
+
+    def result(self) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Number of tokens a and b and of groups, digest of the groups, linked pairs and how often each occurs."""
+        if self.changed or not self.linked:
+            return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pairs, at = np.unique(np.concatenate([p for p, _ in self.linked]), return_inverse=True)
+        times = np.zeros(len(pairs), np.int64)
+        np.add.at(times, at, np.concatenate([n for _, n in self.linked]))
+        return *map(int, self.sizes), self.digest.hexdigest(), pairs, times
+
+
 class _Aligner:
-    """Groups of texts under both tokenizers; remembers the pieces it has seen."""
+    """Groups of texts under both tokenizers; remembers the pieces it has seen.
+
+    Pieces neither begin nor end with white space, except at the edges of a
+    text, so a list of them joined by spaces is encoded piece by piece, too.
+    """
 
     def __init__(self, a: bytes, b: bytes) -> None:
         self.a, self.b = _ByteLevel(a), _Pieces(b)
+        self._lengths = [np.array([len(t.bytes.get(i, b"")) for i in range(max(t.bytes) + 1)]) for t in (self.a, self.b)]
         self._forget()
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self._groups: list[str] = []  # of each piece; '' if a tokenizer changes its bytes
-        self._sizes: list[tuple[int, int, int]] = []
-        self._links: list[np.ndarray] = []
-
-    def _learn(self, pieces: list[str]) -> None:
-        both = zip(pieces, self.a.encode([" " + p for p in pieces]), self.b.encode(pieces), strict=True)
-        for piece, a, b in both:
-            whole = (" " + piece).encode()
-            tokens_a, tokens_b = [self.a.bytes[i] for i in a], [self.b.bytes[i] for i in b]
-            self._number[piece] = len(self._groups)
-            if b"".join(tokens_a) != whole or b"".join(tokens_b) != whole:
-                self._groups.append("")
-                self._sizes.append((0, 0, 0))
-                self._links.append(np.zeros(0, np.int64))
-                continue
-            cuts = align(np.cumsum([*map(len, tokens_a)]).tolist(), np.cumsum([*map(len, tokens_b)]).tolist())
-            groups, i, j = [], 0, 0
-            for k, m in cuts:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                i, j = k, m
-            self._groups.append(";".join(groups))
-            self._sizes.append((len(a), len(b), len(cuts)))
-            self._links.append(np.array([a[k - 1] * _B + b[m - 1] for k, m in cuts], np.int64))
-
-    def _parts(self, text: str) -> Iterator[list[str]]:
-        begin = 0
-        while begin < len(text):
-            cut = _BETWEEN.search(text, begin + _PART) if len(text) - begin > _PART else None
-            end = cut.start() if cut else len(text)
-            yield _BETWEEN.split(text[begin:end])
-            begin = end + 1
-
-    def describe(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Number of tokens a and b and of groups, digest of the groups, linked pairs and how often each occurs."""
-        nothing = 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        digest, sizes, linked = hashlib.sha256(), np.zeros(3, np.int64), []
-        for pieces in self._parts(text or ""):
-            if len(self._groups) > _PIECES:
-                self._forget()
-            self._learn([p for p in dict.fromkeys(pieces) if p not in self._number])
-            numbers = [self._number[p] for p in pieces]
-            groups = [self._groups[n] for n in numbers]
-            if "" in groups:
-                return nothing
-            digest.update((";" * bool(linked) + ";".join(groups)).encode())
+        self._sizes = np.zeros((0, 3), np.int64)
+        self._links = np.zeros(0, np.int64)
+        self._begins = np.zeros(0, np.int64)  # of each piece's links
+
+    def _remember(self, pieces: set[str]) -> None:
+        edges = [p for p in pieces if p[0].isspace() or p[-1].isspace()]  # only at the edges of texts
+        learnt = [x for own in ([p] for p in edges) for x in self._aligned(own)]
+        if inner := list(pieces.difference(edges)):
+            learnt += self._aligned(inner)
+        for own, groups, _, _ in learnt:
+            self._number.update(zip(own, range(len(self._groups), len(self._groups) + len(own)), strict=True))
+            self._groups += groups
+        self._sizes = np.concatenate((self._sizes, *(x[2] for x in learnt)))
+        self._links = np.concatenate((self._links, *(x[3] for x in learnt)))
+        self._begins = np.cumsum(self._sizes[:, 2]) - self._sizes[:, 2]
+
+    def _aligned(self, pieces: list[str]) -> list[tuple[list[str], list[str], np.ndarray, np.ndarray]]:
+        """Encodes and aligns the pieces as one text; gives them with their groups, sizes and links."""
+        text = " ".join(pieces)
+        whole = (" " + text).encode()
+        a, b = self.a.encode(" " + text), self.b.encode(text)
+        if not b"".join(map(self.a.bytes.__getitem__, a)) == b"".join(map(self.b.bytes.__getitem__, b)) == whole:
+            if len(pieces) == 1:
+                return [(pieces, [""], np.zeros((1, 3), np.int64), np.zeros(0, np.int64))]
+            half = len(pieces) // 2
+            return self._aligned(pieces[:half]) + self._aligned(pieces[half:])
+        as_a, as_b, groups, i, j = [*map(str, a)], [*map(str, b)], [], 0, 0
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self._lengths[0][a]), np.cumsum(self._lengths[1][b])
+        cuts = align(ends_a.tolist(), ends_b.tolist())
+        for k, m in cuts:
+            groups.append(f"{as_a[i]}|{as_b[j]}" if k - i == m - j == 1 else f"{','.join(as_a[i:k])}|{','.join(as_b[j:m])}")
+            i, j = k, m
+        after_a, after_b = np.fromiter((x for cut in cuts for x in cut), np.int64, 2 * len(cuts)).reshape(-1, 2).T
+        ends = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        last = np.searchsorted(ends_a[after_a - 1], ends) + 1  # groups up to the end of each piece
+        counts = np.stack((after_a[last - 1], after_b[last - 1], last), axis=1)
+        at = [0, *last.tolist()]
+        own = [";".join(groups[x:y]) for x, y in zip(at, at[1:], strict=False)]
+        return [(pieces, own, np.diff(counts, axis=0, prepend=0), a[after_a - 1] * _B + b[after_b - 1])]
+
+    def _add(self, texts: list[_Text], parts: list[tuple[int, list[str]]]) -> None:
+        if len(self._groups) > _PIECES:
+            self._forget()
+        if new := set().union(*(pieces for _, pieces in parts)).difference(self._number):
+            self._remember(new)
+        for place, pieces in parts:
+            text = texts[place]
+            numbers = [*map(self._number.__getitem__, pieces)]
+            groups = [*map(self._groups.__getitem__, numbers)]
+            text.changed |= "" in groups
+            text.digest.update((";" * bool(text.linked) + ";".join(groups)).encode())
             distinct, times = np.unique(numbers, return_counts=True)
-            own = [self._links[n] for n in distinct]
-            sizes += times @ np.array([self._sizes[n] for n in distinct])
-            linked.append(_added(np.concatenate(own), np.repeat(times, [*map(len, own)])))
-        if not linked:
-            return nothing
-        pairs, times = _added(*(np.concatenate(x) for x in zip(*linked, strict=True)))
-        return *map(int, sizes), digest.hexdigest(), pairs, times
-
-
-def _added(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(pairs, return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, at, times)
-    return distinct, total
+            text.sizes += times @ self._sizes[distinct]
+            begins, width = self._begins[distinct], self._sizes[distinct, 2]
+            at = np.repeat(begins - np.cumsum(width) + width, width) + np.arange(width.sum())
+            text.linked.append((self._links[at], np.repeat(times, width)))
+
+    def describe(self, texts: list[str | None]) -> list[_Text]:
+        found, parts, held = [_Text() for _ in texts], [], 0
+        for place, text in enumerate(texts):
+            begin, size = 0, len(text or "")
+            while begin < size:
+                cut = _BETWEEN.search(text, begin + _PART) if size - begin > _PART else None
+                end = cut.start() if cut else size
+                parts.append((place, _BETWEEN.split(text[begin:end])))
+                held += end - begin
+                begin = end + 1
+                if held >= _PART:
+                    self._add(found, parts)
+                    parts, held = [], 0
+        self._add(found, parts)
+        return found
 
 
 def groups(documents: DataFrame, a: str, b: str, number: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,7 +244,7 @@ def groups(documents: DataFrame, a: str, b: str, number: str = "doc_id", text: s
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 own = batch.slice(begin, 1000)
-                found = [aligner.describe(t.as_py()) for t in own.column(1)]
+                found = [t.result() for t in aligner.describe(own.column(1).to_pylist())]
                 n_a, n_b, n_groups, digests, pairs, times = zip(*found, strict=True)
                 ends = np.concatenate(([0], np.cumsum([*map(len, pairs)]))).astype(np.int32)
                 links = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(times))], ["pair", "times"])

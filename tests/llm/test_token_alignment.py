@@ -94,8 +94,9 @@ def test_long_texts_in_parts(plainly, monkeypatch):
     monkeypatch.setattr(token_alignment, "_PART", 50)
     monkeypatch.setattr(token_alignment, "_PIECES", 10)
     aligner = token_alignment._Aligner(*(open(f, "rb").read() for f in FILES))
-    for text in _texts():
-        n_a, n_b, n_groups, digest, pairs, times = aligner.describe(text)
+    texts = _texts()
+    for text, found in zip(texts, aligner.describe(texts), strict=True):
+        n_a, n_b, n_groups, digest, pairs, times = found.result()
         expected = plainly([text])[0]
         assert (n_a, n_b, n_groups, times.sum(), digest) == (*expected[:4], expected[-1])
         assert len(set(pairs)) == len(pairs)
