@@ -22,7 +22,7 @@ from clipstat import functions as fn
 from clipstat.operators import approx, distribution, engagement, quality, summary, trend
 from clipstat.operators.catalogue import catalogue_figures
 from clipstat.operators.growth import gains_between_loads
-from clipstat.operators.upsert import latest_per_key
+from clipstat.operators.upsert import merge_loads
 from clipstat.plans import loads, report, weekly
 from clipstat.plans.analysis import prepare, query_view
 from clipstat.session import job_folder
@@ -261,7 +261,8 @@ def unknown_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def video_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_per_key(read_videos(spark, folder))
+    target = stream_folder(spark, "current_videos", table_path(folder, "weekly_videos"))
+    return merge_loads(spark, read_videos(spark, folder), target)
 
 
 # Dump parsing.

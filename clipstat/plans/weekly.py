@@ -10,55 +10,65 @@ from pyspark.sql import types as T
 
 from clipstat.plans import report
 from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_SCHEMA
+from clipstat.session import run_id
 from clipstat.sources import sqldump
-from clipstat.sources.loader import SOURCE_COLUMN, committed_rows, load_files, utc_timestamp, write_tables
-
-# Where a tuple stands in its file, and why it was refused.
-_PLACE = ["line_no", "line_id", "tuple_no"]
-_TUPLE_SCHEMA = T.StructType(
-    VIDEO_SCHEMA.fields
-    + [
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("tuple_no", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("raw", T.StringType()),
-    ]
-)
+from clipstat.sources.keyed import ORDER, KeyedTable, remove_own
+from clipstat.sources.loader import utc_timestamp, write_tables
+
+_FILE = T.StructField("file_name", T.StringType())
+_REFUSED = "file_name string, line_no int, tuple_no int, aid long, reason string, raw string, run string"
+
+
+def current_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The stored table of current videos, ``file_name`` being the file each row came from."""
+    order = "file_name string, line_no int, line_id long, tuple_no int"
+    return KeyedTable(spark, target, T.StructType([*VIDEO_SCHEMA.fields, _FILE]), "aid", order)
 
 
 def load_weekly_dumps(
     spark: SparkSession, lines: DataFrame, target: str, load_time: datetime
 ) -> DataFrame:
-    """Load the files that ``target`` lacks; return the current row of every video.
+    """Merge the files that ``target`` lacks; return the current row of every video.
 
     Loaded files are on record, and each is in whole or not at all, so runs
     may stop anywhere and repeat.  Within a file the first tuple of an ``aid``
     counts; a file whose name sorts later replaces the whole row of an earlier
-    one, in whatever order they were loaded.  ``refused_tuples`` lists the rest.
+    one, in whatever order they were loaded.  The tuples left out are written
+    beside the table, see ``refused_tuples``.
     """
-    moment = utc_timestamp(load_time)
-
-    def tuples(pending: DataFrame) -> DataFrame:
+    table, run = current_table(spark, target), run_id()
+    parsed = f"{target}/parsed/{run}"
+    files = f"{target}/files/{run}"
+    table.lacking(lines.select(F.col("file_name").alias("load"))).write.parquet(files)
+    pending = spark.read.schema("load string").parquet(files)
+    if not pending.isEmpty():
         # The line's id travels with its number, as numbers may repeat.
-        placed = pending.withColumn("line_no", F.struct("line_no", "line_id"))
-        parsed = sqldump.with_load_time(sqldump.parse_table(placed, sqldump.VIDEO_TABLE), moment)
-        return parsed.select(
-            *VIDEO_COLUMN_NAMES,
-            "line_no.line_no",
-            "line_no.line_id",
-            "tuple_no",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
-            F.col("file_name").alias(SOURCE_COLUMN),
+        placed = lines.join(pending, lines["file_name"] == pending["load"], "left_semi").withColumn(
+            "line_no", F.struct("line_no", "line_id")
         )
-
-    load_files(spark, lines.withColumn(SOURCE_COLUMN, F.col("file_name")), target, tuples)
-    loaded = committed_rows(spark, target, _TUPLE_SCHEMA).where("reason IS NULL AND aid IS NOT NULL")
-    row = F.struct(*VIDEO_COLUMN_NAMES, F.col(SOURCE_COLUMN).alias("file_name"))
-    order = F.struct(SOURCE_COLUMN, *[(-F.col(c)).alias(c) for c in _PLACE])
-    current = loaded.groupBy(F.col("aid").alias("_aid")).agg(F.max_by(row, order).alias("_row"))
-    return current.select("_row.*")
+        tuples = sqldump.with_load_time(sqldump.parse_table(placed, sqldump.VIDEO_TABLE), utc_timestamp(load_time)).select(
+            *VIDEO_COLUMN_NAMES, "file_name", "line_no.line_no", "line_no.line_id", "tuple_no", "reason",
+            F.when(F.col("reason").isNotNull() | F.col("aid").isNull(), F.col("raw")).alias("raw"),
+        )
+        tuples.write.parquet(parsed)
+        tuples = spark.read.schema(tuples.schema).parquet(parsed)
+        _refused(tuples).write.parquet(f"{target}/refused/run={run}")
+        first = F.struct("file_name", *[(-F.col(c)).alias(c) for c in ("line_no", "line_id", "tuple_no")])
+        accepted = tuples.where("reason IS NULL").withColumn(ORDER, first)
+        table.merge(accepted, pending, run)
+        remove_own(spark, parsed)
+    remove_own(spark, files)
+    return table.rows()
+
+
+def _refused(tuples: DataFrame) -> DataFrame:
+    """Rejected tuples, and accepted ones whose key is null or was in the file before."""
+    columns = "file_name", "line_no", "tuple_no", "aid", "reason", "raw"
+    bad = tuples.where("reason IS NOT NULL OR aid IS NULL").withColumn("reason", F.coalesce("reason", F.lit("null_key")))
+    earlier = Window.partitionBy("file_name", "aid").orderBy("line_no", "line_id", "tuple_no")
+    keyed = tuples.where("reason IS NULL AND aid IS NOT NULL").select("file_name", "line_no", "line_id", "tuple_no", "aid", "raw")
+    repeated = keyed.withColumn("place", F.row_number().over(earlier)).where("place > 1").withColumn("reason", F.lit("repeated_key"))
+    return bad.select(*columns).unionByName(repeated.select(*columns))
 
 
 def refused_tuples(spark: SparkSession, target: str) -> DataFrame:
@@ -67,17 +77,10 @@ def refused_tuples(spark: SparkSession, target: str) -> DataFrame:
     Besides the reasons of ``sqldump``: ``null_key`` for a tuple without an
     ``aid`` and ``repeated_key`` for one whose ``aid`` its file had before.
     """
-    tuples = committed_rows(spark, target, _TUPLE_SCHEMA)
-    earlier = Window.partitionBy(SOURCE_COLUMN, "aid", F.col("reason").isNull()).orderBy(*_PLACE)
-    reason = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("aid").isNull(), "null_key")
-        .when(F.row_number().over(earlier) > 1, "repeated_key")
-    )
-    narrow = tuples.select("aid", SOURCE_COLUMN, *_PLACE, "reason", "raw")
-    return narrow.withColumn("reason", reason).where("reason IS NOT NULL").select(
-        F.col(SOURCE_COLUMN).alias("file_name"), "line_no", "tuple_no", "aid", "reason", "raw"
-    )
+    runs = current_table(spark, target).committed().select("run").distinct()
+    if runs.isEmpty():
+        return spark.createDataFrame([], _REFUSED).drop("run")
+    return spark.read.schema(_REFUSED).parquet(f"{target}/refused").join(runs, "run", "left_semi").drop("run")
 
 
 def report_on_dumps(spark: SparkSession, lines: DataFrame, folder: str, load_time: datetime) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from clipstat.functions import publish_day
 from clipstat.operators.trend import forecast, index_series
-from clipstat.operators.upsert import latest_per_key
+from clipstat.operators.upsert import ORDER_KEYS, current_videos
 from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipstat.sources import sqldump
+from clipstat.sources.keyed import ORDER, order_by
 from clipstat.streaming.core import (
     KeyedLog,
     latest_by_key,
@@ -95,24 +96,20 @@ def creator_totals_stream(spark: SparkSession, source: str, folder: str, max_fil
 def latest_videos_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:
     """One current row per video, newest load winning, kept current.
 
-    Each batch is first reduced to its newest row per video and logged; the
-    current table is the same reduction over the log.  The reduction is
-    associative and idempotent, so a late older row never replaces a newer
-    one and a replayed batch changes nothing.
+    Each batch is merged into the stored table (``sources.keyed``), which
+    rewrites only the buckets it changes.  A late older row never replaces a
+    newer one, and a replayed batch is on record and changes nothing.
     """
     stream = stream_files(spark, source, VIDEO_SCHEMA, max_files)
-    log = KeyedLog(
-        spark,
-        f"{folder}/rows",
-        VIDEO_SCHEMA,
-        lambda rows: latest_per_key(rows.select(*VIDEO_COLUMN_NAMES)),
-    )
+    table = current_videos(spark, f"{folder}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.append(latest_per_key(batch.select(*VIDEO_COLUMN_NAMES)), batch_id)
+        load = spark.createDataFrame([(f"batch {batch_id}",)], "load string")
+        if not table.lacking(load).isEmpty():
+            table.merge(batch.withColumn(ORDER, order_by(ORDER_KEYS, VIDEO_SCHEMA)), load)
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle, output_mode="append")
-    return log.current()
+    return table.rows()
 
 
 def view_forecast_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> DataFrame:

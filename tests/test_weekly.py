@@ -15,7 +15,6 @@ from clipstat.operators.engagement import engagement_correlation
 from clipstat.operators.growth import gains_between_loads
 from clipstat.operators.summary import category_counts, daily_stats
 from clipstat.plans import report, weekly
-from clipstat.sources.loader import loaded_files
 from clipstat.sources.tables import read_videos
 from clipstat.streaming.core import KeyedLog, latest_by_key
 from tests.compare import assert_same_rows
@@ -71,7 +70,7 @@ def test_later_files_replace_rows_and_first_tuples_count(spark, scratch):
         assert rows(current.select("aid", "title", "view_count", "file_name")) == [
             (1, None, 9, "w3.sql"), (2, "new", 8, "w2.sql"),
         ]
-    assert loaded_files(spark, scratch).count() == 3
+    assert weekly.current_table(spark, scratch).committed().count() == 3
     assert {r["insert_time"] for r in current.select(F.unix_seconds("insert_time").alias("insert_time")).collect()} == {
         int(LOAD_TIME.timestamp())
     }
