@@ -30,7 +30,7 @@ def publish_time(epoch_seconds: Column) -> Column:
     zone and parses back).  Seconds beyond what a timestamp can hold give
     null instead of failing the job.
     """
-    fits = F.abs(epoch_seconds) <= F.lit(MAX_EPOCH_SECONDS)
+    fits = epoch_seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return F.when(fits, F.timestamp_seconds(epoch_seconds))
 
 

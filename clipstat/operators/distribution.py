@@ -166,56 +166,47 @@ def approx_kde(
     col: str = "duration",
     grid: int = KDE_GRID,
     bins: int = HIST_BINS,
-    cutoff: float = 8.0,
-    resolution: float = 1e-4,
+    per_bandwidth: int = 32,
+    cutoff: float = 6.0,
 ) -> DataFrame:
-    """Density curve with a truncated kernel and rounded values.
-
-    For inputs with very many distinct values: values are rounded to a
-    multiple of ``resolution * h`` before counting, and each value only
-    feeds the grid points within ``cutoff * h`` of it (a range join written
-    as ``explode(sequence(first, last))``), instead of all of them.  Both
-    errors are bounded: rounding moves each kernel by at most
-    ``resolution / 2`` bandwidths, and the dropped tail of a Gaussian beyond
-    8 standard deviations is below ``exp(-32)`` of its peak.
+    """Density curve from bins that are narrow against the bandwidth.
+
+    Rows are grouped once, by their whole seconds; all else works on these
+    counts.  Each count is split between the two nearest of the bins,
+    ``per_bandwidth`` of which make one bandwidth, and the bins are convolved with the
+    kernel: each feeds the grid points within ``cutoff`` bandwidths.
+    Splitting linearly errs by at most ``1 / (8 * per_bandwidth ** 2)`` of a
+    kernel's height, 0.0002 of it here, and the dropped tails by ``exp(-18)``.
     """
     spark: SparkSession = df.sparkSession
-    stats = _kde_stats(df, col)
-    grid_df = _grid(spark, stats, grid)
-    step = F.col("h") * F.lit(resolution)
-    minutes = duration_minutes(F.col(col))
-    rounded = (
-        df.where(F.col(col).isNotNull())
-        .crossJoin(F.broadcast(stats.select("h")))
-        .groupBy(F.round(minutes / step).cast("bigint").alias("cell"))
-        .agg(F.count(F.lit(1)).alias("weight"))
-        .crossJoin(F.broadcast(stats))
-        .withColumn("value", F.col("cell").cast("double") * step)
+    values = _minutes_by_value(df, col)
+    centre = values.agg(
+        F.sum("weight").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("mean"),
     )
-    spacing = (F.col("hi") - F.col("lo")) / F.lit(float(grid - 1))
-    first = F.greatest(
-        F.ceil((F.col("value") - F.lit(cutoff) * F.col("h") - F.col("lo")) / spacing),
-        F.lit(0),
-    ).cast("int")
-    last = F.least(
-        F.floor((F.col("value") + F.lit(cutoff) * F.col("h") - F.col("lo")) / spacing),
-        F.lit(grid - 1),
-    ).cast("int")
-    x = F.col("lo") + F.col("grid_index").cast("double") * (F.col("hi") - F.col("lo")) / F.lit(
-        float(grid - 1)
+    apart = F.col("value") - F.col("mean")
+    stats = (
+        values.crossJoin(F.broadcast(centre)).groupBy("n", "lo", "hi")
+        .agg(F.sum(F.col("weight") * apart * apart).alias("squares"))
+        .where("n >= 2 AND lo < hi")
+        .select("n", "lo", "hi", (F.sqrt(F.col("squares") / (F.col("n") - 1)) * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
+    )
+    step = F.col("h") / per_bandwidth
+    place = (F.col("value") - F.col("lo")) / step
+    share = place - F.floor(place)
+    split = F.array(
+        F.struct(F.floor(place).alias("bin"), (F.col("weight") * (1 - share)).alias("weight")),
+        F.struct((F.floor(place) + 1).alias("bin"), (F.col("weight") * share).alias("weight")),
     )
-    z = (x - F.col("value")) / F.col("h")
+    counted = values.crossJoin(F.broadcast(stats)).select(F.inline(split)).groupBy("bin").agg(F.sum("weight").alias("weight"))
+    spacing = (F.col("hi") - F.col("lo")) / F.lit(float(grid - 1))
+    centre_of = F.col("bin") * step  # from the lowest value
+    first = F.greatest(F.ceil((centre_of - cutoff * F.col("h")) / spacing), F.lit(0)).cast("int")
+    last = F.least(F.floor((centre_of + cutoff * F.col("h")) / spacing), F.lit(grid - 1)).cast("int")
+    z = (F.col("grid_index") * F.col("spacing") - F.col("centre")) / F.col("h")
     sums = (
-        rounded.where(first <= last)
-        .select(
-            "value",
-            "weight",
-            "lo",
-            "hi",
-            "h",
-            F.explode(F.sequence(first, last)).alias("grid_index"),
-        )
-        .groupBy("grid_index")
-        .agg(F.sum(F.col("weight") * F.exp(-0.5 * z * z)).alias("kernel_sum"))
+        counted.crossJoin(F.broadcast(stats)).where(first <= last)
+        .select("weight", "h", spacing.alias("spacing"), centre_of.alias("centre"), F.explode(F.sequence(first, last)).alias("grid_index"))
+        .groupBy("grid_index").agg(F.sum(F.col("weight") * F.exp(-0.5 * z * z)).alias("kernel_sum"))
     )
-    return _density_frame(grid_df, sums, bins)
+    return _density_frame(_grid(spark, stats, grid), sums, bins)

@@ -193,13 +193,14 @@ def weekly_loads(videos: DataFrame) -> DataFrame:
     """Per load day (UTC date of ``insert_time``): rows, videos, new and reloaded.
 
     A video is new on the day of its first load and reloaded on any later
-    load; rows without a load time form the null day.  Rows are first
+    load; rows without a load time form the null day, which is before all others.  Rows are first
     counted per (video, day), so the later steps see one row per video and
     load, and a video loaded many times is combined before the shuffle.
     """
     day = publish_day(F.unix_seconds(F.col("insert_time"))).alias("load_day")
     per_video_day = videos.groupBy("aid", day).agg(F.count(F.lit(1)).alias("rows"))
-    first = per_video_day.groupBy("aid").agg(F.min("load_day").alias("first_day"))
+    dated = F.struct(F.col("load_day").isNotNull(), "load_day")
+    first = per_video_day.groupBy("aid").agg(F.min(dated)["load_day"].alias("first_day"))
     marked = per_video_day.join(first, "aid").withColumn(
         "is_new", F.col("load_day").eqNullSafe(F.col("first_day")).cast("long")
     )

@@ -166,7 +166,7 @@ def top_creators_by_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_creators(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.sketch_top(read_videos(spark, folder))
+    return approx.summarised_top(read_videos(spark, folder))
 
 
 # Distributions.

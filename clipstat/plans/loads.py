@@ -38,31 +38,23 @@ def dump_to_tables(
     tuples are persisted so the text is parsed once for the three writes.
     Returns ``(table_name, row_count)`` read back from the written folders.
     """
-    moment = utc_timestamp(load_time)
-    videos = sqldump.with_load_time(
-        sqldump.parse_table(lines, sqldump.VIDEO_TABLE), moment
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    categories = sqldump.parse_table(lines, sqldump.CATEGORY_TABLE).persist(
+    parsed = sqldump.with_load_time(sqldump.parse_tables(lines), utc_timestamp(load_time)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        # Fill the caches once before the writes run side by side.
-        videos.count()
-        categories.count()
+        parsed.count()  # fills the cache once before the writes run side by side
+        videos, categories = (sqldump.of_table(parsed, t) for t in (sqldump.VIDEO_TABLE, sqldump.CATEGORY_TABLE))
         tables = {
             "weekly_videos": sqldump.accepted_rows(videos, VIDEO_COLUMNS),
             "video_categories": sqldump.accepted_rows(categories, CATEGORY_COLUMNS).distinct(),
-            "rejects": sqldump.rejects_of(videos, sqldump.VIDEO_TABLE).unionByName(
-                sqldump.rejects_of(categories, sqldump.CATEGORY_TABLE)
-            ),
+            "rejects": sqldump.rejects_of(parsed),
         }
         breaks = quality.key_breaks(tables["weekly_videos"], "aid", "weekly_videos").unionByName(
             quality.key_breaks(tables["video_categories"], "tid", "video_categories")
         )
         paths = write_tables(tables | {KEY_VIOLATIONS: breaks}, folder)
     finally:
-        videos.unpersist()
-        categories.unpersist()
+        parsed.unpersist()
     return read_back_counts(spark, {name: paths[name] for name in tables})
 
 

@@ -3,7 +3,7 @@ WITH loads AS (
     FROM weekly_videos GROUP BY 1, 2
 ), marked AS (
     SELECT load_day, n,
-           CASE WHEN load_day IS NOT DISTINCT FROM min(load_day) OVER (PARTITION BY aid) THEN 1 ELSE 0 END AS is_new
+           CASE WHEN load_day IS NOT DISTINCT FROM first_value(load_day) OVER (PARTITION BY aid ORDER BY load_day NULLS FIRST) THEN 1 ELSE 0 END AS is_new
     FROM loads
 )
 SELECT load_day, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS video_count,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipstat.plans import report
-from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_SCHEMA
+from clipstat.schema import CATEGORY_COLUMNS, VIDEO_COLUMN_NAMES, VIDEO_SCHEMA
 from clipstat.session import run_id
 from clipstat.sources import sqldump
 from clipstat.sources.keyed import ORDER, KeyedTable, remove_own
@@ -91,14 +91,18 @@ def report_on_dumps(spark: SparkSession, lines: DataFrame, folder: str, load_tim
     the written report (see ``report.read_report``).
     """
     loads, tables = f"{folder}/loads", f"{folder}/tables"
-    paths = write_tables(
-        {
-            "weekly_videos": load_weekly_dumps(spark, lines, loads, load_time),
-            "video_categories": sqldump.category_rows(lines),
-            "refused_videos": refused_tuples(spark, loads),
-            "refused_categories": sqldump.dump_rejects(lines, [sqldump.CATEGORY_TABLE]),
-        },
-        tables,
-    )
+    categories = sqldump.parse_tables(lines, {sqldump.CATEGORY_TABLE: CATEGORY_COLUMNS}).persist()
+    try:
+        paths = write_tables(
+            {
+                "weekly_videos": load_weekly_dumps(spark, lines, loads, load_time),
+                "video_categories": sqldump.accepted_rows(categories, CATEGORY_COLUMNS).distinct(),
+                "refused_videos": refused_tuples(spark, loads),
+                "refused_categories": sqldump.rejects_of(categories),
+            },
+            tables,
+        )
+    finally:
+        categories.unpersist()
     report.run_report(spark, spark.read.parquet(paths["weekly_videos"]), f"{folder}/report")
     return report.read_report(spark, f"{folder}/report")

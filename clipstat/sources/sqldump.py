@@ -196,37 +196,50 @@ def _convert_sql(i: int, dtype: T.DataType) -> str:
     return f"CAST(CASE WHEN NOT {is_null} THEN {text} END AS {dtype.simpleString().upper()})"
 
 
-def parse_table(
-    lines: DataFrame, table: str, columns: list[tuple[str, T.DataType, str]] | None = None
+def parse_tables(
+    lines: DataFrame, tables: dict[str, list[tuple[str, T.DataType, str]]] = DUMP_TABLES
 ) -> DataFrame:
-    """Every tuple of ``table``'s INSERT lines with its outcome.
+    """Every tuple of the tables' INSERT lines with its outcome, from one parse.
 
-    Columns: file_name, line_no, tuple_no, raw, reason (null when the tuple
-    loads), ``listed`` (the INSERT's column names) and one typed column per
-    table column (null when unlisted, NULL or not convertible).
+    Columns: table_name, file_name, line_no, tuple_no, raw, reason (null when
+    the tuple loads), ``listed`` (the INSERT's column names) and one typed
+    column for each column name of any table (null when the tuple's table lacks
+    it, and when unlisted, NULL or not convertible).  Tables may share a column
+    name if its type is the same.
 
     The typed values are produced inside one generator (``inline`` of a
     one-element array), so each field is decoded once even though the
     reason and the output both read it: a generator's output is not
     re-inlined into later projections or filters.
     """
-    columns = DUMP_TABLES[table] if columns is None else columns
-    names = [n for n, _, _ in columns]
-    entries = _line_tuples(lines, [table])
-    default = ", ".join(sql_literal(n) for n in names)
+    types: dict[str, T.DataType] = {}
+    for own in tables.values():
+        for name, dtype, _ in own:
+            if types.setdefault(name, dtype) != dtype:
+                raise ValueError(f"column {name} has different types in the tables")
+    names = list(types)
+    owners = {
+        name: ", ".join(sql_literal(t) for t, own in tables.items() if name in [c for c, _, _ in own]) for name in names
+    }
+    entries = _line_tuples(lines, list(tables))
+    default = "CASE table_name " + " ".join(
+        f"WHEN {sql_literal(t)} THEN array({', '.join(sql_literal(n) for n, _, _ in own)})" for t, own in tables.items()
+    ) + " END"
     staged = entries.select(
+        "table_name",
         "file_name",
         "line_no",
         "tuple_no",
         "truncated",
         F.expr("CASE WHEN truncated THEN body ELSE concat('(', body, ')') END").alias("raw"),
         F.expr(
-            f"CASE WHEN trim(column_list) = '' THEN array({default}) "
+            f"CASE WHEN trim(column_list) = '' THEN {default} "
             "ELSE transform(split(column_list, ','), c -> replace(trim(c), '`', '')) END"
         ).alias("listed"),
         F.expr(f"regexp_extract_all(body, {sql_literal(FIELD_RE)}, 0)").alias("matches"),
         "body",
     ).select(
+        "table_name",
         "file_name",
         "line_no",
         "tuple_no",
@@ -241,19 +254,21 @@ def parse_table(
     # Each stage reads the previous one's columns by name, so every field is
     # picked, then decoded, then converted exactly once.  The expressions are
     # written as SQL text: one call per column keeps plan building cheap.
-    keep = ["file_name", "line_no", "tuple_no", "raw", "listed", "truncated", "covered"]
+    keep = ["table_name", "file_name", "line_no", "tuple_no", "raw", "listed", "truncated", "covered"]
     picked = staged.select(
         *keep,
         F.size("fields").alias("field_count"),
         *[
             F.expr(
-                f"CASE WHEN array_position(listed, {sql_literal(name)}) > 0 THEN "
+                f"CASE WHEN table_name IN ({owners[name]}) AND array_position(listed, {sql_literal(name)}) > 0 THEN "
                 f"try_element_at(fields, CAST(array_position(listed, {sql_literal(name)}) AS INT)) END"
             ).alias(f"_raw{i}")
             for i, name in enumerate(names)
         ],
         *[
-            F.expr(f"NOT array_contains(listed, {sql_literal(name)})").alias(f"_unlisted{i}")
+            F.expr(
+                f"table_name NOT IN ({owners[name]}) OR NOT array_contains(listed, {sql_literal(name)})"
+            ).alias(f"_unlisted{i}")
             for i, name in enumerate(names)
         ],
     )
@@ -280,7 +295,7 @@ def parse_table(
         ],
     )
     typed_fields = []
-    for i, (name, dtype, _) in enumerate(columns):
+    for i, (name, dtype) in enumerate(types.items()):
         typed_fields.append(F.expr(_convert_sql(i, dtype)).alias(name))
         typed_fields.append(F.expr(f"_unlisted{i} OR _null{i}").alias(f"_empty{i}"))
     typed = decoded.select(
@@ -295,10 +310,22 @@ def parse_table(
         f"WHEN NOT covered OR NOT ({all_ok}) THEN '{REASON_BAD_VALUE}' END"
     )
     return typed.select(
-        "file_name", "line_no", "tuple_no", "raw", "listed", reason.alias("reason"), *names
+        "table_name", "file_name", "line_no", "tuple_no", "raw", "listed", reason.alias("reason"), *names
     )
 
 
+def parse_table(
+    lines: DataFrame, table: str, columns: list[tuple[str, T.DataType, str]] | None = None
+) -> DataFrame:
+    """``parse_tables`` for one table."""
+    return parse_tables(lines, {table: DUMP_TABLES[table] if columns is None else columns})
+
+
+def of_table(parsed: DataFrame, table: str) -> DataFrame:
+    """The tuples of one table in what ``parse_tables`` returns."""
+    return parsed.where(F.col("table_name") == table)
+
+
 def accepted_rows(parsed: DataFrame, columns: list[tuple[str, T.DataType, str]]) -> DataFrame:
     """The loaded rows of a parsed table, in the table's column order."""
     return parsed.where(F.col("reason").isNull()).select(*[n for n, _, _ in columns])
@@ -314,28 +341,20 @@ def read_sql_dump(
     """
     columns = DUMP_TABLES[table] if columns is None else columns
     parsed = parse_table(lines, table, columns)
-    return accepted_rows(parsed, columns), rejects_of(parsed, table)
+    return accepted_rows(parsed, columns), rejects_of(parsed)
 
 
-def rejects_of(parsed: DataFrame, table: str) -> DataFrame:
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The tuples left out, with file, line, position and reason."""
     return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(table).alias("table_name"),
-        "file_name",
-        "line_no",
-        "tuple_no",
-        "reason",
-        "raw",
+        "table_name", "file_name", "line_no", "tuple_no", "reason", "raw"
     )
 
 
 def dump_rejects(lines: DataFrame, tables: list[str] | None = None) -> DataFrame:
     """Rejected tuples of every table, with file, line, position and reason."""
     tables = list(DUMP_TABLES) if tables is None else tables
-    out = None
-    for table in tables:
-        rejects = rejects_of(parse_table(lines, table), table)
-        out = rejects if out is None else out.unionByName(rejects)
-    return out
+    return rejects_of(parse_tables(lines, {t: DUMP_TABLES[t] for t in tables}))
 
 
 def category_rows(lines: DataFrame) -> DataFrame:
@@ -363,23 +382,12 @@ def load_audit(lines: DataFrame) -> DataFrame:
     Tuple outcomes of both tables are counted per file with one
     aggregation; files without INSERT lines get zeros.
     """
-    outcomes = None
-    for table in DUMP_TABLES:
-        parsed = parse_table(lines, table)
-        ok = F.col("reason").isNull().cast("long")
-        part = parsed.select(
-            "file_name",
-            (ok if table == VIDEO_TABLE else F.lit(0).cast("long")).alias("video_ok"),
-            (ok if table == CATEGORY_TABLE else F.lit(0).cast("long")).alias("category_ok"),
-            F.col("reason").isNotNull().cast("long").alias("rejected"),
-            (F.col("reason") == REASON_TRUNCATED).alias("cut"),
-        )
-        outcomes = part if outcomes is None else outcomes.unionByName(part)
-    per_file = outcomes.groupBy("file_name").agg(
-        F.sum("video_ok").alias("video_rows"),
-        F.sum("category_ok").alias("category_rows"),
-        F.sum("rejected").alias("reject_count"),
-        F.max("cut").alias("truncated"),
+    loaded = lambda table: F.count_if((F.col("table_name") == table) & F.col("reason").isNull())
+    per_file = parse_tables(lines).groupBy("file_name").agg(
+        loaded(VIDEO_TABLE).alias("video_rows"),
+        loaded(CATEGORY_TABLE).alias("category_rows"),
+        F.count("reason").alias("reject_count"),
+        F.max(F.col("reason") == REASON_TRUNCATED).alias("truncated"),
     )
     line_counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
     return line_counts.join(per_file, "file_name", "left").select(

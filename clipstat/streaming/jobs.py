@@ -166,17 +166,13 @@ def dump_ingest_stream(
     stream = stream_files(spark, source, DUMP_LINE_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        videos = sqldump.parse_table(batch, sqldump.VIDEO_TABLE).persist()
+        parsed = sqldump.parse_tables(batch).persist()
         try:
+            videos = sqldump.of_table(parsed, sqldump.VIDEO_TABLE)
             write_batch(sqldump.accepted_rows(videos, VIDEO_COLUMNS), f"{folder}/rows", batch_id)
-            rejects = sqldump.rejects_of(videos, sqldump.VIDEO_TABLE).unionByName(
-                sqldump.rejects_of(
-                    sqldump.parse_table(batch, sqldump.CATEGORY_TABLE), sqldump.CATEGORY_TABLE
-                )
-            )
-            write_batch(rejects, f"{folder}/rejects", batch_id)
+            write_batch(sqldump.rejects_of(parsed), f"{folder}/rejects", batch_id)
         finally:
-            videos.unpersist()
+            parsed.unpersist()
 
     run_until_caught_up(stream, f"{folder}/checkpoint", handle, output_mode="append")
     rows = read_log(spark, f"{folder}/rows", VIDEO_SCHEMA).select(*VIDEO_COLUMN_NAMES)

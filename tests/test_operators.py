@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clipstat.functions import one_decimal, publish_day, wan_label
-from clipstat.operators import distribution, engagement, quality, summary, trend
-from clipstat.operators.approx import sketch_top
+from clipstat.operators import approx, distribution, engagement, quality, summary, trend
+from clipstat.operators.approx import summarised_top
 from clipstat.plans import jobs
 from clipstat.sources.tables import read_videos
 from tests.conftest import data_dir
@@ -318,28 +318,43 @@ def test_time_conversions_of_extreme_epochs(spark):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
-def test_sketch_top_equals_exact_ranking(spark, folder):
-    from clipstat.operators import approx
-
+def test_summarised_top_equals_exact_ranking(spark, folder):
     v = read_videos(spark, data_dir(folder))
     exact = [(r["owner_name"], r["total_views"], r["rank"]) for r in summary.top_creators(v).orderBy("rank").collect()]
-    got = [tuple(r) for r in approx.sketch_top(v).orderBy("rank").collect()]
-    assert got == exact
-    # A narrow sketch collides a lot; the result must stay exact.
-    narrow = [tuple(r) for r in approx.sketch_top(v, width=16, depth=2).orderBy("rank").collect()]
-    assert narrow == exact
-
+    # A summary of few names cuts a lot; the result must stay exact.
+    for held in (approx.HELD, 20, 3):
+        got = [tuple(r) for r in summarised_top(v, held=held).orderBy("rank").collect()]
+        assert got == exact
 
-def test_sketch_top_with_few_names_and_null_totals(spark):
-    from clipstat.operators import approx
 
+def test_summarised_top_with_few_names_and_null_totals(spark):
     v = video_frame(
         spark,
         ["aid", "owner_name", "view_count"],
         [(1, "a", 5), (2, None, 7), (3, "b", None), (4, "a", 1)],
     )
-    got = [tuple(r) for r in approx.sketch_top(v).orderBy("rank").collect()]
+    got = [tuple(r) for r in summarised_top(v).orderBy("rank").collect()]
     assert got == [(None, 7, 1), ("a", 6, 2), ("b", None, 3)]
+    assert summarised_top(v.limit(0)).count() == 0
+
+
+def test_negative_views_lower_a_total(spark):
+    made = [(1, f"n{i}", 1000 - i) for i in range(40)] + [(2, "n0", -990)]
+    v = video_frame(spark, ["aid", "owner_name", "view_count"], made)
+    got = [tuple(r) for r in summarised_top(v, k=3).orderBy("rank").collect()]
+    assert got == [("n1", 999, 1), ("n2", 998, 2), ("n3", 997, 3)]
+
+
+def test_summaries_stay_small_with_very_many_names(spark):
+    ids = F.col("id")
+    name = F.when(ids % 4 == 0, F.concat(F.lit("known"), ids % 48)).otherwise(F.concat(F.lit("n"), ids))
+    v = spark.range(0, 1_000_000, 1, 4).select(name.alias("owner_name"), (ids % 7 + 1).alias("view_count"))
+    held = 500
+    assert approx.summaries(v, "owner_name", "view_count", held).count() <= 4 * (2 * held + 1)  # of 750,012 names
+    assert 10 <= approx.candidates(v, "owner_name", "view_count", 10, held).count() <= 4 * held
+    exact = v.groupBy("owner_name").agg(F.sum("view_count").alias("t")).orderBy(F.desc("t"), "owner_name").limit(10).collect()
+    got = summarised_top(v, held=held).orderBy("rank").collect()
+    assert [(r.owner_name, r.approx_total_views) for r in got] == [tuple(r) for r in exact]
 
 
 def test_video_name_collisions_count_rows(spark):
@@ -376,9 +391,9 @@ def test_a_missing_column_is_an_error(spark, scratch):
         read_videos(spark, scratch)
 
 
-def test_sketch_top_keeps_names_with_negative_totals(spark):
+def test_summarised_top_keeps_names_with_negative_totals(spark):
     df = spark.createDataFrame([("a", 7), ("b", -5), ("b", -1), ("c", None)], "owner_name string, view_count long")
-    found = [tuple(r) for r in sketch_top(df).collect()]
+    found = [tuple(r) for r in summarised_top(df).collect()]
     assert found == [("a", 7, 1), ("b", -6, 2), ("c", None, 3)]
     many = spark.createDataFrame([(f"n{i}", i - 20) for i in range(40)], "owner_name string, view_count long")
-    assert [r.owner_name for r in sketch_top(many, k=30, width=16).collect()] == [f"n{i}" for i in range(39, 9, -1)]
+    assert [r.owner_name for r in summarised_top(many, k=30, held=16).collect()] == [f"n{i}" for i in range(39, 9, -1)]

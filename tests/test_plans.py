@@ -61,3 +61,21 @@ def test_duplicates_take_one_narrow_shuffle_and_no_join(spark):
     text = plan(quality.exact_duplicates(v))
     assert "Join" not in text
     assert text.count("Exchange hashpartitioning") == 1 and "sha2" in text
+
+
+def test_dump_tuples_are_matched_once_for_all_tables(spark):
+    from clipstat.sources import sqldump
+    from clipstat.sources.tables import read_dump_lines
+
+    lines = read_dump_lines(spark, data_dir("sf0.001"))
+    for frame in (sqldump.parse_tables(lines), sqldump.load_audit(lines), sqldump.dump_rejects(lines)):
+        assert plan(frame).count("regexp_extract_all(rest") == 1
+
+
+def test_approximate_density_groups_rows_once(spark):
+    v = read_videos(spark, data_dir("sf0.001"))
+    density = distribution.approx_kde(v)
+    density.collect()
+    final = plan(density).split("Initial Plan")[0]
+    # The counts by second are shuffled once and read again from there.
+    assert final.count("Exchange hashpartitioning(duration") - final.count("ReusedExchange") <= 1

@@ -45,7 +45,7 @@ def test_worked_example(spark):
     parsed = sqldump.parse_table(lines, "t", SMALL)
     got = sorted(tuple(r) for r in sqldump.accepted_rows(parsed, SMALL).collect())
     assert got == [(1, "a;b),(c", "it's\nok", None), (2, "NULL", "back\\n", "")]
-    rejects = sorted((r["line_no"], r["tuple_no"], r["reason"]) for r in sqldump.rejects_of(parsed, "t").collect())
+    rejects = sorted((r["line_no"], r["tuple_no"], r["reason"]) for r in sqldump.rejects_of(parsed).collect())
     assert rejects == [(3, 1, "field_count"), (3, 2, "bad_value")]
 
 
@@ -71,7 +71,7 @@ def test_escapes_column_lists_and_cut_lines(spark):
         (7, "a", "b", "c"),
         (10, "a", "b", "c"),
     ]
-    rejects = sorted((r["line_no"], r["tuple_no"], r["reason"]) for r in sqldump.rejects_of(parsed, "t").collect())
+    rejects = sorted((r["line_no"], r["tuple_no"], r["reason"]) for r in sqldump.rejects_of(parsed).collect())
     assert rejects == [
         (2, 2, "truncated"),
         (3, 2, "truncated"),
