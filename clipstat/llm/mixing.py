@@ -85,24 +85,55 @@ def draw_slots(plan: DataFrame, block: int, shards: int, seed: int) -> DataFrame
     )
 
 
+def _cut(placed: DataFrame, block: int) -> DataFrame:
+    """One row for each block that a document has words in, with these words only as ``piece``.
+
+    A document within one block, or without words, keeps its text as it is.
+    """
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+
+    def pieces(found: Column) -> Column:
+        def piece(number: Column) -> Column:
+            low, high = F.greatest(start, number * block), F.least(end, (number + 1) * block)
+            text = F.array_join(F.slice(found, (low - start + 1).cast("int"), (high - low).cast("int")), "")
+            return F.struct(number.alias("block"), low.alias("low"), high.alias("high"), text.alias("piece"))
+
+        return F.transform(F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + size - 1) div {block}")), piece)
+
+    number = F.when(F.col("size") > 0, F.expr(f"start div {block}")).otherwise(-1)
+    whole = F.array(F.struct(number.alias("block"), start.alias("low"), end.alias("high"), F.col("text").alias("piece")))
+    within = F.expr(f"size = 0 or start div {block} = (start + size - 1) div {block}")
+    # The words are bound to a lambda's argument, so that they are found once and not for every block.
+    cut = F.when(within, whole).otherwise(F.transform(F.array(words), pieces)[0])
+    return placed.select(*(c for c in placed.columns if c != "text"), F.inline(cut))
+
+
+def _first_words(text: str, count: str) -> Column:
+    words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    return F.array_join(F.slice(words, 1, F.col(count).cast("int")), "")
+
+
 def mixed_pieces(
     documents: DataFrame, number: str, text: str, source: str, carry: list[str], weights: tuple[int, ...] = (1, 2, 3),
     block: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 0,
 ) -> DataFrame:
     """The mix as pieces of documents, and the documents it leaves out.
 
-    For each document and each slot that takes words of it one row: the
-    ``carry`` columns, ``size`` (words of the document), ``source_size``,
-    ``target``, ``begin`` and ``taken`` (first word of the piece and number of
-    words), ``shard``, ``part`` and ``place`` (which together name the
-    document's row).  A document that no slot takes has one row with ``taken``
-    0.  A document is taken at most ``MAX_REPEATS`` times.  Null texts and
-    texts without words have size 0; a null source is a source of its own.
-    Repeated rows are documents of their own; an empty input gives no rows.
+    For each document and each slot that takes words of it one row:
+    ``document`` (a struct of the ``carry`` columns), ``piece`` (the words taken, with the white
+    space before each; the text itself if it is taken whole), ``begin`` and
+    ``taken`` (the first of these words and their number), ``size`` (words of the document),
+    ``source_size``, ``target``, ``shard``, ``part`` and ``place`` (which with ``id``, the
+    source's number, name the document's row).  Blocks that no slot takes have ``taken`` 0 and no
+    piece, and so have documents without words.  A document is taken at most
+    ``MAX_REPEATS`` times.  Null texts and texts without words have size 0; a null source is a
+    source of its own.  Repeated rows are documents of their own; an empty
+    input gives no rows.
     """
     space = Workspace(documents.sparkSession, "mix")
     own = documents.select(
-        *(F.col(c).alias(f"c_{i}") for i, c in enumerate(carry)), F.col(source).alias("source"),
+        F.struct(*(F.col(f"`{c}`") for c in carry)).alias("document"), F.col(text).alias("text"), F.col(source).alias("source"),
         word_count(text).alias("size"), row_key(number, text).alias("key"),
     ).withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(_PARTS)))
     parts = space.save(own.groupBy("source", "part").agg(F.sum("size").alias("words")))
@@ -119,25 +150,13 @@ def mixed_pieces(
         .withColumn("place", F.row_number().over(order))
         .withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(starts, ["id", "part"])
-        .withColumn("start", F.col("offset") + F.col("before"))
-    )
-    cut = F.expr(f"if(size = 0, array(-1L), sequence(start div {block}, (start + size - 1) div {block}))")
-    pieces = (
-        placed.withColumn("block", F.explode(cut))
-        .withColumn("low", F.expr(f"greatest(start, block * {block})"))
-        .withColumn("high", F.expr(f"least(start + size, (block + 1) * {block})"))
+        .withColumn("start", F.col("offset") + F.col("before")).drop("key", "offset", "before")
     )
     slots = space.save(draw_slots(plan, block, shards, seed))  # written, so that the join knows their size
-    drawn = pieces.join(slots, ["id", "block"], "left")
+    drawn = _cut(placed, block).join(slots, ["id", "block"], "left")
     taken = F.expr(f"if(used is null, 0L, greatest(0L, least(high, block * {block} + used) - low))")
-    return drawn.select(
-        *(F.col(f"c_{i}").alias(c) for i, c in enumerate(carry)), "size", "source_size", "target",
-        (F.col("low") - F.col("start")).alias("begin"), taken.alias("taken"), "shard", "id", "part", "place",
+    piece = F.when(F.col("taken") == F.col("high") - F.col("low"), F.col("piece")).otherwise(_first_words("piece", "taken"))
+    return drawn.withColumn("taken", taken).select(
+        "document", F.when(F.col("taken") > 0, piece).alias("piece"), (F.col("low") - F.col("start")).alias("begin"), "taken",
+        "size", "source_size", "target", "shard", "id", "part", "place",
     )
-
-
-def piece_text(text: str) -> Column:
-    """The words from ``begin`` on, ``taken`` of them, with the white space before each."""
-    tokens = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    piece = F.array_join(F.slice(tokens, F.col("begin").cast("int") + 1, F.col("taken").cast("int")), "")
-    return F.when(F.col("taken") == F.col("size"), F.col(text)).otherwise(piece)

@@ -44,13 +44,13 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of the sources by weights 1, 2, 3 takes."""
-    pieces = mixing.mixed_pieces(_table(spark, folder, "documents"), "doc_id", "text", "source", ["doc_id", "text"])
+    """How many words of every document a mix of the sources by weights 1, 2, 3 takes, and its output shards with them."""
+    pieces = mixing.mixed_pieces(_table(spark, folder, "documents"), "doc_id", "text", "source", ["doc_id"])
+    shard = F.when(F.col("taken") > 0, F.col("shard"))
     return (
-        pieces.withColumn("piece", mixing.piece_text("text"))
-        .groupBy("id", "part", "place", "doc_id", "size", "source_size", "target")
-        .agg(F.sum(mixing.word_count("piece")).alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
+        pieces.groupBy("id", "part", "place", "document.doc_id", "size", "source_size", "target")
+        .agg(F.sum(mixing.word_count("piece")).alias("words"), F.sort_array(F.collect_set(shard)).alias("shards"))
+        .select("doc_id", "size", "source_size", "target", F.col("words").alias("taken"), "shards")
     )
 
 

@@ -14,6 +14,11 @@ def row_key(number: str, text: str) -> Column:
     return F.xxhash64(F.col(number), F.col(text))
 
 
+def packed(documents: DataFrame) -> Column:
+    """All columns as one struct ``document``, out of the way of an operator's own columns."""
+    return F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document")
+
+
 def fold(number: str, folds: int) -> Column:
     """Which of ``folds`` parts a document belongs to, from its id alone."""
     return F.crc32(F.coalesce(F.col(number).cast("string"), F.lit(""))) % folds
@@ -21,5 +26,5 @@ def fold(number: str, folds: int) -> Column:
 
 def keep_by_key(documents: DataFrame, number: str, text: str, kept: DataFrame, how: str) -> DataFrame:
     """Documents whose key is (``left_semi``) or isn't (``left_anti``) in ``kept._row``."""
-    keyed = documents.withColumn("_row", row_key(number, text))
-    return keyed.join(kept.select("_row"), "_row", how).select(*(F.col(f"`{c}`") for c in documents.columns))
+    keyed = documents.select(packed(documents), row_key(number, text).alias("row"))
+    return keyed.join(kept.select(F.col("_row").alias("row")), "row", how).select("document.*")

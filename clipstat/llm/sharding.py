@@ -32,51 +32,52 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
 def shuffled_shards(
     records: DataFrame,
     key: str,
-    size: str,
+    size: str | Column,
     shards: int,
     seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """All records with ``shard`` (int) and ``slot`` (long), the place in the shuffled shard.
 
-    ``size`` names a column with each record's bytes.  Slots run from 0
+    ``size`` is a column with each record's bytes, or its name.  Slots run from 0
     without gaps in every shard, and a rerun gives every record the same slot.
+    Every shard has as many buckets as its bytes need.
     Records with a null key share one shard but are spread over its buckets by
     their other columns; only fully equal records are interchangeable.  An
     empty input gives an empty result.  Existing columns named ``shard`` or
-    ``slot`` are replaced.
+    ``slot`` are replaced, all others are kept whatever their names.
     """
     spark = records.sparkSession
     space = Workspace(spark, "shards")
-    total = records.agg(F.sum(F.col(size).cast("double"))).first()[0] or 0
-    buckets = int(total // (bucket_bytes * shards)) + 1
+    records = records.withColumn("slot", F.col(size) if isinstance(size, str) else size)
     columns = [c for c in records.columns if c not in ("shard", "slot")]
-    content = F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in columns))
-    placed = records.select(
-        *(F.col(f"`{c}`") for c in columns),
-        shard_of(F.col(f"`{key}`"), shards, seed).alias("shard"),
-        content.alias("_content"),
-    ).withColumn("_cell", F.col("shard").cast("long") * buckets + F.pmod("_content", F.lit(buckets)))
-
-    counts = space.save(placed.groupBy("shard", "_cell").count())
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    shard = shard_of(F.col(f"`{key}`"), shards, seed).alias("shard")
+    held = dict(records.groupBy(shard).agg(F.sum(F.col("slot").cast("double"))).collect())  # a row for each shard
+    buckets = [int((held.get(s) or 0) // bucket_bytes) + 1 for s in range(shards)]
+    first = [sum(buckets[:s]) for s in range(shards)]
+    own = lambda numbers: F.array(*(F.lit(n).cast("long") for n in numbers))[F.col("shard")]
+    placed = (
+        records.select(
+            F.struct(*(F.col(f"`{c}`") for c in columns)).alias("record"), shard,
+            F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in columns)).alias("content"),
+        )
+        .withColumn("cell", own(first) + F.pmod("content", own(buckets)))
+    )
+    counts = space.save(placed.groupBy("shard", "cell").count())
+    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "_cell"):
-            cells = table.column("_cell").to_numpy()
+        for table in whole_groups(batches, "cell"):
+            cells = table.column("cell").to_numpy()
             starts = group_starts(cells)
             order, place = np.empty(len(cells), np.int64), np.empty(len(cells), np.int64)
-            for first, last in zip(starts[:-1], starts[1:], strict=True):
-                draw = np.random.default_rng([seed, int(cells[first])])
-                order[first:last] = first + draw.permutation(last - first)
-                place[first:last] = np.arange(last - first)
-            yield from table.take(order).append_column("_place", pa.array(place)).to_batches()
+            for begin, end in zip(starts[:-1], starts[1:], strict=True):
+                draw = np.random.default_rng([seed, int(cells[begin])])
+                order[begin:end] = begin + draw.permutation(end - begin)
+                place[begin:end] = np.arange(end - begin)
+            yield from table.take(order).append_column("place", pa.array(place)).to_batches()
 
-    schema = StructType([*placed.schema.fields, StructField("_place", LongType())])
-    mixed = (
-        placed.repartition("_cell").sortWithinPartitions("_cell", "_content").mapInArrow(shuffle, schema)
-    )
-    return mixed.join(offsets, "_cell").select(
-        *(F.col(f"`{c}`") for c in columns), "shard", (F.col("_offset") + F.col("_place")).alias("slot")
-    )
+    schema = StructType([*placed.schema.fields, StructField("place", LongType())])
+    mixed = placed.repartition(sum(buckets), "cell").sortWithinPartitions("cell", "content").mapInArrow(shuffle, schema)
+    return mixed.join(offsets, "cell").select("record.*", "shard", (F.col("offset") + F.col("place")).alias("slot"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipstat.llm import languages, mixing, quality, queries
+from clipstat.llm import languages, mixing, quality, queries, sharding
 from tests.llm.made import SCHEMA, invented
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,16 +84,42 @@ def test_shards_and_mix_describe_the_texts_they_put_out(spark, folder, monkeypat
     place, deal = folder(invented(8, 30)), queries.sharding.shuffled_shards
     monkeypatch.setattr(queries.sharding, "shuffled_shards", lambda *a: deal(*a).withColumn("text", F.lit("xy")))
     assert {(r.size, r.text_crc32) for r in queries.document_shards(spark, place).collect()} == {(10, zlib.crc32(b"xy"))}
-    monkeypatch.setattr(mixing, "piece_text", lambda text: F.lit(""))
+    mix = mixing.mixed_pieces
+    monkeypatch.setattr(mixing, "mixed_pieces", lambda *a: mix(*a).withColumn("piece", F.lit("")))
     assert {r.taken for r in queries.source_mix(spark, place).collect()} == {0}
 
 
 def test_mixed_pieces_give_back_the_words_they_name(spark):
     rows = [(i, t, None, "a", 0) for i, t, *_ in invented(3, 80)]
     pieces = mixing.mixed_pieces(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source", ["doc_id", "text"], block=32)
-    for r in pieces.where("taken > 0").withColumn("piece", mixing.piece_text("text")).collect():
-        assert SPACED.findall(r.piece) == SPACED.findall(r.text)[r.begin : r.begin + r.taken]
-        assert r.piece in r.text
+    for r in pieces.where("taken > 0").collect():
+        text = r.document.text
+        assert SPACED.findall(r.piece) == SPACED.findall(text)[r.begin : r.begin + r.taken]
+        assert r.piece in text and (r.piece == text or r.taken < r.size)
+
+
+def test_documents_are_cut_before_they_meet_the_slots(spark):
+    texts = [" ".join(f"w{i}" for i in range(n)) + " \n" for n in (500, 1, 31, 33)] + [None, ""]
+    sizes = [len(SPACED.findall(t or "")) for t in texts]
+    rows = [(i, t, size, 7 * i) for i, (t, size) in enumerate(zip(texts, sizes, strict=True))]
+    cut = mixing._cut(spark.createDataFrame(rows, "n long, text string, size long, start long"), 32)
+    assert "text" not in cut.columns
+    found = defaultdict(list)
+    for r in cut.orderBy("n", "block").collect():
+        words = SPACED.findall(r.piece or "")
+        assert len(words) == r.high - r.low <= 32
+        found[r.n] += words
+    assert [found[i] for i in range(len(texts))] == [SPACED.findall(t or "") for t in texts]
+
+
+def test_a_shard_with_most_bytes_gets_more_buckets(spark):
+    rows = spark.createDataFrame([(None, i) for i in range(500)] + [(i, i) for i in range(20)], "id long, n long")
+    found = sharding.shuffled_shards(rows, "id", F.lit(10), 4, bucket_bytes=100).collect()
+    slots = defaultdict(list)
+    for r in found:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(v) == list(range(len(v))) for v in slots.values()) and len(found) == 520
+    assert Counter((r.id, r.n) for r in found) == Counter(map(tuple, rows.collect()))
 
 
 def _leaks(text, items):
