@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipstat.llm import decontamination, languages, mixing, near_duplicates, sharding
-from clipstat.llm.rows import keep_by_key
+from clipstat.llm.rows import keep_by_key, packed
 from clipstat.llm.workspace import Workspace
 
 SHARDS = 24
@@ -33,11 +33,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows that share an id, or have none, count one by one.
     """
     space = Workspace(spark, "one-of-each")
-    placed = space.save(docs.withColumn("_place", F.monotonically_increasing_id()))
-    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_place")
-    found = near_duplicates.groups(placed.select(order.alias("order"), "text"), "order", share=NEAR)
-    dropped = space.save(found.where(~F.col("kept")).select("order._place"))
-    return placed.join(dropped, "_place", "left_anti").select(*docs.columns)
+    placed = space.save(docs.select(packed(docs), F.monotonically_increasing_id().alias("place")))
+    order = F.struct(F.col("document.doc_id").isNull().alias("unknown"), "document.doc_id", "place")
+    found = near_duplicates.groups(placed.select(order.alias("order"), "document.text"), "order", share=NEAR)
+    dropped = space.save(found.where(~F.col("kept")).select("order.place"))
+    return placed.join(dropped, "place", "left_anti").select("document.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +50,16 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix by target weights: each row is the part of a document that one block takes."""
-    pieces = mixing.mixed_pieces(docs, "doc_id", "text", "source", docs.columns).where("taken > 0")
-    cut = pieces.withColumn("text", mixing.piece_text("text"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    pieces = mixing.mixed_pieces(docs, "doc_id", "text", "source", others).where("taken > 0")
+    own = {c: F.col("document").getField(c) for c in others}
+    own |= {"text": F.col("piece"), "n_chars": F.length("piece").cast("long")}
+    return pieces.select(*(own[c].alias(c) for c in docs.columns))
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deals the documents into shuffled output shards."""
-    sized = docs.withColumn("_bytes", F.octet_length(F.coalesce("text", F.lit(""))))
-    return sharding.shuffled_shards(sized, "doc_id", "_bytes", SHARDS).drop("_bytes")
+    return sharding.shuffled_shards(docs, "doc_id", F.octet_length(F.coalesce("text", F.lit(""))), SHARDS)
 
 
 STAGES = [
