@@ -152,8 +152,8 @@ def mixed_pieces(
         .join(starts, ["id", "part"])
         .withColumn("start", F.col("offset") + F.col("before")).drop("key", "offset", "before")
     )
-    slots = space.save(draw_slots(plan, block, shards, seed))  # written, so that the join knows their size
-    drawn = _cut(placed, block).join(slots, ["id", "block"], "left")
+    # Slots grow with the documents, so both sides are shuffled at any size.
+    drawn = _cut(placed, block).join(draw_slots(plan, block, shards, seed).hint("merge"), ["id", "block"], "left")
     taken = F.expr(f"if(used is null, 0L, greatest(0L, least(high, block * {block} + used) - low))")
     piece = F.when(F.col("taken") == F.col("high") - F.col("low"), F.col("piece")).otherwise(_first_words("piece", "taken"))
     return drawn.withColumn("taken", taken).select(
