@@ -86,6 +86,7 @@ def contamination(
     for length in short:
         targets = targets.union(windows(length))
     targets = space.save(targets.distinct())
+    known = targets.select("window").distinct()  # so that items which share a window don't multiply its occurrences
     prints = items.withColumn("g", _grams("w", GRAM)).select(F.explode(_winnowed("g")).alias("print"))
     for length in short:
         prints = prints.union(windows(length).select("window"))
@@ -107,7 +108,7 @@ def contamination(
     hits = None
     for length in [WINDOW, *short]:
         places = suspects.select("_row", F.posexplode(_grams("w", length)).alias("at", "window"))
-        part = places.join(targets, "window").select("_row", "item", "at", F.lit(length).alias("length"))
+        part = places.join(known, "window").select("_row", "window", "at", F.lit(length).alias("length"))
         hits = part if hits is None else hits.union(part)
     hits = space.save(hits)
     covered = (
@@ -115,5 +116,6 @@ def contamination(
         .select("_row", F.explode(F.expr("sequence(at, at + length - 1)")).alias("word"))
         .distinct().groupBy("_row").agg(F.count("*").alias("n_hit"))
     )
-    listed = hits.select("_row", "item").distinct().groupBy("_row").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    own = hits.select("_row", "window").distinct().join(targets, "window").select("_row", "item").distinct()
+    listed = own.groupBy("_row").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return covered.join(listed, "_row")

@@ -24,6 +24,7 @@ from clipstat.llm.workspace import Workspace
 
 LENGTH = 200
 GRAM = 64
+_WHOLE = -1  # in place of the spans of a row that occurs again
 
 
 def _contexts(length: int):
@@ -121,11 +122,16 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     spark = documents.sparkSession
     space = Workspace(spark, "repeated-strings")
     source = documents.select(F.col(number).alias("number"), row_key(number, text).alias("row"), F.col(text).alias("text"))
-    table = space.save(source.select("row", "text").mapInArrow(_contexts(length), CONTEXTS))
+    # Rows that occur again repeat all of their strings; one of each is searched, for the sake of the others.
+    copied = space.save(source.groupBy("row").count().where("count > 1").select("row"))
+    once = source.join(copied, "row", "left_anti").select("row", "text").union(
+        source.join(copied, "row", "left_semi").groupBy("row").agg(F.first("text").alias("text"))
+    )
+    table = space.save(once.mapInArrow(_contexts(length), CONTEXTS))
     found = space.save(suspects(table, earlier=False))
     space.drop(table)
     listed = found.where("open").groupBy("row").agg(F.collect_list(span("first", "last - first + 1")).alias("spans"))
-    suffixes = source.join(listed, "row").select("row", "text", "spans")
+    suffixes = once.join(listed, "row").select("row", "text", "spans")
     suffixes = space.save(suffixes.mapInArrow(_suffixes(length), "t1 int, t2 long, row long, at int"))
     order = ["t1", "t2", "row", "at"]
     ranked = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -138,13 +144,16 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
         found.where("settled").select("row", span("first", f"last - first + {length}").alias("span"))
         .union(equal.where("equal").select("row", span("at", str(length)).alias("span")))
         .union(spark.createDataFrame(borders, "row long, at int").select("row", span("at", str(length)).alias("span")))
+        .join(copied, "row", "left_anti")
+        .union(copied.select("row", F.lit(_WHOLE).alias("span")))
     )
 
     def describe(data: bytes, own: np.ndarray) -> tuple:
         if not len(own):
             return len(data), 0, 0, data
-        gone = covered(own, len(data))
-        runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+        whole = own[0] == _WHOLE
+        gone = np.full(len(data), len(data) >= length) if whole else covered(own, len(data))
+        runs = int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
         return len(data), int(gone.sum()), runs, np.frombuffer(data, np.uint8)[~gone].tobytes()
 
     result = cut(source, spans, "n_bytes long, n_removed long, n_spans long, kept binary", describe)

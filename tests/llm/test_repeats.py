@@ -66,6 +66,18 @@ def test_strings_that_share_only_their_first_half_stay(spark):
     assert len(found) == 80 and not any(r.n_removed for r in found)
 
 
+def test_many_equal_rows_lose_all_that_a_string_covers(spark):
+    draw = random.Random(3)
+    text, other, short = ("".join(draw.choices("abcdefgh", k=n)) for n in (310, 500, 199))
+    same = spark.range(20_000).select(F.lit(7).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    near = [(7, text + "!"), (8, other[:100] + text[50:260] + other[100:]), (9, other), (5, short), (5, short), (5, None), (5, None), (6, ""), (6, "")]
+    found = repeated_strings.without_repeats(same.union(spark.createDataFrame(near, "doc_id long, text string")))
+    rows = [(7, text), (7, text), *near]  # two copies decide alike
+    expected = Counter((i, *e) for (i, _), e in zip(rows, _without([(t or "").encode() for _, t in rows], 200), strict=True))
+    expected[7, 310, 310, 1, b""] += 20_000 - 2
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()) == expected
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_strings.without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -98,6 +99,14 @@ def test_mixed_pieces_give_back_the_words_they_name(spark):
         assert r.piece in text and (r.piece == text or r.taken < r.size)
 
 
+def test_items_that_share_a_window_are_all_listed(spark, folder):
+    rows = [(1, "word " * 3000, "en", "a", 0), (2, "none", "en", "a", 0)]
+    found = queries.benchmark_leaks(spark, folder(rows, [(i, "Word") for i in range(1000)])).collect()
+    listed = hashlib.sha256(",".join(sorted(str(i) for i in range(1000))).encode()).hexdigest()
+    assert {(r.doc_id, r.n_hit, r.n_items) for r in found} == {(1, 3000, 1000), (2, 0, 0)}
+    assert {r.items_sha256 for r in found if r.contaminated} == {listed}
+
+
 def test_documents_are_cut_before_they_meet_the_slots(spark):
     texts = [" ".join(f"w{i}" for i in range(n)) + " \n" for n in (500, 1, 31, 33)] + [None, ""]
     sizes = [len(SPACED.findall(t or "")) for t in texts]
