@@ -24,13 +24,14 @@ from clipstat.llm.workspace import Workspace
 
 LENGTH = 200
 GRAM = 64
+_SLICE = 1 << 19  # bytes of text that are hashed at once
 _WHOLE = -1  # in place of the spans of a row that occurs again
 
 
 def _contexts(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = min(GRAM, length)
-        for batch, data, offsets in tb.slices(batches, "text"):
+        for batch, data, offsets in tb.slices(batches, "text", _SLICE):
             if len(data) < length:
                 continue
             hashed = tb.SpanHasher(data)
@@ -52,7 +53,7 @@ def _suffixes(length: int):
     """Tokens of the suffixes of every open context."""
 
     def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in tb.slices(batches, "text"):
+        for batch, data, offsets in tb.slices(batches, "text", _SLICE):
             hashed = tb.SpanHasher(data)
             spans = batch.column("spans")
             packed = spans.flatten().to_numpy()
