@@ -2,7 +2,7 @@
 
 A row replaces another when its ``insert_time`` is later (a null time is
 older than any time); on equal times the larger ``view_count`` wins (null
-lowest), and remaining ties are broken by a hash of the whole row.  The choice
+lowest), and remaining ties are broken by a digest of the other columns.  The choice
 doesn't depend on the order in which rows arrive, or on how often.
 """
 
@@ -25,7 +25,7 @@ def latest_per_key(rows: DataFrame, key: str = "aid", order_keys: list[str] = OR
 
 def current_videos(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of each video's newest row."""
-    return KeyedTable(spark, folder, VIDEO_SCHEMA, "aid", "insert_time timestamp, view_count long, whole long")
+    return KeyedTable(spark, folder, VIDEO_SCHEMA, "aid", "insert_time timestamp, view_count long, digest string")
 
 
 def merge_loads(spark: SparkSession, videos: DataFrame, folder: str) -> DataFrame:

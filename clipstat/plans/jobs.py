@@ -40,15 +40,19 @@ UTC8 = 8
 DEFAULT_LOAD_TIME = datetime(2025, 3, 7, tzinfo=timezone.utc)
 
 
+# Continuous jobs that end with the result of another one, and share its statement.
+SAME_STATEMENT = {"stream_latest_videos": "video_upsert_latest", "stream_view_forecast": "view_forecast"}
+
+
 def sql_statement(name: str) -> str | None:
     """The plain-SQL statement of job ``name``, if it has one."""
-    path = resources.files("clipstat.plans").joinpath("sql", f"{name}.sql")
+    path = resources.files("clipstat.plans").joinpath("sql", f"{SAME_STATEMENT.get(name, name)}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
 def sql_statement_names() -> list[str]:
     folder = resources.files("clipstat.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted([p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")] + list(SAME_STATEMENT))
 
 
 # Projections and scalar functions.

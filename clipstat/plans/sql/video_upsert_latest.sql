@@ -3,27 +3,28 @@ FROM (
     SELECT *, row_number() OVER (
         PARTITION BY aid
         ORDER BY insert_time DESC NULLS LAST, view_count DESC NULLS LAST,
-            bvid DESC NULLS LAST,
-            title DESC NULLS LAST,
-            tname DESC NULLS LAST,
-            owner_mid DESC NULLS LAST,
-            owner_name DESC NULLS LAST,
-            pubdate DESC NULLS LAST,
-            duration DESC NULLS LAST,
-            description DESC NULLS LAST,
-            dynamic DESC NULLS LAST,
-            pic_url DESC NULLS LAST,
-            danmaku_count DESC NULLS LAST,
-            reply_count DESC NULLS LAST,
-            favorite_count DESC NULLS LAST,
-            coin_count DESC NULLS LAST,
-            share_count DESC NULLS LAST,
-            like_count DESC NULLS LAST,
-            cid DESC NULLS LAST,
-            dimension_width DESC NULLS LAST,
-            dimension_height DESC NULLS LAST,
-            short_link DESC NULLS LAST,
-            rcmd_reason DESC NULLS LAST
+            md5(concat_ws('|', coalesce(CAST(aid AS VARCHAR), '~'),
+                coalesce(CAST(bvid AS VARCHAR), '~'),
+                coalesce(CAST(title AS VARCHAR), '~'),
+                coalesce(CAST(tname AS VARCHAR), '~'),
+                coalesce(CAST(owner_mid AS VARCHAR), '~'),
+                coalesce(CAST(owner_name AS VARCHAR), '~'),
+                coalesce(CAST(pubdate AS VARCHAR), '~'),
+                coalesce(CAST(duration AS VARCHAR), '~'),
+                coalesce(CAST(description AS VARCHAR), '~'),
+                coalesce(CAST(dynamic AS VARCHAR), '~'),
+                coalesce(CAST(pic_url AS VARCHAR), '~'),
+                coalesce(CAST(danmaku_count AS VARCHAR), '~'),
+                coalesce(CAST(reply_count AS VARCHAR), '~'),
+                coalesce(CAST(favorite_count AS VARCHAR), '~'),
+                coalesce(CAST(coin_count AS VARCHAR), '~'),
+                coalesce(CAST(share_count AS VARCHAR), '~'),
+                coalesce(CAST(like_count AS VARCHAR), '~'),
+                coalesce(CAST(cid AS VARCHAR), '~'),
+                coalesce(CAST(dimension_width AS VARCHAR), '~'),
+                coalesce(CAST(dimension_height AS VARCHAR), '~'),
+                coalesce(CAST(short_link AS VARCHAR), '~'),
+                coalesce(CAST(rcmd_reason AS VARCHAR), '~'))) DESC
     ) AS pick
     FROM weekly_videos
 ) AS ranked

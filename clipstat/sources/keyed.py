@@ -102,8 +102,9 @@ class KeyedTable:
 
 
 def order_by(columns: list[str], schema: T.StructType) -> Column:
-    """``row_order`` by these columns, nulls lowest; rows equal in them by a hash of the whole row."""
-    return F.struct(*columns, F.xxhash64(*schema.names).alias("whole")).alias(ORDER)
+    """``row_order`` by these columns, nulls lowest; rows equal in them by a digest of the others."""
+    others = [F.coalesce(F.col(c).cast("string"), F.lit("~")) for c in schema.names if c not in columns]
+    return F.struct(*columns, F.md5(F.concat_ws("|", *others)).alias("digest")).alias(ORDER)
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:

@@ -19,7 +19,7 @@ SCHEMA = T.StructType().add("id", "long").add("n", "integer").add("t", "string")
 
 
 def _table(spark, folder):
-    return KeyedTable(spark, folder, SCHEMA, "id", "n int, whole long", buckets=4)
+    return KeyedTable(spark, folder, SCHEMA, "id", "n int, digest string", buckets=4)
 
 
 def _merge(spark, table, name, rows):
