@@ -81,3 +81,51 @@ def engagement_correlation(df: DataFrame) -> DataFrame:
         )
         .select("metric", "scope", "tname", "point_count", "correlation", "slope", "intercept")
     )
+
+
+def engagement_outliers(df: DataFrame, spreads: float = 3.0, least: float = 1e-6) -> DataFrame:
+    """Points that lie far from the line of their metric and category.
+
+    The line is the least-squares fit of ``log_value`` on ``log_views``; the
+    spread is the root of the squared residuals over ``n - 2``.  A point counts
+    if its residual exceeds both ``spreads`` spreads and ``least``.  Groups of
+    fewer than three points, or without spread in the views, have none.  The
+    residuals are taken from the line itself rather than from sums of squares,
+    which would lose close fits to rounding.  Only lines and spreads, one row
+    per metric and category, meet the points in joins.
+    """
+    points = engagement_points(df)
+    group = ["metric", "tname"]
+    slope = F.covar_pop("log_views", "log_value") / F.var_pop("log_views")
+    lines = (
+        points.groupBy(*group)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("log_views").alias("mid_views"),
+            F.avg("log_value").alias("mid_value"),
+            F.when(F.min("log_views") < F.max("log_views"), slope).alias("slope"),
+        )
+        .where("n >= 3 AND slope IS NOT NULL")
+    )
+    expected = F.col("mid_value") + F.col("slope") * (F.col("log_views") - F.col("mid_views"))
+    fitted = _beside(points, lines, group).withColumn("expected", expected)
+    fitted = fitted.withColumn("residual", F.col("log_value") - F.col("expected"))
+    squares = F.sum(F.col("residual") * F.col("residual"))
+    spread = fitted.groupBy(*group).agg(F.sqrt(squares / (F.first("n") - 2)).alias("spread"))
+    far = F.abs("residual") > F.greatest(F.col("spread") * spreads, F.lit(least))
+    return _beside(fitted, spread, group).where(far).select(
+        "aid",
+        "tname",
+        "metric",
+        "log_views",
+        "log_value",
+        F.pow(F.lit(10.0), F.col("expected")).alias("expected_count"),
+        (F.col("residual") / F.col("spread")).alias("score"),
+    )
+
+
+def _beside(points: DataFrame, figures: DataFrame, group: list[str]) -> DataFrame:
+    """``points`` with the figures of their group; a null name is a group too."""
+    named = figures.select(*[F.col(c).alias(f"{c}_of") for c in group], *[c for c in figures.columns if c not in group])
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in group]
+    return points.join(named, same).drop(*[f"{c}_of" for c in group])

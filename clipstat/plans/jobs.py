@@ -22,10 +22,13 @@ from clipstat import functions as fn
 from clipstat.operators import approx, distribution, engagement, quality, summary, trend
 from clipstat.operators.catalogue import catalogue_figures
 from clipstat.operators.growth import gains_between_loads
+from clipstat.operators.prediction import predict_new_views
+from clipstat.operators.topics import topic_trends as trends_of_topics
 from clipstat.operators.upsert import merge_loads
-from clipstat.plans import loads, report, weekly
+from clipstat.plans import history, loads, report, weekly
 from clipstat.plans.analysis import prepare, query_view
 from clipstat.session import job_folder
+from clipstat.sources.dumpwriter import export_dump
 from clipstat.sources.loader import utc_timestamp
 from clipstat.schema import VIDEO_SCHEMA
 from clipstat.sources.tables import conform, read_stored_videos, table_path
@@ -340,6 +343,25 @@ def dump_to_report(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.report_on_dumps(spark, lines, out, DEFAULT_LOAD_TIME)
 
 
+def weekly_video_history(spark: SparkSession, folder: str) -> DataFrame:
+    target = stream_folder(spark, "video_history", table_path(folder, "weekly_dumps"))
+    lines = read_dump_lines(spark, folder, "weekly_dumps")
+    return history.load_history(spark, lines, target, DEFAULT_LOAD_TIME)
+
+
+def weekly_report_series(spark: SparkSession, folder: str) -> DataFrame:
+    out = stream_folder(spark, "report_series", table_path(folder, "weekly_dumps"))
+    lines = read_dump_lines(spark, folder, "weekly_dumps")
+    return history.report_series(spark, lines, out, DEFAULT_LOAD_TIME)
+
+
+def merged_dump_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = stream_folder(spark, "merged_dump", table_path(folder, "weekly_dumps"))
+    lines = read_dump_lines(spark, folder, "weekly_dumps")
+    videos = weekly.load_weekly_dumps(spark, lines, f"{out}/loads", DEFAULT_LOAD_TIME)
+    return export_dump(spark, videos, weekly.merged_categories(lines), f"{out}/export")
+
+
 def full_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.run_report(spark, read_videos(spark, folder), job_folder(spark, "report"))
 
@@ -381,6 +403,18 @@ def engagement_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.engagement_correlation(read_videos(spark, folder))
 
 
+def engagement_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.engagement_outliers(read_videos(spark, folder))
+
+
+def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return trends_of_topics(read_videos(spark, folder))
+
+
+def new_video_views(spark: SparkSession, folder: str) -> DataFrame:
+    return predict_new_views(read_videos(spark, folder))
+
+
 def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue_figures(read_videos(spark, folder), read_categories(spark, folder))
 

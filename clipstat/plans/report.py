@@ -200,10 +200,14 @@ def read_report(
     Columns that a table doesn't have are null.
     """
     run = f"{folder.rstrip('/')}/runs/{current_run(spark, folder)}"
+    return as_one({name: spark.read.parquet(f"{run}/{name}") for name in names}, columns)
+
+
+def as_one(tables: dict[str, DataFrame], columns: str) -> DataFrame:
+    """Tables under each other, told apart by ``table_name``, with nulls where one lacks a column."""
     wanted = T.StructType.fromDDL(columns)
     parts = []
-    for name in names:
-        table = spark.read.parquet(f"{run}/{name}")
+    for name, table in tables.items():
         parts.append(
             table.select(
                 F.lit(name).alias("table_name"),

@@ -42,14 +42,7 @@ def load_weekly_dumps(
     table.lacking(lines.select(F.col("file_name").alias("load"))).write.parquet(files)
     pending = spark.read.schema("load string").parquet(files)
     if not pending.isEmpty():
-        # The line's id travels with its number, as numbers may repeat.
-        placed = lines.join(pending, lines["file_name"] == pending["load"], "left_semi").withColumn(
-            "line_no", F.struct("line_no", "line_id")
-        )
-        tuples = sqldump.with_load_time(sqldump.parse_table(placed, sqldump.VIDEO_TABLE), utc_timestamp(load_time)).select(
-            *VIDEO_COLUMN_NAMES, "file_name", "line_no.line_no", "line_no.line_id", "tuple_no", "reason",
-            F.when(F.col("reason").isNotNull() | F.col("aid").isNull(), F.col("raw")).alias("raw"),
-        )
+        tuples = video_tuples(lines.join(pending, lines["file_name"] == pending["load"], "left_semi"), load_time)
         tuples.write.parquet(parsed)
         tuples = spark.read.schema(tuples.schema).parquet(parsed)
         _refused(tuples).write.parquet(f"{target}/refused/run={run}")
@@ -61,6 +54,28 @@ def load_weekly_dumps(
     return table.rows()
 
 
+def video_tuples(lines: DataFrame, load_time: datetime) -> DataFrame:
+    """Every video tuple with its file and place there, and the text of those that can't load."""
+    parsed = sqldump.parse_table(_with_line_id(lines), sqldump.VIDEO_TABLE)
+    return sqldump.with_load_time(parsed, utc_timestamp(load_time)).select(
+        *VIDEO_COLUMN_NAMES, "file_name", "line_no.line_no", "line_no.line_id", "tuple_no", "reason",
+        F.when(F.col("reason").isNotNull() | F.col("aid").isNull(), F.col("raw")).alias("raw"),
+    )
+
+
+def _with_line_id(lines: DataFrame) -> DataFrame:
+    """The line's id travels with its number, as numbers may repeat."""
+    return lines.withColumn("line_no", F.struct("line_no", "line_id"))
+
+
+def merged_categories(lines: DataFrame) -> DataFrame:
+    """One row per ``tid``: the first complete tuple of the last file that has one."""
+    parsed = sqldump.parse_table(_with_line_id(lines), sqldump.CATEGORY_TABLE)
+    place = [-F.col(c) for c in ("line_no.line_no", "line_no.line_id", "tuple_no")]
+    newest = F.max_by("tname", F.struct("file_name", *[p.alias(f"place{i}") for i, p in enumerate(place)]))
+    return parsed.where("reason IS NULL AND tid IS NOT NULL AND tname IS NOT NULL").groupBy("tid").agg(newest.alias("tname"))
+
+
 def _refused(tuples: DataFrame) -> DataFrame:
     """Rejected tuples, and accepted ones whose key is null or was in the file before."""
     columns = "file_name", "line_no", "tuple_no", "aid", "reason", "raw"

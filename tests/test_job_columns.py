@@ -18,6 +18,12 @@ VIDEO_ROW = (
 REPORT_ROW = "table_name string, tname string, owner_name string, pubdate_day date, forecast_date date, video_count bigint, rank int, share_pct double, share_label string, avg_view_count double, total_views bigint, view_count bigint, like_count bigint, reply_count int, danmaku_count int, share_count int, aid bigint, metric string, log_views double, log_value double, bin int, bin_start double, bin_end double, grid_index int, x double, density double, scaled_count double, actual_views bigint, fitted_views double, n bigint, r2 double, predicted_views double, predicted_views_label string"
 
 COLUMNS = {
+    "engagement_outliers": "aid bigint, tname string, metric string, log_views double, log_value double, expected_count double, score double",
+    "merged_dump_export": "table_name string, id bigint, statement string",
+    "new_video_views": "aid bigint, actual_views bigint, predicted_views double",
+    "topic_trends": "load_day date, topic string, video_count bigint, total_views bigint, previous_count bigint",
+    "weekly_report_series": "as_of string, table_name string, tname string, owner_name string, forecast_date date, video_count bigint, rank int, share_pct double, share_label string, avg_view_count double, total_views bigint, n bigint, r2 double, predicted_views double, predicted_views_label string",
+    "weekly_video_history": VIDEO_ROW + ", version int, valid_from string, valid_to string",
     "catalogue_report": "tid int, tname string, video_count bigint, total_views bigint, avg_view_count double",
     "dump_key_violations": "table_name string, id bigint, row_count bigint, distinct_rows bigint",
     "dump_to_report": REPORT_ROW,
