@@ -65,10 +65,11 @@ def linked_vectors(
         rows.where("v is not null").groupBy("v", "kind")
         .agg(F.count("*").alias("n"), F.min("number").alias("number"), F.any_value("x").alias("x"))
     )
-    share = points.groupBy("kind").agg(F.count("*").alias("of"))
+    # A label that fits one cell needs no pivot, so their number is bounded by the vectors, not the labels.
+    share = points.groupBy("kind").agg(F.count("*").alias("of")).where(F.col("of") > CELL)
     drawn = points.join(share, "kind").where(_is_pivot("v", "of"))
     pivots: dict[int, np.ndarray] = {}
-    for row in drawn.select("kind", "x").collect():  # about PIVOTS for each label at most
+    for row in drawn.select("kind", "x").collect():  # about one for each CELL vectors, and PIVOTS for a label, at most
         unit = np.array(row["x"], float)[None]
         pivots[row["kind"]] = np.vstack([*([pivots[row["kind"]]] if row["kind"] in pivots else []), unit / np.linalg.norm(unit)])
     reach = np.sqrt(2 - 2 * threshold) + 1e-9

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clipstat.llm import textbytes as tb
 from clipstat.llm.fm_index import FMIndex
 from clipstat.llm.grouped import group_starts, whole_groups
-from clipstat.llm.repeats import CONTEXTS, contexts, covered, cut, span, suspects
+from clipstat.llm.repeats import CONTEXTS, contexts, covered, cut, one_of_each, span, suspects
 from clipstat.llm.rows import row_key
 from clipstat.llm.workspace import Workspace
 
@@ -143,14 +143,15 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     document with a lower id; passages are judged on the input.  ``kept`` has
     the other words, joined by one space.  A null id comes after all others,
     and documents with equal ids don't repeat each other.  Null texts have no
-    words.
+    words.  Equal rows are searched once, however many there are.
     """
     space = Workspace(documents.sparkSession, "repeated-passages")
     rank = F.coalesce(F.col(number).cast("long"), F.lit(_LAST))
     source = documents.select(
         F.col(number).alias("number"), rank.alias("rank"), row_key(number, text).alias("row"), F.col(text).alias("text")
     )
-    table = space.save(source.select("rank", "row", "text").mapInArrow(_contexts(length), CONTEXTS))
+    _, once = one_of_each(space, source.select("rank", "row", "text"))
+    table = space.save(once.mapInArrow(_contexts(length), CONTEXTS))
     found = space.save(suspects(table, earlier=True))
     space.drop(table)
     open_ = found.where("open")
@@ -161,7 +162,7 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     def with_texts(chosen: DataFrame) -> DataFrame:
         place = F.struct("g", span("first", "last - first + 1").alias("span"))
         listed = chosen.groupBy("row").agg(F.collect_set(place).alias("open"))
-        return source.join(listed, "row").select("rank", "row", "text", "open")
+        return once.join(listed, "row").select("rank", "row", "text", "open")
 
     strings = with_texts(open_.join(heavy, "g", "left_semi"))
     strings = space.save(strings.mapInArrow(_strings(length), "g long, string long, rank long, row long, at int"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.llm import textbytes as tb
-from clipstat.llm.repeats import CONTEXTS, contexts, covered, cut, span, suspects
+from clipstat.llm.repeats import CONTEXTS, contexts, covered, cut, one_of_each, span, suspects
 from clipstat.llm.rows import row_key
 from clipstat.llm.workspace import Workspace
 
@@ -124,10 +124,7 @@ def without_repeats(documents: DataFrame, number: str = "doc_id", text: str = "t
     space = Workspace(spark, "repeated-strings")
     source = documents.select(F.col(number).alias("number"), row_key(number, text).alias("row"), F.col(text).alias("text"))
     # Rows that occur again repeat all of their strings; one of each is searched, for the sake of the others.
-    copied = space.save(source.groupBy("row").count().where("count > 1").select("row"))
-    once = source.join(copied, "row", "left_anti").select("row", "text").union(
-        source.join(copied, "row", "left_semi").groupBy("row").agg(F.first("text").alias("text"))
-    )
+    copied, once = one_of_each(space, source.select("row", "text"))
     table = space.save(once.mapInArrow(_contexts(length), CONTEXTS))
     found = space.save(suspects(table, earlier=False))
     space.drop(table)

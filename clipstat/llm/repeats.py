@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipstat.llm.grouped import group_starts
+from clipstat.llm.workspace import Workspace
 
 CONTEXTS = "g long, c long, rank long, row long, first int, last int"
 SUSPECTS = "row long, g long, first int, last int, settled boolean, open boolean"
@@ -87,6 +88,18 @@ def suspects(table: DataFrame, earlier: bool) -> DataFrame:
     return table.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(classify, SUSPECTS)
 
 
+def one_of_each(space: Workspace, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that occur again (``row``), and ``source`` with one row of each.
+
+    Equal rows get equal results, so one of them is searched for all; only the
+    texts of repeated rows are shuffled for that.
+    """
+    copied = space.save(source.groupBy("row").count().where("count > 1").select("row"))
+    others = [c for c in source.columns if c != "row"]
+    first = source.join(copied, "row", "left_semi").groupBy("row").agg(*[F.first(c).alias(c) for c in others])
+    return copied, source.join(copied, "row", "left_anti").select("row", *others).union(first)
+
+
 def span(first: str, size: str) -> F.Column:
     """Start and length of a span as one number, as ``cut`` reads it."""
     return F.expr(f"shiftleft(cast({first} as long), 32) + cast({size} as long)")

@@ -112,6 +112,18 @@ def test_kept_words_match_a_plain_search(spark, monkeypatch, shard):
     assert repeated_passages.without_repeats(frame.limit(0)).count() == 0
 
 
+def test_many_equal_rows_are_searched_once(spark):
+    words = [f"w{k}" for k in range(30)]
+    text = " ".join(words)
+    same = spark.range(20_000).select(F.lit(7).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    others = [(3, " ".join(words[5:20])), (9, text), (9, text), (7, None), (7, None), (7, ""), (7, "")]
+    found = repeated_passages.without_repeats(same.union(spark.createDataFrame(others, "doc_id long, text string")))
+    kept = " ".join(words[:5] + words[20:])
+    assert Counter((r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in found.collect()) == {
+        (7, 30, 15, kept): 20_000, (3, 15, 0, " ".join(words[5:20])): 1, (9, 30, 30, ""): 2, (7, 0, 0, ""): 4,
+    }
+
+
 def test_a_very_frequent_passage_fills_no_shard(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SHARD", 5)
     look_up = repeated_passages._look_up
