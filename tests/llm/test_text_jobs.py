@@ -151,11 +151,22 @@ def test_leaks_match_a_plain_search(spark, folder):
     benchmark = [(i, " ".join(texts[i].split()[5 + i : 20 + i]).title()) for i in range(12)]
     benchmark += [(20, "one"), (21, ""), (22, None), (3, "aa, aa!"), (23, "never seen words here")]
     found = queries.benchmark_leaks(spark, folder(rows, benchmark)).collect()
-    expected = Counter((i, *_leaks(t, benchmark)[:2], len(_leaks(t, benchmark)[2])) for i, t, *_ in rows)
-    assert Counter((r.doc_id, r.n_words, r.n_hit, r.n_items) for r in found) == expected
+    leaks = [(i, *_leaks(t, benchmark)) for i, t, *_ in rows]
+    expected = Counter((i, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest()) for i, words, hit, ids in leaks)
+    assert Counter((r.doc_id, r.n_words, r.n_hit, r.n_items, r.items_sha256) for r in found) == expected
     assert sum(r.contaminated for r in found) > 5
 
 
+def test_digests_are_of_the_texts_that_stay(spark, folder):
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    shared = " ".join(f"wörd{k}" for k in range(40))
+    place = folder([(1, f"{shared} end", None, None, 0), (2, f"{shared}  öther words", None, None, 0), (3, None, None, None, 0)])
+    found = {r.doc_id: r.kept_sha256 for r in queries.repeated_words(spark, place).collect()}
+    assert found == {1: digest(f"{shared} end"), 2: digest("öther words"), 3: digest("")}
+    found = {r.doc_id: r.kept_sha256 for r in queries.repeated_bytes(spark, place).collect()}
+    assert found == {1: digest("end"), 2: digest(" öther words"), 3: digest("")}
+
+
 def test_no_benchmark_means_no_leaks(spark, folder):
     found = queries.benchmark_leaks(spark, folder(invented(5, 20))).collect()
     assert len(found) == 20 and not any(r.contaminated for r in found)
