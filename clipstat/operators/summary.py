@@ -25,8 +25,8 @@ def has_rows(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
-def _rank(order: list[Column]) -> Column:
-    return F.row_number().over(Window.orderBy(*order))
+def _rank(order: list[Column], by: tuple[str, ...] = ()) -> Column:
+    return F.row_number().over((Window.partitionBy(*by) if by else Window).orderBy(*order))
 
 
 def category_counts(df: DataFrame, key: str = "tname") -> DataFrame:
@@ -44,22 +44,27 @@ def category_share(df: DataFrame, key: str = "tname") -> DataFrame:
 
     The null category is a group of its own and part of the denominator.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("video_count"))
-    total = F.sum("video_count").over(Window.partitionBy())
+    return shares(df.groupBy(key).agg(F.count(F.lit(1)).alias("video_count")), key)
+
+
+def shares(counts: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each ``video_count`` as a percentage of all, or of those with the same ``by``."""
+    total = F.sum("video_count").over(Window.partitionBy(*by))
     pct = F.lit(100.0) * F.col("video_count") / total
-    return counts.select(key, "video_count", pct.alias("share_pct")).withColumn(
+    return counts.select(*by, key, "video_count", pct.alias("share_pct")).withColumn(
         "share_label", F.concat(one_decimal(F.col("share_pct")), F.lit("%"))
     )
 
 
 def category_avg_views(df: DataFrame, key: str = "tname") -> DataFrame:
     """Mean of non-null views per category, ranked descending (nulls last)."""
-    means = df.groupBy(key).agg(F.avg("view_count").alias("avg_view_count"))
-    return means.select(
-        key,
-        "avg_view_count",
-        _rank([F.desc_nulls_last("avg_view_count"), F.asc_nulls_last(key)]).alias("rank"),
-    )
+    return ranked_means(df.groupBy(key).agg(F.avg("view_count").alias("avg_view_count")), key)
+
+
+def ranked_means(means: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each ``avg_view_count`` with its rank among all, or among those with the same ``by``."""
+    order = [F.desc_nulls_last("avg_view_count"), F.asc_nulls_last(key)]
+    return means.select(*by, key, "avg_view_count", _rank(order, by).alias("rank"))
 
 
 def category_summary(df: DataFrame, key: str = "tname") -> DataFrame:
@@ -112,11 +117,16 @@ def top_creators(df: DataFrame, k: int = 10, key: str = "owner_name") -> DataFra
     only ``k`` rows per task reach the final merge; the rank is numbered
     after the limit, over those ``k`` rows.
     """
-    order = [F.desc_nulls_last("total_views"), F.asc_nulls_last(key)]
+    order = by_views(key)
     top = creator_totals(df, key).orderBy(*order).limit(k)
     return top.select(key, "total_views", "video_count", _rank(order).alias("rank"))
 
 
+def by_views(key: str) -> list[Column]:
+    """The order of creators: most views first, then the smaller key."""
+    return [F.desc_nulls_last("total_views"), F.asc_nulls_last(key)]
+
+
 # Engagement counters compared with views, per category.
 RATE_METRICS = [
     ("like_rate", "like_count"),

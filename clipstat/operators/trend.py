@@ -62,13 +62,15 @@ def poly_features(series: DataFrame) -> DataFrame:
     )
 
 
-def fit_trend(series: DataFrame) -> DataFrame:
+def fit_trend(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row: n, b0, b1, b2 and helpers (last day, mean, sum of squares).
 
-    No rows for an empty series.
+    No rows for an empty series.  With ``by``, ``series`` holds one series for
+    each value of these columns, and the result one row for each.
     """
-    n_all = F.count(F.lit(1)).over(Window.partitionBy())
+    n_all = F.count(F.lit(1)).over(Window.partitionBy(*by))
     centred = series.select(
+        *by,
         "pubdate_day",
         F.col("x").cast("double").alias("x"),
         F.col("view_count").cast("double").alias("y"),
@@ -76,7 +78,7 @@ def fit_trend(series: DataFrame) -> DataFrame:
     )
     u = F.col("x") - (F.col("nd") - 1.0) / 2.0
     q = u * u - (F.col("nd") * F.col("nd") - 1.0) / 12.0
-    sums = centred.agg(
+    sums = centred.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.max("pubdate_day").alias("last_day"),
         F.avg("y").alias("c0"),
@@ -105,6 +107,7 @@ def fit_trend(series: DataFrame) -> DataFrame:
         F.col("c0") - c1 * (n - 1.0) / 2.0 + c2 * (n - 1.0) * (n - 2.0) / 6.0
     )
     return sums.select(
+        *by,
         F.col("n").cast("bigint").alias("n"),
         b0.alias("b0"),
         b1.alias("b1"),
@@ -130,14 +133,15 @@ def fitted(series: DataFrame, model: DataFrame | None = None) -> DataFrame:
     )
 
 
-def r_squared(series: DataFrame, model: DataFrame | None = None) -> DataFrame:
+def r_squared(series: DataFrame, model: DataFrame | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """In-sample ``1 - SSres / SStot``: null for one day, 1.0 for a flat series."""
-    model = fit_trend(series) if model is None else model
-    joined = series.crossJoin(F.broadcast(model.select("n", "b0", "b1", "b2", "mean_y")))
+    model = fit_trend(series, by) if model is None else model
+    model = F.broadcast(model.select(*by, "n", "b0", "b1", "b2", "mean_y"))
+    joined = series.join(model, list(by)) if by else series.crossJoin(model)
     y = F.col("view_count").cast("double")
     res = y - _predict(F.col("x"))
     dev = y - F.col("mean_y")
-    sums = joined.groupBy("n").agg(
+    sums = joined.groupBy(*by, "n").agg(
         F.sum(res * res).alias("ss_res"), F.sum(dev * dev).alias("ss_tot")
     )
     r2 = (
@@ -145,18 +149,21 @@ def r_squared(series: DataFrame, model: DataFrame | None = None) -> DataFrame:
         .when(F.col("ss_tot") == 0, F.lit(1.0))
         .otherwise(1.0 - F.col("ss_res") / F.col("ss_tot"))
     )
-    return sums.select("n", r2.alias("r2"))
+    return sums.select(*by, "n", r2.alias("r2"))
 
 
-def future_index(series: DataFrame, horizon: int = HORIZON, model: DataFrame | None = None) -> DataFrame:
+def future_index(
+    series: DataFrame, horizon: int = HORIZON, model: DataFrame | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """The ``horizon`` calendar days after the last observed day.
 
     Positions continue from ``n - 1``; calendar gaps shift positions, not
     dates.  No rows for an empty series.
     """
-    model = fit_trend(series) if model is None else model
+    model = fit_trend(series, by) if model is None else model
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    return model.select("n", "last_day", "b0", "b1", "b2", steps).select(
+    return model.select(*by, "n", "last_day", "b0", "b1", "b2", steps).select(
+        *by,
         F.col("step").cast("int").alias("step"),
         F.date_add("last_day", F.col("step")).alias("forecast_date"),
         (F.col("n") - 1 + F.col("step")).cast("int").alias("x"),
@@ -166,14 +173,15 @@ def future_index(series: DataFrame, horizon: int = HORIZON, model: DataFrame | N
     )
 
 
-def forecast(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def forecast(series: DataFrame, horizon: int = HORIZON, by: tuple[str, ...] = ()) -> DataFrame:
     """Predicted views for the next ``horizon`` days, with 万 labels.
 
     Predictions are not clamped and may be negative.
     """
-    future = future_index(series, horizon)
+    future = future_index(series, horizon, by=by)
     predicted = _predict(F.col("x"))
     return future.select(
+        *by,
         "forecast_date",
         predicted.alias("predicted_views"),
         wan_label(predicted).alias("predicted_views_label"),

@@ -5,18 +5,21 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipstat.operators import running
 from clipstat.plans import report, weekly
 from clipstat.schema import VIDEO_COLUMN_NAMES, VIDEO_SCHEMA
-from clipstat.sources.loader import SOURCE_COLUMN, committed_rows, load_files, loaded_files, write_tables
+from clipstat.sources.loader import SOURCE_COLUMN, committed_rows, load_files, loaded_files
 
 _LISTED = T.StructType(VIDEO_SCHEMA.fields[:])
 for _name, _type in {"line_no": T.IntegerType(), "tuple_no": T.IntegerType(), "reason": T.StringType(), "raw": T.StringType()}.items():
     _LISTED.add(_name, _type)
 
+_RECORD = "reported"  # the reports that are written in full
 SERIES_TABLES = ["category_share", "category_avg_views", "top_creators", "trend_r2", "view_forecast"]
 SERIES_COLUMNS = (
     "tname string, owner_name string, forecast_date date, video_count bigint, rank int, share_pct double, "
@@ -88,29 +91,38 @@ def report_series(spark: SparkSession, lines: DataFrame, folder: str, load_time:
 
     Each file's tables are written once and kept.  A file that comes late
     changes what the files after it show: a report is on record with the number
-    of files it covers, so those are written anew and all others stay.  Only
-    file names, one for each week, pass through the driver.
+    of files it covers, so those are written anew and all others stay.  All
+    missing reports come from one pass over the versions.  Only file names, one
+    for each week, pass through the driver.
     """
     loads = f"{folder}/history"
     history = load_history(spark, lines, loads, load_time)
-    files = sorted(r[0] for r in loaded_files(spark, loads).select(SOURCE_COLUMN).distinct().collect())
-    wanted = {_report_name(f, covered): f for covered, f in enumerate(files, 1)}
+    names = sorted(r[0] for r in loaded_files(spark, loads).select(SOURCE_COLUMN).distinct().collect())
+    files = [(n, f, _report_name(f, n + 1)) for n, f in enumerate(names)]
     done = {r["name"] for r in _written(spark, folder).collect()}
-    missing = {name: f for name, f in wanted.items() if name not in done}
+    missing = [f for f in files if f[2] not in done]
     if missing:
-        states = history.select(*report.REPORT_COLUMNS, "valid_from", "valid_to").persist()
+        wanted = spark.createDataFrame(missing, "number int, as_of string, report string")
+        states = running.numbered(history, names).persist()
         try:
-            start = states.agg(F.min("valid_from")).first()[0]
-            tables = {name: _report_as_of(states, f, start) for name, f in missing.items()}
-            write_tables(tables, f"{folder}/reports")
+            tables = running.tables_by_file(states, wanted.select("number"), len(names))
+            rows = report.as_one({t: tables[t] for t in SERIES_TABLES}, f"number int, {SERIES_COLUMNS}")
+            rows = rows.join(F.broadcast(wanted), "number").select("report", "as_of", *rows.drop("number").columns)
+            writer = rows.repartition("report").write.partitionBy("report").mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/reports")
         finally:
             states.unpersist()
-        entries = spark.createDataFrame([(name,) for name in missing], "name string")
-        entries.coalesce(1).write.mode("append").json(f"{folder}/written")
+        entries = wanted.select(F.col("report").alias("name"))
+        entries.coalesce(1).write.mode("append").json(f"{folder}/{_RECORD}")
     schema = f"as_of string, table_name string, {SERIES_COLUMNS}"
-    if not wanted:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{folder}/reports/{name}" for name in wanted])
+    reader = spark.read.schema(f"{schema}, report string").option("basePath", f"{folder}/reports")
+    try:
+        rows = reader.parquet(f"{folder}/reports/report=*")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+    return rows.where(F.col("report").isin([name for _, _, name in files])).drop("report")
 
 
 def _report_name(file_name: str, covered: int) -> str:
@@ -119,16 +131,8 @@ def _report_name(file_name: str, covered: int) -> str:
 
 def _written(spark: SparkSession, folder: str) -> DataFrame:
     try:
-        return spark.read.schema("name string").json(f"{folder}/written")
+        return spark.read.schema("name string").json(f"{folder}/{_RECORD}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return spark.createDataFrame([], "name string")
         raise
-
-
-def _report_as_of(states: DataFrame, file_name: str, start: str | None) -> DataFrame:
-    """The series' tables after ``file_name``; without rows before the first video."""
-    tables = report.build_report(as_of(states, file_name))
-    rows = report.as_one({name: tables[name] for name in SERIES_TABLES}, SERIES_COLUMNS)
-    rows = rows.select(F.lit(file_name).alias("as_of"), *rows.columns)
-    return rows if start is not None and start <= file_name else rows.where("false")

@@ -86,6 +86,46 @@ def test_report_series_ends_with_the_report_on_the_merged_table(spark, scratch):
         assert_same_rows(last.where(F.col("table_name") == name).select(*expected.columns).toPandas(), expected.toPandas())
 
 
+def weekly_lists(spark, count):
+    """Made-up lists of ``count`` weeks: creators come, and their views rise and fall."""
+    head = "INSERT INTO `weekly_videos` (`aid`, `tname`, `owner_name`, `pubdate`, `view_count`) VALUES "
+    rows = []
+    for week in range(count):
+        videos = [
+            (aid, f"'t{(aid + week // 3) % 4}'" if aid % 7 else "NULL", f"'c{aid % 17}'" if aid % 11 else "NULL",
+             1700000000 + 86400 * (aid % 9), (aid * 7919 + week * 104729) % 1000 if aid % 5 else "NULL")
+            for aid in range(1, 60) if (aid * 31 + week * 17) % 5 < 2
+        ]
+        rows.append((week, f"w{week:02d}.sql", 1, head + ",".join(f"({','.join(map(str, v))})" for v in videos) + ";"))
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string")
+
+
+def test_every_week_of_the_series_equals_the_report_on_that_week(spark, scratch):
+    dumps = weekly_lists(spark, 7)
+    series = history.report_series(spark, dumps, scratch, LOAD_TIME).toPandas()
+    versions = history.versions(spark, f"{scratch}/history").persist()
+    for week in range(7):
+        videos = history.as_of(versions, f"w{week:02d}.sql")
+        days = trend.daily_series(videos)
+        for name, expected in {
+            "category_share": summary.category_share(videos), "category_avg_views": summary.category_avg_views(videos),
+            "top_creators": summary.top_creators(videos), "trend_r2": trend.r_squared(days), "view_forecast": trend.forecast(days),
+        }.items():
+            own = series[(series.as_of == f"w{week:02d}.sql") & (series.table_name == name)]
+            assert_same_rows(own[expected.columns].reset_index(drop=True), expected.toPandas())
+    versions.unpersist()
+
+
+def test_more_weeks_take_no_more_jobs(spark, scratch):
+    def jobs(weeks):
+        tracker = spark.sparkContext.statusTracker()
+        before = set(tracker.getJobIdsForGroup(None))
+        history.report_series(spark, weekly_lists(spark, weeks), f"{scratch}/{weeks}", LOAD_TIME)
+        return len(set(tracker.getJobIdsForGroup(None)) - before)
+
+    assert jobs(14) < jobs(2) + 12
+
+
 def test_report_series_without_videos_has_no_rows(spark, scratch):
     none = lines(spark, "w1.sql").withColumn("line", F.lit("-- made-up comment"))
     assert history.report_series(spark, none, scratch, LOAD_TIME).count() == 0
